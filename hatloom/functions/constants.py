@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ def _literal(v) -> str:
 
 def values_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     """A DataFrame of the given rows with the schema ``ddl`` (``"a string, b int"``)."""
-    fields = [f.strip().split(" ", 1) for f in ddl.split(",")]
+    fields = [f.strip().split(" ", 1) for f in re.split(r",(?![^(]*\))", ddl)]
     names = [n for n, _ in fields]
     if not rows:
         return spark.createDataFrame([], ddl)

@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
 
@@ -80,8 +81,8 @@ def reach_pairs(
     while depth < max_depth:
         for _ in range(min(LEVELS_PER_JOB, max_depth - depth)):
             nxt = (
-                frontier.join(edges, frontier[node] == edges[src])
-                .select(key, edges[dst].alias(node))
+                frontier.join(edges, F.col(node) == F.col(src))
+                .select(key, F.col(dst).alias(node))
                 .distinct()
                 .join(seen, [key, node], "left_anti")
             )

@@ -94,7 +94,7 @@ def bom_closure(
 
     def step(frontier: DataFrame) -> DataFrame:
         return (
-            frontier.join(edges, frontier["bom"] == edges["_src"])
+            frontier.join(edges, F.col("bom") == F.col("_src"))
             .where(~F.array_contains(F.col("path"), F.col("_dst")))
             .select(
                 F.col("root_bom"),
@@ -169,7 +169,7 @@ def bom_unit_requirements(
         open_ = frontier.where(
             F.col("bom_no").isNotNull() & ~F.array_contains(F.col("path"), F.col("bom_no"))
         )
-        return open_.join(child, open_["bom_no"] == child["_cbom"]).select(
+        return open_.join(child, F.col("bom_no") == F.col("_cbom")).select(
             "root",
             F.col("_cidx").alias("idx"),
             F.col("_citem").alias("item_code"),
@@ -236,7 +236,7 @@ def account_closure(accounts: DataFrame, companies: DataFrame, max_depth: int =
 
     def step(frontier: DataFrame) -> DataFrame:
         return (
-            frontier.join(tree, frontier["account"] == tree["_parent"])
+            frontier.join(tree, F.col("account") == F.col("_parent"))
             .where(~F.array_contains(F.col("path"), F.col("_child")))
             .select(
                 "category", "abbr", F.col("_child").alias("account"),
