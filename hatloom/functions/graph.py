@@ -19,7 +19,6 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
 
@@ -59,39 +58,3 @@ def expand_levels(
         if depth < max_depth:
             frontier = materialize(frontier)
     return union_all(levels)
-
-
-def reach_pairs(
-    start: DataFrame,
-    edges: DataFrame,
-    key: str,
-    node: str,
-    src: str,
-    dst: str,
-    max_depth: int,
-) -> DataFrame:
-    """Distinct ``(key, node)`` pairs reachable from ``start`` over ``edges(src, dst)``.
-
-    Set semantics: each level only expands pairs not seen before, so diamonds and
-    cycles do not multiply the work. ``start`` has columns ``key, node``.
-    """
-    seen = _keep(start.select(key, node).distinct())
-    frontier = seen
-    depth = 0
-    while depth < max_depth:
-        for _ in range(min(LEVELS_PER_JOB, max_depth - depth)):
-            nxt = (
-                frontier.join(edges, F.col(node) == F.col(src))
-                .select(key, F.col(dst).alias(node))
-                .distinct()
-                .join(seen, [key, node], "left_anti")
-            )
-            frontier = _keep(nxt)
-            seen = _keep(seen.unionByName(frontier))
-            depth += 1
-        if frontier.count() == 0:
-            break
-        if depth < max_depth:
-            seen = materialize(seen)
-            frontier = materialize(frontier)
-    return seen

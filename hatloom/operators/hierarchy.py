@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hatloom.functions.graph import expand_levels, reach_pairs
+from hatloom.functions.graph import expand_levels
 
 # Item groups whose products are finished goods.
 FINISHED_GOODS_GROUPS = ["CAP", "Trucker Cap", "Stubby Cooler", "Bucket Hat"]
@@ -111,12 +111,11 @@ def bom_closure(
 def bom_reach(bom_lines: DataFrame, roots: DataFrame, max_depth: int = 50) -> DataFrame:
     """Distinct ``(root_bom, bom)`` pairs: each root and every BOM reachable from it.
 
-    Set semantics: a BOM reached by several paths appears once, and each level
-    only expands pairs not seen before, so diamonds do not multiply the work.
+    Built from the path walk (each level depends only on the one before, so every
+    level is one join), then reduced to distinct pairs.
     """
-    edges = _bom_edges(bom_lines).select("_src", "_dst").distinct()
-    start = roots.select(F.col("bom").alias("root_bom"), F.col("bom"))
-    return reach_pairs(start, edges, "root_bom", "bom", "_src", "_dst", max_depth)
+    walk = bom_closure(bom_lines, roots.select("bom"), max_depth)
+    return walk.select("root_bom", "bom").distinct()
 
 
 def bom_cost_subjects(

@@ -33,20 +33,26 @@ def distinct_entries(ledger: DataFrame) -> DataFrame:
     return ledger.dropDuplicates(["name"])
 
 
+def ledger_copies(ledger: DataFrame) -> DataFrame:
+    """One row per ledger entry name with its values and ``copies``, the number of
+    rows that carried the name (one shuffle on ``name``)."""
+    cols = ledger.columns
+    return ledger.groupBy("name").agg(
+        F.first(F.struct(*[F.col(c) for c in cols])).alias("_row"), F.count(F.lit(1)).alias("copies")
+    ).select("_row.*", "copies")
+
+
 def ledger_dedup(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the ledger into one row per entry and a quarantine of the extra copies.
 
     Returns ``(entries, quarantine)``; the quarantine has one row per copy beyond the
     first, with ``copies`` (the number of rows that name had) and ``copy_no``
-    (2, 3, ...). One shuffle on ``name`` computes both.
+    (2, 3, ...). Both come from ``ledger_copies``; persist it first when writing both.
     """
-    cols = ledger.columns
-    grouped = ledger.groupBy("name").agg(
-        F.first(F.struct(*[F.col(c) for c in cols])).alias("_row"), F.count(F.lit(1)).alias("copies")
-    )
-    entries = grouped.select("_row.*")
-    quarantine = grouped.where(F.col("copies") > 1).select(
-        "_row.*", "copies", F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))).alias("copy_no")
+    counted = ledger if "copies" in ledger.columns else ledger_copies(ledger)
+    entries = counted.drop("copies")
+    quarantine = counted.where(F.col("copies") > 1).withColumn(
+        "copy_no", F.explode(F.sequence(F.lit(2), F.col("copies").cast("int")))
     )
     return entries, quarantine
 

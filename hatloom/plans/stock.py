@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hatloom.functions.scratch import scratch_path
@@ -43,9 +44,11 @@ def stock_ledger_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
     the de-duplicated table. ``out_dir`` defaults to a new folder under the
     session's checkpoint directory."""
     out = out_dir or scratch_path(spark, "stock-ledger-dedup")
-    entries, quarantine = stock.ledger_dedup(Tables(spark, tables_dir).stock_ledger)
+    counted = stock.ledger_copies(Tables(spark, tables_dir).stock_ledger).persist(StorageLevel.MEMORY_AND_DISK)
+    entries, quarantine = stock.ledger_dedup(counted)
     entries.write.mode("overwrite").parquet(f"{out}/stock_ledger")
     quarantine.write.mode("overwrite").parquet(f"{out}/stock_ledger_quarantine")
+    counted.unpersist()
     first = ["name", "item_code", "warehouse", "posting_ts", "actual_qty", "is_cancelled"]
     table = spark.read.parquet(f"{out}/stock_ledger")
     return table.select(*first, *[c for c in table.columns if c not in first])

@@ -53,7 +53,7 @@ def upsert_checkins(spark: SparkSession, table_path: str, incoming: DataFrame) -
     existing = table.join(incoming.select("day").distinct(), "day", "left_semi")
     merged = merge_checkins(existing, incoming)
     staged = scratch_path(spark, "checkins-staged")
-    merged.select(*CHECKIN_COLUMNS, "day").repartition("day").write.partitionBy("day").parquet(staged)
-    spark.read.schema(CHECKIN_SCHEMA).parquet(staged).write.mode("overwrite").option(
+    merged.select(*CHECKIN_COLUMNS, "day").write.parquet(staged)
+    spark.read.schema(CHECKIN_SCHEMA).parquet(staged).repartition("day").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("day").parquet(table_path)
