@@ -2,9 +2,9 @@
 
 Jobs that iterate (graph walks) or rewrite tables write intermediates under the
 session's checkpoint directory, which on a cluster is shared storage named by
-``spark.checkpoint.dir``. Only when the session names none (a local session) is a
-fresh private folder created and registered, so that every job can cut lineage
-with ``DataFrame.checkpoint`` and survive a lost executor.
+``spark.checkpoint.dir``. Only a local session that names none gets a fresh
+private folder; on a cluster a missing setting is an error, because a folder on
+one machine is not visible to the executors and does not survive their loss.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
         configured = tempfile.mkdtemp(prefix="hatloom-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -108,37 +108,43 @@ def overnight_checkins(punches: DataFrame, night_lag_days: int = 2) -> DataFrame
 
     One row per ``(employee, log_type, date(time))``. ``punches`` as from
     ``distinct_punches``. Columns: ``employee, log_type, time, device_id``.
+
+    Day punches of day D and night punches of day D - lag share the group
+    ``(employee, D)``. One ranking window over the group (day punches first, then
+    night punches, each in time order) gives t1..tn and p1..pm, and the picks are
+    conditional aggregates over the same partitioning, so the group needs one
+    shuffle; a second one picks the row per ``(employee, log_type, date)``.
     """
     day = punches.where(_in_window("time", DAY_WINDOW)).select(
-        "employee", F.to_date("time").alias("d"), "time", "device_id"
+        "employee", F.to_date("time").alias("d"), F.lit(0).alias("kind"), "time", "device_id"
     )
     night = punches.where(_in_window("time", NIGHT_WINDOW)).select(
-        "employee", F.date_add(F.to_date("time"), night_lag_days).alias("d"), "time", "device_id"
-    )
-    w = Window.partitionBy("employee", "d").orderBy("time")
-    day = day.withColumn("rn", F.row_number().over(w))
-    night = night.withColumn("rn", F.row_number().over(w))
-
-    n_day = day.groupBy("employee", "d").agg(F.count(F.lit(1)).alias("n"))
-    m_night = night.groupBy("employee", "d").agg(F.count(F.lit(1)).alias("m"))
-    k_tab = n_day.join(m_night, ["employee", "d"], "left").select(
-        "employee", "d", "n",
-        F.least(F.coalesce(F.col("m"), F.lit(0)), F.ceil(F.col("n") / 2).cast("int")).alias("k"),
-    )
-
-    def pick(rank: Column) -> Column:
-        return F.max(F.when(F.col("rn") == rank, F.struct("time", "device_id")))
-
-    picks = day.join(k_tab, ["employee", "d"]).groupBy("employee", "d", "n", "k").agg(
-        pick(F.lit(1)).alias("t1"),
-        pick(F.lit(2)).alias("t2"),
-        pick(2 * F.col("k") - 1).alias("t_close"),
-        pick(F.col("n")).alias("tn"),
+        "employee", F.date_add(F.to_date("time"), night_lag_days).alias("d"), F.lit(1).alias("kind"),
+        "time", "device_id",
+    )
+    group = Window.partitionBy("employee", "d")
+    ranked = day.unionByName(night).select(
+        "*",
+        F.row_number().over(group.orderBy("kind", "time")).alias("rn"),
+        F.sum(1 - F.col("kind")).over(group).alias("n"),
+        F.sum("kind").over(group).alias("m"),
+    ).where(F.col("n") > 0)
+    ranked = ranked.withColumn("k", F.least(F.col("m"), F.ceil(F.col("n") / 2)))
+
+    is_day = F.col("kind") == 0
+
+    def pick(cond: Column) -> Column:
+        return F.max(F.when(cond, F.struct("time", "device_id")))
+
+    cases = ranked.groupBy("employee", "d").agg(
+        F.max("n").alias("n"),
+        F.max("k").alias("k"),
+        pick(is_day & (F.col("rn") == 1)).alias("t1"),
+        pick(is_day & (F.col("rn") == 2)).alias("t2"),
+        pick(is_day & (F.col("rn") == 2 * F.col("k") - 1)).alias("t_close"),
+        pick(is_day & (F.col("rn") == F.col("n"))).alias("tn"),
+        pick(~is_day & (F.col("rn") - F.col("n") == F.col("k"))).alias("pk"),
     )
-    night_in = night.join(k_tab.where(F.col("k") > 0), ["employee", "d"]).where(
-        F.col("rn") == F.col("k")
-    ).select("employee", "d", F.struct("time", "device_id").alias("pk"))
-    cases = picks.join(night_in, ["employee", "d"], "left")
 
     k0 = F.col("k") == 0
     short = (F.col("k") > 0) & (F.col("n") <= 2 * F.col("k"))

@@ -10,7 +10,7 @@ well as add one. Each micro-batch therefore:
    ``lag`` before and after;
 3. recomputes the check-ins of those pairs from all stored punches of the days
    they depend on, and replaces exactly those employee-days in the table, whose
-   day partitions are rewritten, not the whole table.
+   month partitions are rewritten, not the whole table.
 
 The stream's checkpoint records which landed files were processed, so a restart
 neither loses nor repeats pages; the final table equals the batch job over all
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hatloom.functions.scratch import scratch_path
 from hatloom.operators import attendance
-from hatloom.sources.checkins import CHECKIN_COLUMNS, CHECKIN_SCHEMA, read_checkins
+from hatloom.sources.checkins import CHECKIN_COLUMNS, CHECKIN_SCHEMA, month_of, read_checkins, write_partitions
 from hatloom.sources.tables import SCHEMAS
 
 PUNCH_STORE_SCHEMA = "employee string, punch_time timestamp_ntz, device_sn string, date date, batch long, month date"
@@ -40,29 +40,32 @@ def _spread(days: DataFrame, lag: int) -> DataFrame:
 
 def replace_employee_days(spark: SparkSession, table_path: str, keys: DataFrame, rows: DataFrame) -> None:
     """Replace every check-in row of the ``(employee, day)`` pairs in ``keys`` by
-    ``rows``, rewriting only the day partitions those pairs touch."""
-    rows = rows.select(*CHECKIN_COLUMNS).withColumn("day", F.to_date("time"))
+    ``rows``, rewriting only the month partitions those pairs touch."""
+    rows = rows.select(*CHECKIN_COLUMNS).withColumn("month", month_of())
     try:
         table = read_checkins(spark, table_path)
     except AnalysisException:
         table = spark.createDataFrame([], CHECKIN_SCHEMA)
-    touched = keys.select("day").distinct()
-    kept = table.join(touched, "day", "left_semi").join(keys, ["employee", "day"], "left_anti")
-    staged = scratch_path(spark, "checkin-days")
-    kept.select(*CHECKIN_COLUMNS, "day").unionByName(rows.select(*CHECKIN_COLUMNS, "day")).write.parquet(staged)
+    touched = keys.select(F.trunc("day", "month").alias("month")).distinct()
+    kept = (
+        table.join(touched, "month", "left_semi")
+        .withColumn("day", F.to_date("time"))
+        .join(keys, ["employee", "day"], "left_anti")
+        .drop("day")
+    )
+    staged = scratch_path(spark, "checkin-months")
+    kept.select(*CHECKIN_COLUMNS, "month").unionByName(rows.select(*CHECKIN_COLUMNS, "month")).write.parquet(staged)
     merged = spark.read.schema(CHECKIN_SCHEMA).parquet(staged)
-    # Days that end up empty still have to be rewritten (emptied); a marker row
+    # Months that end up empty still have to be rewritten (emptied); a marker row
     # keeps their partition in the overwrite and is filtered out on read.
-    empty_days = touched.join(merged.select("day").distinct(), "day", "left_anti").select(
+    empty_months = touched.join(merged.select("month").distinct(), "month", "left_anti").select(
         *[F.lit(None).cast(t).alias(n) for n, t in
           (("employee", "string"), ("employee_name", "string"), ("log_type", "string"),
            ("time", "timestamp_ntz"), ("device_id", "string"), ("offshift", "boolean"),
            ("skip_auto_attendance", "boolean"))],
-        "day",
+        "month",
     )
-    merged.unionByName(empty_days).repartition("day").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day").parquet(table_path)
+    write_partitions(merged.unionByName(empty_months), table_path, dynamic=True)
 
 
 def process_pages(
