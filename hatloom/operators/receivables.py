@@ -167,3 +167,160 @@ def debit_credit_notes(
         F.when(F.col("is_debit_note"), F.col("grand_total")).otherwise(zero).cast("decimal(24,6)").alias("debit"),
         F.when(~F.col("is_debit_note"), F.col("grand_total")).otherwise(zero).cast("decimal(24,6)").alias("credit"),
     )
+
+
+def paid_amounts(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Paid amount of paid or point-of-sale invoices, in both currencies.
+
+    An invoice counts as paid when it is a point-of-sale invoice or its status is
+    ``Paid``. The amount already settled is ``total - outstanding - write-off``
+    (``total`` as in ``invoice_total``). A return whose grand total exceeds it takes
+    the grand total; otherwise an empty (zero) settled amount takes a positive
+    outstanding amount. The base amount is ``paid * conversion_rate`` rounded to 2
+    places. The company's cash account (account type ``Cash``, lowest name) is the
+    paying account; a company without one gives a reject reason instead.
+    Columns: ``doctype, name, company, is_return, paid_amount, base_paid_amount,
+    cash_account, reject``.
+    """
+    cash = accounts.where((F.col("account_type") == "Cash") & ~F.col("is_group")).groupBy("company").agg(
+        F.min("name").alias("cash_account")
+    )
+    docs = invoices.where((F.col("docstatus") < 2) & (F.col("is_pos") | (F.col("status") == "Paid")))
+    settled = (
+        invoice_total(F.lit(False)) - F.col("outstanding_amount") - F.coalesce(F.col("write_off_amount"), F.lit(0))
+    )
+    paid = (
+        F.when(F.col("is_return") & (F.col("grand_total") > F.col("_settled")), F.col("grand_total"))
+        .when((F.col("_settled") == 0) & (F.col("outstanding_amount") > 0), F.col("outstanding_amount"))
+        .otherwise(F.col("_settled"))
+    )
+    out = docs.withColumn("_settled", settled).join(F.broadcast(cash), "company", "left")
+    return out.select(
+        "doctype", "name", "company", "is_return",
+        F.round(paid, 2).cast("decimal(24,2)").alias("paid_amount"),
+        F.round(paid * F.col("conversion_rate"), 2).cast("decimal(24,2)").alias("base_paid_amount"),
+        "cash_account",
+        F.when(F.col("cash_account").isNull(), F.lit("no cash or bank account")).alias("reject"),
+    )
+
+
+def payable_amounts(invoices: DataFrame, companies: DataFrame) -> DataFrame:
+    """What an invoice's payment schedule must cover, in both currencies.
+
+    ``total - write-off`` (rounded total unless it is 0, base write-off at the
+    document rate), less the allocated advance: in base currency when the party
+    account is in company currency (the document amount is then converted back),
+    else in document currency (the base amount is converted forward).
+    Adds ``payable, base_payable`` to the invoice columns.
+    """
+    home = companies.select("company", F.col("default_currency").alias("_home"))
+    rate = F.col("conversion_rate")
+    grand = F.when(F.coalesce(F.col("rounded_total"), F.lit(0)) != 0, F.col("rounded_total")).otherwise(
+        F.col("grand_total")
+    ) - F.coalesce(F.col("write_off_amount"), F.lit(0))
+    base = F.when(F.coalesce(F.col("base_rounded_total"), F.lit(0)) != 0, F.col("base_rounded_total")).otherwise(
+        F.col("base_grand_total")
+    ) - F.round(F.coalesce(F.col("write_off_amount"), F.lit(0)) * rate, 2)
+    adv = F.coalesce(F.col("total_advance"), F.lit(0))
+    home_account = F.coalesce(F.col("party_account_currency") == F.col("_home"), F.lit(False))
+    docs = invoices.join(F.broadcast(home), "company", "left").withColumn("_g", grand).withColumn("_b", base)
+    payable = (
+        F.when(adv == 0, F.col("_g"))
+        .when(home_account, F.round((F.col("_b") - adv) / rate, 2))
+        .otherwise(F.col("_g") - adv)
+    )
+    base_payable = (
+        F.when(adv == 0, F.col("_b"))
+        .when(home_account, F.col("_b") - adv)
+        .otherwise(F.round((F.col("_g") - adv) * rate, 2))
+    )
+    return docs.withColumn("payable", payable.cast("decimal(24,6)")).withColumn(
+        "base_payable", base_payable.cast("decimal(24,6)")
+    ).drop("_g", "_b", "_home")
+
+
+def payment_schedules(
+    invoices: DataFrame, terms: DataFrame, companies: DataFrame, existing: DataFrame | None = None
+) -> DataFrame:
+    """Payment schedule rows of every uncancelled, non-return, non-POS invoice.
+
+    The schedule is the invoice's existing one when given (``existing``: ``invoice,
+    idx, due_date, invoice_portion, payment_amount``), else one row per term of its
+    payment terms template, else one 100% row due on the invoice's due date (or its
+    base date: bill date, else posting date). Amounts are re-split from the payable
+    (``payable_amounts``) by portion, rounded to 2 places; an existing row without a
+    portion keeps its amount and converts it at the document rate. Template rows
+    are built from a per-template array of terms joined by broadcast, so an
+    invoice's rows are produced in place without a shuffle.
+    Columns: ``invoice, idx, payment_term, due_date, invoice_portion,
+    payment_amount, base_payment_amount, outstanding, source, invoice_due_date``.
+    """
+    docs = payable_amounts(
+        invoices.where((F.col("docstatus") < 2) & ~F.col("is_return") & ~F.col("is_pos")), companies
+    )
+    base_date = F.coalesce(F.col("bill_date"), F.col("posting_date"))
+    per_template = terms.groupBy("template").agg(
+        F.sort_array(F.collect_list(F.struct("term", "portion", "rule", "n"))).alias("_terms")
+    )
+    with_terms = docs.join(F.broadcast(per_template), docs["payment_terms_template"] == F.col("template"), "left")
+    if existing is not None:
+        with_terms = with_terms.join(
+            existing.select(F.col("invoice").alias("name")).distinct().withColumn("_has_existing", F.lit(True)),
+            "name", "left",
+        )
+    else:
+        with_terms = with_terms.withColumn("_has_existing", F.lit(None).cast("boolean"))
+    fresh = with_terms.where(F.col("_has_existing").isNull())
+
+    instalment = F.struct(
+        F.lit(None).cast("string").alias("payment_term"),
+        F.lit(None).cast("date").alias("due_date"),
+        F.lit(None).cast("decimal(9,6)").alias("invoice_portion"),
+    )
+    from_template = F.transform(
+        F.col("_terms"),
+        lambda t: instalment.withField("payment_term", F.col("template"))
+        .withField("due_date", F.greatest(due_date(base_date, t["rule"], t["n"]), F.col("posting_date")))
+        .withField("invoice_portion", t["portion"].cast("decimal(9,6)")),
+    )
+    single = F.array(
+        instalment.withField("due_date", F.coalesce(F.col("due_date"), base_date)).withField(
+            "invoice_portion", F.lit(100).cast("decimal(9,6)")
+        )
+    )
+    schedule = F.when(F.col("_terms").isNotNull(), from_template).otherwise(single)
+    rows = fresh.select(
+        F.col("name").alias("invoice"), "payable", "base_payable", "conversion_rate",
+        F.when(F.col("_terms").isNotNull(), F.lit("template")).otherwise(F.lit("single")).alias("source"),
+        F.array_max(F.transform(schedule, lambda i: i["due_date"])).alias("invoice_due_date"),
+        F.posexplode(schedule).alias("_pos", "_i"),
+    ).select(
+        "invoice", (F.col("_pos") + 1).alias("idx"), "_i.payment_term", "_i.due_date", "_i.invoice_portion",
+        F.lit(None).cast("decimal(24,6)").alias("_amount"), "payable", "base_payable", "conversion_rate", "source",
+        "invoice_due_date",
+    )
+    if existing is not None:
+        latest = existing.groupBy("invoice").agg(F.max("due_date").alias("invoice_due_date"))
+        kept = existing.join(latest, "invoice").join(
+            docs.select(F.col("name").alias("invoice"), "payable", "base_payable", "conversion_rate"), "invoice"
+        ).select(
+            "invoice", "idx", F.lit(None).cast("string").alias("payment_term"), "due_date",
+            F.col("invoice_portion").cast("decimal(9,6)").alias("invoice_portion"),
+            F.col("payment_amount").cast("decimal(24,6)").alias("_amount"),
+            "payable", "base_payable", "conversion_rate", F.lit("existing").alias("source"), "invoice_due_date",
+        )
+        rows = rows.unionByName(kept)
+    by_portion = F.coalesce(F.col("invoice_portion"), F.lit(0)) != 0
+    amount = F.when(by_portion, F.round(F.col("payable") * F.col("invoice_portion") / 100, 2)).otherwise(
+        F.col("_amount")
+    )
+    base_amount = F.when(by_portion, F.round(F.col("base_payable") * F.col("invoice_portion") / 100, 2)).otherwise(
+        F.round(F.col("_amount") * F.col("conversion_rate"), 2)
+    )
+    return rows.select(
+        "invoice", "idx", "payment_term", "due_date", "invoice_portion",
+        amount.cast("decimal(24,2)").alias("payment_amount"),
+        base_amount.cast("decimal(24,2)").alias("base_payment_amount"),
+        amount.cast("decimal(24,2)").alias("outstanding"),
+        "source", "invoice_due_date",
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import scratch_path
-from hatloom.operators import audits, ledger, numbering, receivables
-from hatloom.plans.common import PERIOD_END, PERIOD_START, companies_frame
+from hatloom.functions.constants import values_frame
+from hatloom.operators import audits, ledger, links, numbering, receivables
+from hatloom.plans.common import COMPANIES, PERIOD_END, PERIOD_START, companies_frame
 from hatloom.sources.tables import Tables
 
 
@@ -81,3 +82,59 @@ def document_period_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "document-periods")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return stamped
+
+
+def paid_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return receivables.paid_amounts(t.invoices, t.gl_accounts)
+
+
+def payment_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedules from each invoice's template, or one 100% row without one."""
+    t = Tables(spark, tables_dir)
+    return receivables.payment_schedules(t.invoices, receivables.payment_terms_frame(spark), companies_frame(spark))
+
+
+def schedule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit the instalments each invoice's template gives on its grand total
+    against what the invoice leaves payable."""
+    t = Tables(spark, tables_dir)
+    terms = receivables.payment_terms_frame(spark)
+    invoices = receivables.payable_amounts(t.invoices.where(F.col("docstatus") < 2), companies_frame(spark))
+    schedules = receivables.payment_term_instalments(t.invoices, terms).select(
+        "invoice", F.col("term").alias("idx"), "due_date", "payment_amount", "base_payment_amount"
+    )
+    return audits.schedule_audit(invoices, schedules)
+
+
+def party_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audits.party_audit(t.invoices, t.invoice_lines)
+
+
+# Discount booking accounts of each company and invoice type, and the cost centre
+# of header discounts: (company, doctype, discount account, additional discount
+# account); the account names follow the chart's "<label> - <abbr>" convention.
+def discount_settings(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    accounts = [
+        (name, doctype, f"{label} - {abbr}", f"{label} - {abbr}")
+        for name, abbr, _ in COMPANIES
+        for doctype, label in (("Sales Invoice", "Discount Allowed"), ("Purchase Invoice", "Discount Received"))
+    ]
+    centres = [(name, f"Main - {abbr}") for name, abbr, _ in COMPANIES]
+    return (
+        values_frame(spark, accounts, "company string, doctype string, discount_account string, "
+                                      "additional_discount_account string"),
+        values_frame(spark, centres, "company string, cost_center string"),
+    )
+
+
+def discount_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    accounts, centres = discount_settings(spark)
+    return ledger.discount_entries(t.invoices, t.invoice_lines, accounts, centres)
+
+
+def linked_field_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return links.invoice_line_links(t.invoice_lines, t.invoices, t.item_master, t.gl_accounts, companies_frame(spark))
