@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hatloom.functions.scratch import materialize
+
 
 def with_previous(
     df: DataFrame,
@@ -46,3 +48,30 @@ def with_previous(
         *[F.col(c) for c in df.columns],
         *[prev.getField(v).alias(f"{prefix}{v}") for v in value_cols],
     )
+
+
+def sequence_numbers(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "seq") -> DataFrame:
+    """``df`` plus ``name``: 1, 2, 3, ... within each group in ``order_cols`` order
+    (ties broken by the order columns only, so give a unique last column).
+
+    A ``row_number`` over ``partitionBy(group)`` would put a whole group (say, every
+    invoice of a year) in one task. Instead the rows are sorted globally (a range
+    shuffle, which splits a large group over many tasks), tagged with
+    ``monotonically_increasing_id`` (consecutive within a task) and written to the
+    checkpoint directory, so a recomputation after a lost executor cannot change
+    the tags. A summary of one row per (group, task) gives each block its offset;
+    a row's number is its position in its block plus the rows of its group in
+    earlier blocks.
+    """
+    tagged = materialize(df.orderBy(*group_cols, *order_cols).withColumn("_id", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_task", F.shiftright("_id", 33))
+    blocks = tagged.groupBy(*group_cols, "_task").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*group_cols, "_task", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    renamed = offsets.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_task").alias("_g_task"),
+                             "_first", "_before")
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols] + [F.col("_task") == F.col("_g_task")]
+    out = tagged.join(renamed, cond)
+    return out.select(*df.columns, (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias(name))

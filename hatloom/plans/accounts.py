@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hatloom.functions.scratch import scratch_path
 from hatloom.functions.constants import values_frame
 from hatloom.operators import audits, ledger, links, numbering, receivables
-from hatloom.plans.common import COMPANIES, PERIOD_END, PERIOD_START, companies_frame
+from hatloom.plans.common import COMPANIES, PERIOD_END, PERIOD_START, SERIES_TEMPLATES, companies_frame
 from hatloom.sources.tables import Tables
 
 
@@ -138,3 +138,34 @@ def discount_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_field_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return links.invoice_line_links(t.invoice_lines, t.invoices, t.item_master, t.gl_accounts, companies_frame(spark))
+
+
+def _series_documents(spark: SparkSession, t: Tables) -> DataFrame:
+    """Work orders and invoices with company, period date, creation and the series
+    template of their type."""
+    wo = t.work_orders.select(
+        F.lit("Work Order").alias("doctype"), "name", "company",
+        numbering.read_document_date(F.col("planned_start_date"), "timestamp").alias("period_date"), "creation",
+    )
+    inv = t.invoices.select(
+        "doctype", "name", "company", numbering.read_document_date(F.col("posting_date"), "date").alias("period_date"),
+        "creation",
+    )
+    templates = values_frame(spark, SERIES_TEMPLATES, "doctype string, naming_series string")
+    return wo.unionByName(inv).join(F.broadcast(templates), "doctype", "left")
+
+
+def naming_series(spark: SparkSession, tables_dir: str, local_company: str | None = None) -> DataFrame:
+    """The series of every work order and invoice after the naming hooks."""
+    t = Tables(spark, tables_dir)
+    return numbering.naming_series(_series_documents(spark, t), local_company).select(
+        "doctype", "name", "naming_series", "custom_id_year", "custom_id_month"
+    )
+
+
+def document_numbering(spark: SparkSession, tables_dir: str, local_company: str | None = None) -> DataFrame:
+    """Number every work order and invoice within its series prefix; names that
+    already follow the prefix keep their number and set the counter."""
+    t = Tables(spark, tables_dir)
+    docs = numbering.naming_series(_series_documents(spark, t), local_company)
+    return numbering.number_documents(docs, companies_frame(spark))

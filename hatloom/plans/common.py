@@ -20,6 +20,14 @@ COMPANIES = [
 ]
 
 MAIN_COMPANY = COMPANIES[0][0]
+
+# Naming series each document type is created with: invoices by posting year,
+# work orders by company abbreviation, two-digit year and month.
+SERIES_TEMPLATES = [
+    ("Sales Invoice", "ACC-SINV-.YYYY.-"),
+    ("Purchase Invoice", "ACC-PINV-.YYYY.-"),
+    ("Work Order", ".{custom_abbr}.-WO-.{custom_id_year}.-.{custom_id_month}.-.####"),
+]
 PERIOD_START = _dt.date(2025, 1, 1)
 PERIOD_END = _dt.date(2026, 6, 30)
 
