@@ -129,6 +129,20 @@ def discount_settings(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     )
 
 
+# Month in which each company's fiscal year starts.
+FISCAL_YEAR_START = [("Harbourline Headwear Pty Ltd", 7), ("Harbourline Knitworks Co", 1)]
+
+
+def gl_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines with fiscal year, subtype, cost centre and currency amounts;
+    fiscal years come from each company's start month over the ledger's span."""
+    t = Tables(spark, tables_dir)
+    starts = values_frame(spark, FISCAL_YEAR_START, "company string, start_month int")
+    years = ledger.fiscal_years(t.gl_lines, starts)
+    _, centres = discount_settings(spark)
+    return ledger.gl_enrichment(t.gl_lines, t.invoices, t.gl_accounts, companies_frame(spark), years, centres)
+
+
 def discount_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     accounts, centres = discount_settings(spark)

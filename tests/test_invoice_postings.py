@@ -152,3 +152,41 @@ def test_fill_links_fetch_if_empty_or_overwrite(spark):
     assert filled == {"a": "one", "b": "kept", "c": "own"}
     over = {r.id: r.v for r in links.fill_links(rows, lookup, "link", "key", {"v": "val"}, overwrite=True).collect()}
     assert over == {"a": "one", "b": "two", "c": "own"}
+
+
+def test_gl_enrichment_years_amounts_and_errors(spark):
+    companies = values_frame(spark, [("C", "C", "AUD")], HOME)
+    years = spark.createDataFrame([
+        ("C", "2025", DAY(2025, 1, 1), DAY(2025, 12, 31)),
+        # overlaps the last quarter of 2025
+        ("C", "2025b", DAY(2025, 10, 1), DAY(2026, 9, 30)),
+    ], "company string, fiscal_year string, year_start_date date, year_end_date date")
+    centres = spark.createDataFrame([("C", "Main")], "company string, cost_center string")
+    accounts = frame(spark, "gl_accounts", [
+        {"name": "Debtors USD", "company": "C", "account_currency": "USD"},
+        {"name": "Sales", "company": "C", "account_currency": "AUD"},
+    ])
+    invoices = frame(spark, "invoices", [_invoice(name="s", currency="USD", conversion_rate=D("1.5"), is_return=True)])
+    lines = frame(spark, "gl_lines", [
+        {"name": "1", "posting_date": DAY(2025, 3, 1), "account": "Debtors USD", "company": "C",
+         "voucher_type": "Sales Invoice", "voucher_no": "s", "debit": D("30"), "credit": D("0"),
+         "debit_in_account_currency": D("0"), "credit_in_account_currency": D("0")},
+        {"name": "2", "posting_date": DAY(2025, 3, 1), "account": "Sales", "company": "C", "cost_center": "Cut",
+         "voucher_type": "Sales Invoice", "voucher_no": "s", "debit": D("0"), "credit": D("30"),
+         "debit_in_account_currency": D("0"), "credit_in_account_currency": None},
+        {"name": "3", "posting_date": DAY(2025, 11, 1), "account": "Debtors USD", "company": "C",
+         "voucher_type": "Journal Entry", "voucher_no": "j", "debit": D("9"), "credit": D("0"),
+         "debit_in_account_currency": D("0"), "credit_in_account_currency": D("0")},
+        {"name": "4", "posting_date": DAY(2027, 1, 1), "account": "Sales", "company": "C",
+         "voucher_type": "Journal Entry", "voucher_no": "j", "debit": D("1"), "credit": D("0"),
+         "debit_in_account_currency": D("1"), "credit_in_account_currency": D("0")},
+    ])
+    out = {r.name: r for r in ledger.gl_enrichment(lines, invoices, accounts, companies, years, centres).collect()}
+    assert out["1"].fiscal_year == "2025" and out["1"].voucher_subtype == "Credit Note"
+    assert out["1"].debit_in_account_currency == 20 and out["1"].cost_center == "Main"
+    assert out["1"].transaction_currency == "USD" and out["1"].debit_in_transaction_currency == 20
+    assert out["2"].credit_in_account_currency == 30 and out["2"].cost_center == "Cut"
+    assert out["2"].credit_in_transaction_currency == 20
+    assert out["3"].debit_in_account_currency == 0 and out["3"].error == "several fiscal years"
+    assert out["3"].fiscal_year is None
+    assert out["4"].error == "no fiscal year"
