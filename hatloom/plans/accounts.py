@@ -149,6 +149,18 @@ def discount_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.discount_entries(t.invoices, t.invoice_lines, accounts, centres)
 
 
+def company_defaults(spark: SparkSession) -> DataFrame:
+    """Default income and expense accounts and cost centre of each company, named
+    by the chart's "<label> - <abbr>" convention."""
+    rows = [(name, f"Sales - {abbr}", f"Cost of Goods Sold - {abbr}", f"Main - {abbr}") for name, abbr, _ in COMPANIES]
+    return values_frame(spark, rows, "company string, income_account string, expense_account string, cost_center string")
+
+
+def line_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return links.line_defaults(t.invoice_lines, t.invoices, t.item_master, company_defaults(spark))
+
+
 def linked_field_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return links.invoice_line_links(t.invoice_lines, t.invoices, t.item_master, t.gl_accounts, companies_frame(spark))

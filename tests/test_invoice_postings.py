@@ -190,3 +190,22 @@ def test_gl_enrichment_years_amounts_and_errors(spark):
     assert out["3"].debit_in_account_currency == 0 and out["3"].error == "several fiscal years"
     assert out["3"].fiscal_year is None
     assert out["4"].error == "no fiscal year"
+
+
+def test_line_defaults(spark):
+    invoices = frame(spark, "invoices", [_invoice(name="s"), _invoice(name="p", doctype="Purchase Invoice")])
+    items = frame(spark, "item_master", [{"name": "F", "item_name": "Fabric", "stock_uom": "Meter", "item_group": "Fabric"}])
+    lines = frame(spark, "invoice_lines", [
+        {"name": "1", "parent": "s", "idx": 1, "item_code": "F", "uom": None, "item_name": None},
+        {"name": "2", "parent": "p", "idx": 1, "item_code": "F", "uom": "Roll", "cost_center": "Cut"},
+        # no item: the one unit given is mirrored, factor 1
+        {"name": "3", "parent": "s", "idx": 2, "item_code": None, "uom": "Nos", "item_name": "Freight"},
+    ])
+    defaults = spark.createDataFrame([("C", "Sales", "COGS", "Main")],
+                                     "company string, income_account string, expense_account string, cost_center string")
+    factors = spark.createDataFrame([("F", "Roll", D("50"))], "item_code string, uom string, conversion_factor decimal(18,9)")
+    out = {r.name: r for r in links.line_defaults(lines, invoices, items, defaults, factors).collect()}
+    assert (out["1"].item_name, out["1"].uom, out["1"].stock_uom, out["1"].conversion_factor) == ("Fabric", "Meter", "Meter", 1)
+    assert out["1"].income_account == "Sales" and out["1"].cost_center == "Main" and out["1"].item_group == "Fabric"
+    assert out["2"].conversion_factor == 50 and out["2"].income_account == "COGS" and out["2"].cost_center == "Cut"
+    assert (out["3"].uom, out["3"].stock_uom, out["3"].conversion_factor, out["3"].item_name) == ("Nos", "Nos", 1, "Freight")
