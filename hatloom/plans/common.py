@@ -31,6 +31,9 @@ SERIES_TEMPLATES = [
 PERIOD_START = _dt.date(2025, 1, 1)
 PERIOD_END = _dt.date(2026, 6, 30)
 
+# Part substituted whenever a completion job transfers it: (item, substitute).
+ITEM_SUBSTITUTIONS = [("Piping 3.0-9672-135", "Piping 2.9-9672-135")]
+
 SQL_DIR = Path(__file__).parent
 
 
@@ -38,6 +41,18 @@ def companies_frame(spark: SparkSession) -> DataFrame:
     return values_frame(spark, COMPANIES, "company string, abbr string, default_currency string")
 
 
+def store_settings(spark: SparkSession) -> DataFrame:
+    """Stores of each company used by completion jobs: main store, semi-finished
+    store and work in progress, named "<store> - <abbr>"."""
+    rows = [(name, f"Stores - {abbr}", f"Semi-finished Store - {abbr}", f"Work In Progress - {abbr}")
+            for name, abbr, _ in COMPANIES]
+    return values_frame(spark, rows, "company string, main_store string, semi_store string, wip_store string")
+
+
+def substitutions_frame(spark: SparkSession) -> DataFrame:
+    return values_frame(spark, ITEM_SUBSTITUTIONS, "item_code string, substitute string")
+
+
 def read_sql(name: str) -> str:
     """Reference SQL (DuckDB dialect) stored beside the jobs, by query name."""
     return (SQL_DIR / f"{name}.sql").read_text()

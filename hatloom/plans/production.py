@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.operators import hierarchy, production
-from hatloom.plans.common import MAIN_COMPANY, PERIOD_END, PERIOD_START
+from hatloom.plans.common import MAIN_COMPANY, PERIOD_END, PERIOD_START, store_settings, substitutions_frame
 from hatloom.sources.documents import document_lines as _document_lines
 from hatloom.sources.tables import Tables
 
@@ -122,3 +122,27 @@ def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("produced_qty").cast("decimal(38,6)").alias("produced_qty"),
     )
     return production.report_totals(wo, "production_item", ["qty", "produced_qty"])
+
+
+def run_completion_job(spark: SparkSession, jobs: DataFrame, t: Tables, out_dir: str) -> DataFrame:
+    """Complete the open orders a job table names: match its product codes to
+    orders, build the transfer lines and the ordered postings, and write both
+    under ``out_dir`` (``transfer_lines``, ``postings``); return the postings.
+
+    The matches are written first and read back, so the transfer lines and the
+    postings come from one snapshot even if an executor is lost.
+    """
+    matched = production.work_order_match(jobs, t.work_orders, t.item_master)
+    matched.write.mode("overwrite").parquet(f"{out_dir}/matches")
+    matches = spark.read.parquet(f"{out_dir}/matches")
+    transfers = production.transfer_lines(
+        matches, t.work_orders, t.work_order_lines, t.item_master, t.stock_ledger,
+        store_settings(spark), substitutions_frame(spark),
+    )
+    transfers.write.mode("overwrite").parquet(f"{out_dir}/transfer_lines")
+    transfers = spark.read.parquet(f"{out_dir}/transfer_lines")
+    priorities = production.work_order_priority(t.work_orders, t.work_order_lines, t.item_master)
+    production.completion_postings(matches, priorities, transfers, t.work_orders).write.mode("overwrite").parquet(
+        f"{out_dir}/postings"
+    )
+    return spark.read.parquet(f"{out_dir}/postings")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,63 @@ def test_work_order_match_passes(spark):
     assert got == [(1, "w1"), (1, "w2"), (2, "w2"), (2, "w4")]
     w2 = out.where(F.col("work_order") == "w2").select("posting_ts").distinct().collect()
     assert [r.posting_ts for r in w2] == [ts(2025, 1, 3)]
+
+
+def test_transfer_lines_stores_substitution_and_asof_rate(spark):
+    ts = dt.datetime
+    orders = frame(spark, "work_orders", [{"name": "w1", "company": "C", "qty": D("10")}])
+    lines = frame(spark, "work_order_lines", [
+        {"name": "a", "parent": "w1", "idx": 1, "item_code": "P-OLD", "required_qty": D("5"), "transferred_qty": D("2")},
+        {"name": "b", "parent": "w1", "idx": 2, "item_code": "SF-1", "required_qty": D("4"), "transferred_qty": D("0")},
+        # fully transferred: nothing pending
+        {"name": "c", "parent": "w1", "idx": 3, "item_code": "T", "required_qty": D("4"), "transferred_qty": D("4")},
+    ])
+    items = frame(spark, "item_master", [
+        {"name": "P-OLD", "item_group": "Trim"}, {"name": "SF-1", "item_group": "Semi-finished"},
+        {"name": "T", "item_group": "Trim"},
+    ])
+    ledger = frame(spark, "stock_ledger", [
+        {"name": "l1", "item_code": "SF-1", "warehouse": "Semi", "posting_ts": ts(2025, 1, 1), "is_cancelled": False,
+         "creation": ts(2025, 1, 1), "valuation_rate": D("3")},
+        {"name": "l2", "item_code": "SF-1", "warehouse": "Semi", "posting_ts": ts(2025, 1, 5), "is_cancelled": False,
+         "creation": ts(2025, 1, 5), "valuation_rate": D("4")},
+        # cancelled and later rows do not count
+        {"name": "l3", "item_code": "SF-1", "warehouse": "Semi", "posting_ts": ts(2025, 1, 6), "is_cancelled": True,
+         "creation": ts(2025, 1, 6), "valuation_rate": D("9")},
+        {"name": "l4", "item_code": "SF-1", "warehouse": "Semi", "posting_ts": ts(2025, 2, 1), "is_cancelled": False,
+         "creation": ts(2025, 2, 1), "valuation_rate": D("7")},
+    ])
+    stores = spark.createDataFrame([("C", "Main", "Semi", "WIP")],
+                                   "company string, main_store string, semi_store string, wip_store string")
+    subs = spark.createDataFrame([("P-OLD", "P-NEW")], "item_code string, substitute string")
+    matches = spark.createDataFrame([("w1", ts(2025, 1, 10))], "work_order string, posting_ts timestamp_ntz")
+    out = {r.idx: r for r in production.transfer_lines(matches, orders, lines, items, ledger, stores, subs).collect()}
+    assert set(out) == {1, 2}
+    assert (out[1].item_code, out[1].original_item_code, out[1].qty, out[1].s_warehouse) == ("P-NEW", "P-OLD", 3, "Main")
+    assert out[1].basic_rate is None and out[1].t_warehouse == "WIP"
+    assert (out[2].s_warehouse, out[2].basic_rate) == ("Semi", 4)
+
+
+def test_completion_postings_order_and_single_posting(spark):
+    ts = dt.datetime
+    t0 = ts(2025, 1, 1)
+    matches = spark.createDataFrame([
+        ("A", 1, "w_pri", t0), ("A", 1, "w_norm", t0), ("A", 2, "w_pri", t0), ("A", 2, "w_fg", t0),
+        # matched again under a later code: posted only under A
+        ("B", 2, "w_fg", t0), ("B", 2, "w_b", t0),
+    ], "product_code string, pass int, work_order string, posting_ts timestamp_ntz")
+    priorities = spark.createDataFrame([("w_pri", "priority"), ("w_norm", "normal")], "work_order string, priority string")
+    transfers = spark.createDataFrame([("w_pri", 2.0), ("w_pri", 1.0), ("w_fg", 5.0), ("w_norm", 1.0)],
+                                      "work_order string, qty double")
+    orders = frame(spark, "work_orders", [
+        {"name": n, "qty": D(q)} for n, q in [("w_pri", "10"), ("w_norm", "20"), ("w_fg", "30"), ("w_b", "40")]
+    ])
+    rows = production.completion_postings(matches, priorities, transfers, orders).orderBy("product_code", "step").collect()
+    got = [(r.product_code, r.step, r.work_order, r.kind[:4], float(r.qty), r.lines) for r in rows]
+    assert got == [
+        ("A", 1, "w_pri", "Mate", 3.0, 2), ("A", 2, "w_pri", "Manu", 10.0, 0),
+        ("A", 3, "w_norm", "Mate", 1.0, 1), ("A", 4, "w_norm", "Manu", 20.0, 0),
+        ("A", 5, "w_fg", "Mate", 5.0, 1), ("A", 6, "w_fg", "Manu", 30.0, 0),
+        # w_b has no pending lines: its transfer is left out
+        ("B", 1, "w_b", "Manu", 40.0, 0),
+    ]
