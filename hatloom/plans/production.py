@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatloom.operators import hierarchy, production
+from hatloom.operators import completion, hierarchy, production
 from hatloom.plans.common import MAIN_COMPANY, PERIOD_END, PERIOD_START, store_settings, substitutions_frame
 from hatloom.sources.documents import document_lines as _document_lines
 from hatloom.sources.tables import Tables
@@ -132,17 +132,47 @@ def run_completion_job(spark: SparkSession, jobs: DataFrame, t: Tables, out_dir:
     The matches are written first and read back, so the transfer lines and the
     postings come from one snapshot even if an executor is lost.
     """
-    matched = production.work_order_match(jobs, t.work_orders, t.item_master)
+    matched = completion.work_order_match(jobs, t.work_orders, t.item_master)
     matched.write.mode("overwrite").parquet(f"{out_dir}/matches")
     matches = spark.read.parquet(f"{out_dir}/matches")
-    transfers = production.transfer_lines(
+    transfers = completion.transfer_lines(
         matches, t.work_orders, t.work_order_lines, t.item_master, t.stock_ledger,
         store_settings(spark), substitutions_frame(spark),
     )
     transfers.write.mode("overwrite").parquet(f"{out_dir}/transfer_lines")
     transfers = spark.read.parquet(f"{out_dir}/transfer_lines")
     priorities = production.work_order_priority(t.work_orders, t.work_order_lines, t.item_master)
-    production.completion_postings(matches, priorities, transfers, t.work_orders).write.mode("overwrite").parquet(
+    completion.completion_postings(matches, priorities, transfers, t.work_orders).write.mode("overwrite").parquet(
         f"{out_dir}/postings"
     )
     return spark.read.parquet(f"{out_dir}/postings")
+
+
+def plan_items_from_orders(work_orders: DataFrame) -> DataFrame:
+    """Production plan lines as the work orders made from them record them: plan,
+    item and planned quantity."""
+    return work_orders.where(F.col("production_plan").isNotNull()).select(
+        F.col("production_plan").alias("parent"), F.col("production_item").alias("item_code"),
+        F.col("qty").alias("planned_qty"),
+    ).distinct()
+
+
+def run_plan_completion_job(spark: SparkSession, sheet: DataFrame, t: Tables, out_dir: str) -> DataFrame:
+    """Post the completed quantities of a completion sheet: clean the rows, pick
+    one open order per row and listed plan, and write the accepted postings and
+    every row's outcome under ``out_dir`` (``postings``, ``outcomes``); return the
+    postings. The checked picks are written first so both outputs see one
+    snapshot. Posting columns: ``name, plan, work_order, posting_date, kind, qty``.
+    """
+    clean = completion.completion_sheet_ingest(sheet)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/sheet")
+    clean = spark.read.parquet(f"{out_dir}/sheet")
+    picks = completion.plan_completion_match(clean, plan_items_from_orders(t.work_orders), t.work_orders)
+    completion.check_picks(picks, t.work_orders).write.mode("overwrite").parquet(f"{out_dir}/picks")
+    checked = spark.read.parquet(f"{out_dir}/picks")
+    completion.plan_completion_outcomes(clean, checked).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    checked.where(F.col("reject").isNull()).select(
+        "name", "plan", "work_order", "posting_date", F.lit("Manufacture").alias("kind"),
+        F.col("completed_qty").cast("decimal(18,6)").alias("qty"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/postings")
+    return spark.read.parquet(f"{out_dir}/postings")

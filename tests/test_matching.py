@@ -9,7 +9,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from hatloom.operators import production
+from hatloom.operators import completion
 from helpers import frame
 
 
@@ -21,7 +21,7 @@ def test_code_matches_equal_brute_force(spark):
     codes.append("LONGER-THAN-ANY-TEXT")
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     code_df = spark.createDataFrame([(c,) for c in codes], "code string")
-    got = {(r.id, r.code, r._pos) for r in production.code_matches(rows, "text", code_df, "code").collect()}
+    got = {(r.id, r.code, r._pos) for r in completion.code_matches(rows, "text", code_df, "code").collect()}
     want = {(i, c, t.find(c) + 1) for i, t in enumerate(texts) for c in codes if c in t}
     assert got == want
 
@@ -49,7 +49,7 @@ def test_work_order_match_passes(spark):
         ("j5", "CAP-1", "w4", ts(2025, 1, 1), ts(2025, 1, 1)),
         ("j6", "  ", "w4", ts(2025, 1, 1), ts(2025, 1, 1)),
     ], "name string, product_code string, wo string, posting_ts timestamp_ntz, creation timestamp_ntz")
-    out = production.work_order_match(jobs, orders, items)
+    out = completion.work_order_match(jobs, orders, items)
     got = sorted((r["pass"], r.work_order) for r in out.collect())
     assert got == [(1, "w1"), (1, "w2"), (2, "w2"), (2, "w4")]
     w2 = out.where(F.col("work_order") == "w2").select("posting_ts").distinct().collect()
@@ -84,7 +84,7 @@ def test_transfer_lines_stores_substitution_and_asof_rate(spark):
                                    "company string, main_store string, semi_store string, wip_store string")
     subs = spark.createDataFrame([("P-OLD", "P-NEW")], "item_code string, substitute string")
     matches = spark.createDataFrame([("w1", ts(2025, 1, 10))], "work_order string, posting_ts timestamp_ntz")
-    out = {r.idx: r for r in production.transfer_lines(matches, orders, lines, items, ledger, stores, subs).collect()}
+    out = {r.idx: r for r in completion.transfer_lines(matches, orders, lines, items, ledger, stores, subs).collect()}
     assert set(out) == {1, 2}
     assert (out[1].item_code, out[1].original_item_code, out[1].qty, out[1].s_warehouse) == ("P-NEW", "P-OLD", 3, "Main")
     assert out[1].basic_rate is None and out[1].t_warehouse == "WIP"
@@ -105,7 +105,7 @@ def test_completion_postings_order_and_single_posting(spark):
     orders = frame(spark, "work_orders", [
         {"name": n, "qty": D(q)} for n, q in [("w_pri", "10"), ("w_norm", "20"), ("w_fg", "30"), ("w_b", "40")]
     ])
-    rows = production.completion_postings(matches, priorities, transfers, orders).orderBy("product_code", "step").collect()
+    rows = completion.completion_postings(matches, priorities, transfers, orders).orderBy("product_code", "step").collect()
     got = [(r.product_code, r.step, r.work_order, r.kind[:4], float(r.qty), r.lines) for r in rows]
     assert got == [
         ("A", 1, "w_pri", "Mate", 3.0, 2), ("A", 2, "w_pri", "Manu", 10.0, 0),
