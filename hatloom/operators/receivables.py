@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hatloom.functions.asof import asof_lookup
 from hatloom.functions.constants import values_frame
 
 # Payment terms templates: (template, term, portion %, due rule, n).
@@ -324,3 +325,67 @@ def payment_schedules(
         amount.cast("decimal(24,2)").alias("outstanding"),
         "source", "invoice_due_date",
     )
+
+
+def dated_rates(invoices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Dated exchange rates as the books used them: per foreign currency, company
+    currency, purpose (``selling`` for sales, ``buying`` for purchases) and day,
+    the rate of the latest-created submitted invoice of that day.
+    Columns: ``from_currency, to_currency, purpose, date, rate``.
+    """
+    home = companies.select("company", F.col("default_currency").alias("to_currency"))
+    docs = invoices.where((F.col("docstatus") == 1) & (F.coalesce(F.col("conversion_rate"), F.lit(0)) != 0)).join(
+        F.broadcast(home), "company"
+    ).where(F.col("currency") != F.col("to_currency"))
+    purpose = F.when(F.col("doctype") == "Purchase Invoice", F.lit("buying")).otherwise(F.lit("selling"))
+    return docs.groupBy(
+        F.col("currency").alias("from_currency"), "to_currency", purpose.alias("purpose"),
+        F.col("posting_date").alias("date"),
+    ).agg(F.max_by("conversion_rate", F.struct("creation", "name")).alias("rate"))
+
+
+def conversion_rates(
+    invoices: DataFrame, companies: DataFrame, rates: DataFrame, force_purchase_rate: bool = False
+) -> DataFrame:
+    """Document and price-list exchange rates of every invoice.
+
+    1 when the document is in company currency; otherwise the given rate, or when
+    it is missing (NULL or 0) — and for purchase invoices always if
+    ``force_purchase_rate`` — the latest dated rate (``rates`` as from
+    ``dated_rates``) of its currency and purpose on or before its posting date,
+    found with the skew-safe as-of lookup. The price list is in the document
+    currency, so its rate is the document rate. ``source`` says which applied;
+    NULL rate when no dated rate exists.
+    Columns: ``doctype, name, currency, conversion_rate, plc_conversion_rate,
+    source``.
+    """
+    home = companies.select("company", F.col("default_currency").alias("_home"))
+    docs = invoices.join(F.broadcast(home), "company", "left").select(
+        "doctype", "name", "company", "currency", "posting_date", "_home",
+        F.col("conversion_rate").alias("_given"),
+        F.when(F.col("doctype") == "Purchase Invoice", F.lit("buying")).otherwise(F.lit("selling")).alias("purpose"),
+    )
+    # A document without a currency is in company currency; every flag is
+    # non-NULL so each document lands in exactly one branch.
+    domestic = F.coalesce(F.coalesce(F.col("currency"), F.col("_home")) == F.col("_home"), F.lit(False))
+    given_ok = F.coalesce(F.col("_given"), F.lit(0)) != 0
+    forced = F.lit(force_purchase_rate) & F.coalesce(F.col("doctype") == "Purchase Invoice", F.lit(False))
+    needs_dated = ~domestic & (forced | ~given_ok)
+    dated_in = docs.where(needs_dated).select(
+        "*", F.col("currency").alias("from_currency"), F.col("_home").alias("to_currency"),
+        F.col("posting_date").cast("timestamp_ntz").alias("_at"),
+    )
+    right = rates.select("from_currency", "to_currency", "purpose", F.col("date").cast("timestamp_ntz").alias("_d"),
+                         "rate")
+    dated = asof_lookup(dated_in, right, ["from_currency", "to_currency", "purpose"], "_at", "_d", ["rate"]).select(
+        "doctype", "name", "currency", F.col("asof_rate").alias("_rate"), F.lit("dated").alias("source")
+    )
+    plain = docs.where(~needs_dated).select(
+        "doctype", "name", "currency",
+        F.when(domestic, F.lit(1)).otherwise(F.col("_given")).alias("_rate"),
+        F.when(domestic, F.lit("company currency")).otherwise(F.lit("given")).alias("source"),
+    )
+    out = dated.unionByName(plain)
+    rate = F.col("_rate").cast("decimal(18,9)")
+    return out.select("doctype", "name", "currency", rate.alias("conversion_rate"),
+                      rate.alias("plc_conversion_rate"), "source")

@@ -195,3 +195,12 @@ def document_numbering(spark: SparkSession, tables_dir: str, local_company: str
     t = Tables(spark, tables_dir)
     docs = numbering.naming_series(_series_documents(spark, t), local_company)
     return numbering.number_documents(docs, companies_frame(spark))
+
+
+def conversion_rates(spark: SparkSession, tables_dir: str, force_purchase_rate: bool = True) -> DataFrame:
+    """Exchange rates of every invoice; purchase invoices take the day's dated
+    rate, which is built from the rates the submitted invoices used."""
+    t = Tables(spark, tables_dir)
+    companies = companies_frame(spark)
+    rates = receivables.dated_rates(t.invoices, companies)
+    return receivables.conversion_rates(t.invoices, companies, rates, force_purchase_rate)

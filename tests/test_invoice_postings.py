@@ -209,3 +209,28 @@ def test_line_defaults(spark):
     assert out["1"].income_account == "Sales" and out["1"].cost_center == "Main" and out["1"].item_group == "Fabric"
     assert out["2"].conversion_factor == 50 and out["2"].income_account == "COGS" and out["2"].cost_center == "Cut"
     assert (out["3"].uom, out["3"].stock_uom, out["3"].conversion_factor, out["3"].item_name) == ("Nos", "Nos", 1, "Freight")
+
+
+def test_conversion_rates_given_dated_and_domestic(spark):
+    companies = values_frame(spark, [("C", "C", "AUD")], HOME)
+    invoices = frame(spark, "invoices", [
+        # submitted rates that make the dated table
+        _invoice(name="s1", currency="USD", conversion_rate=D("1.5"), posting_date=DAY(2025, 3, 1)),
+        _invoice(name="p1", doctype="Purchase Invoice", currency="USD", conversion_rate=D("1.4"),
+                 posting_date=DAY(2025, 3, 1)),
+        # sales invoice without a rate: the latest selling rate before its date
+        _invoice(name="s2", currency="USD", conversion_rate=D("0"), posting_date=DAY(2025, 3, 9), docstatus=0),
+        # purchase invoice: always the dated buying rate
+        _invoice(name="p2", doctype="Purchase Invoice", currency="USD", conversion_rate=D("9"),
+                 posting_date=DAY(2025, 3, 5), docstatus=0),
+        # no buying rate on or before its date
+        _invoice(name="p3", doctype="Purchase Invoice", currency="USD", conversion_rate=D("9"),
+                 posting_date=DAY(2025, 2, 1), docstatus=0),
+        _invoice(name="home", currency="AUD", conversion_rate=D("1")),
+    ])
+    rates = receivables.dated_rates(invoices, companies)
+    out = {r.name: (r.conversion_rate, r.source) for r in receivables.conversion_rates(
+        invoices, companies, rates, force_purchase_rate=True).collect()}
+    assert out["s1"] == (D("1.5"), "given") and out["s2"] == (D("1.5"), "dated")
+    assert out["p1"] == (D("1.4"), "dated") and out["p2"] == (D("1.4"), "dated")
+    assert out["p3"] == (None, "dated") and out["home"] == (D("1"), "company currency")
