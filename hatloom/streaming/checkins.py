@@ -82,7 +82,8 @@ def process_pages(
         "employee", "punch_time", "device_sn", F.to_date("punch_time").alias("date"),
         F.trunc("punch_time", "month").alias("month"),
     )
-    punches.write.mode("overwrite").partitionBy("month").parquet(f"{store_path}/batch={batch_id}")
+    # One file per month of the batch, not one per task and month.
+    punches.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{store_path}/batch={batch_id}")
     fresh = spark.read.schema(PUNCH_STORE_SCHEMA).parquet(store_path).where(F.col("batch") == batch_id)
     affected = _spread(fresh.select("employee", F.col("date").alias("day")).distinct(), night_lag_days)
     needed = _spread(affected, night_lag_days).select(
