@@ -9,7 +9,8 @@ Levels are planned in batches of ``LEVELS_PER_JOB``: every level is marked for
 caching and a single count of the batch's last frontier computes (and caches)
 the whole batch, and tells whether the walk is done. After each batch the
 frontier is written to the checkpoint directory, so the lineage a lost executor
-would replay never spans more than one batch.
+would replay never spans more than one batch; the finished union is written there
+too and the cached levels are released.
 """
 
 from __future__ import annotations
@@ -57,4 +58,9 @@ def expand_levels(
             break
         if depth < max_depth:
             frontier = materialize(frontier)
-    return union_all(levels)
+    # Write the result once and release the cached levels, so a long session does
+    # not keep every walk in executor memory and the result's lineage is one read.
+    result = materialize(union_all(levels))
+    for level in levels:
+        level.unpersist()
+    return result
