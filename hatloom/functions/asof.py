@@ -5,10 +5,11 @@ Spark has no public as-of join and a range join is quadratic, so the lookup is
 split in two equi-partitioned passes that stay balanced when one key holds a large
 share of the rows:
 
-1. Within a time bucket (a day by default): both sides are unioned and a running
+1. Within a time bucket (an hour by default): both sides are unioned and a running
    ``last(ignorenulls)`` over ``(key, bucket)`` ordered by time picks the latest
    right row at or before each left row. Only right rows in buckets that have left
-   rows are shuffled, and a hot key is split into one task per bucket.
+   rows are shuffled, and a hot key is split into one task per bucket (an hour
+   keeps even a key with a third of a very large ledger to task-sized groups).
 2. Across buckets: the right side is pre-aggregated to one row per
    ``(key, bucket)`` (its latest row, a map-side partial aggregate), and the left
    side to its distinct ``(key, bucket)``; a running ``last`` over the key then
@@ -37,7 +38,7 @@ def asof_lookup(
     value_cols: list[str],
     tie_cols: list[str] | None = None,
     prefix: str = "asof_",
-    bucket_unit: str = "day",
+    bucket_unit: str = "hour",
 ) -> DataFrame:
     """Every ``left`` row plus ``<prefix><value>`` columns of the latest ``right`` row
     with equal ``keys`` and ``right_time <= left_time``.

@@ -1,7 +1,7 @@
 """Previous-row lookups in a per-key order that stay balanced under key skew.
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to one
-task. Here the order is cut into time buckets: ``lag`` runs within
+task. Here the order is cut into time buckets (hours by default): ``lag`` runs within
 ``(key, bucket)``, and the first row of each bucket takes the last row of the
 nearest earlier bucket, found from a one-row-per-bucket summary.
 """
@@ -21,7 +21,7 @@ def with_previous(
     tie_cols: list[str],
     value_cols: list[str],
     prefix: str = "prev_",
-    bucket_unit: str = "day",
+    bucket_unit: str = "hour",
 ) -> DataFrame:
     """``df`` plus ``<prefix><value>`` columns from the previous row of the same keys
     in ``(time_col, *tie_cols)`` order (NULL on the first row of a key).
