@@ -234,3 +234,20 @@ def test_conversion_rates_given_dated_and_domestic(spark):
     assert out["s1"] == (D("1.5"), "given") and out["s2"] == (D("1.5"), "dated")
     assert out["p1"] == (D("1.4"), "dated") and out["p2"] == (D("1.4"), "dated")
     assert out["p3"] == (None, "dated") and out["home"] == (D("1"), "company currency")
+
+
+def test_payment_schedule_keeps_existing_rows(spark):
+    companies = values_frame(spark, [("C", "C", "AUD")], HOME)
+    invoices = frame(spark, "invoices", [
+        _invoice(name="e", payment_terms_template="Net 30", grand_total=D("200"), rounded_total=D("200"),
+                 base_grand_total=D("300"), base_rounded_total=D("300"), conversion_rate=D("1.5"), currency="USD"),
+    ])
+    existing = spark.createDataFrame([
+        ("e", 1, DAY(2025, 4, 1), D("25"), D("999")),
+        # no portion: the amount stays and converts at the document rate
+        ("e", 2, DAY(2025, 5, 1), None, D("10")),
+    ], "invoice string, idx int, due_date date, invoice_portion decimal(9,6), payment_amount decimal(24,6)")
+    rows = receivables.payment_schedules(invoices, receivables.payment_terms_frame(spark), companies, existing)
+    got = sorted((r.idx, float(r.payment_amount), float(r.base_payment_amount), r.source, r.invoice_due_date)
+                 for r in rows.collect())
+    assert got == [(1, 50.0, 75.0, "existing", DAY(2025, 5, 1)), (2, 10.0, 15.0, "existing", DAY(2025, 5, 1))]
