@@ -251,3 +251,20 @@ def test_payment_schedule_keeps_existing_rows(spark):
     got = sorted((r.idx, float(r.payment_amount), float(r.base_payment_amount), r.source, r.invoice_due_date)
                  for r in rows.collect())
     assert got == [(1, 50.0, 75.0, "existing", DAY(2025, 5, 1)), (2, 10.0, 15.0, "existing", DAY(2025, 5, 1))]
+
+
+def test_fiscal_years_from_start_months(spark):
+    lines = frame(spark, "gl_lines", [
+        {"name": "1", "company": "A", "posting_date": DAY(2025, 1, 15)},
+        {"name": "2", "company": "A", "posting_date": DAY(2025, 8, 1)},
+        {"name": "3", "company": "B", "posting_date": DAY(2025, 6, 30)},
+    ])
+    starts = spark.createDataFrame([("A", 7), ("B", 1)], "company string, start_month int")
+    got = sorted((r.company, r.fiscal_year, r.year_start_date, r.year_end_date)
+                 for r in ledger.fiscal_years(lines, starts).collect())
+    assert got == [
+        ("A", "2024-2025", DAY(2024, 7, 1), DAY(2025, 6, 30)),
+        ("A", "2025-2026", DAY(2025, 7, 1), DAY(2026, 6, 30)),
+        ("B", "2024", DAY(2024, 1, 1), DAY(2024, 12, 31)),
+        ("B", "2025", DAY(2025, 1, 1), DAY(2025, 12, 31)),
+    ]

@@ -78,3 +78,20 @@ def test_number_documents_after_held_names_and_counters(spark):
     assert out["ACC-SINV-2025-00007-1"].new_name == "ACC-SINV-2025-00009"
     assert out["w2"].new_name == "CC-WO-25-02-0042" and out["w1"].new_name == "CC-WO-25-02-0043"
     assert "w3" not in out
+
+
+def test_series_prefix_parts_and_width(spark):
+    df = spark.createDataFrame([
+        ("BHV-ACC-SINV-.MM.-.YYYY.-", "A", DAY(2025, 3, 9)),
+        (".{custom_abbr}.-SI-.{custom_id_year}.-.{custom_id_month}.-.####", "HHW", DAY(2025, 3, 9)),
+        ("ACC-PAY-.YYYY.-.#####", "A", DAY(2026, 1, 2)),
+        ("X-.DD.-.YY.-", "A", DAY(2026, 1, 2)),
+        # no abbreviation: the prefix is unknown
+        (".{custom_abbr}.-WO-.####", None, DAY(2026, 1, 2)),
+    ], "series string, abbr string, d date")
+    out = df.select(numbering.series_prefix(
+        F.col("series"), F.col("abbr"), F.col("d"), {"custom_id_year": F.lit("25"), "custom_id_month": F.lit("03")}
+    ).alias("s")).collect()
+    assert [(r.s.prefix, r.s.digits) for r in out] == [
+        ("BHV-ACC-SINV-03-2025-", 5), ("HHW-SI-25-03-", 4), ("ACC-PAY-2026-", 5), ("X-02-26-", 5), (None, 4),
+    ]
