@@ -39,7 +39,11 @@ def code_matches(rows: DataFrame, text_col: str, codes: DataFrame, code_col: str
 
     pieces = [pieces_of(n) for n in lengths]
     if not pieces:
-        return rows.join(codes, F.lit(False)).withColumn("_pos", F.lit(None).cast("int"))
+        # No codes: an empty result with the joined columns, without a join.
+        return rows.where(F.lit(False)).select(
+            *rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in codes.schema.fields],
+            F.lit(None).cast("int").alias("_pos"),
+        )
     exploded = rows.select("*", F.inline(F.flatten(F.array(*pieces))))
     # Join first: only matching pieces reach the aggregate that keeps the first
     # occurrence; the code side is small and adaptive execution broadcasts it

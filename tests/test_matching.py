@@ -114,3 +114,10 @@ def test_completion_postings_order_and_single_posting(spark):
         # w_b has no pending lines: its transfer is left out
         ("B", 1, "w_b", "Manu", 40.0, 0),
     ]
+
+
+def test_code_matches_without_codes_is_empty(spark):
+    rows = spark.createDataFrame([(1, "CAP-1")], "id int, text string")
+    codes = spark.createDataFrame([("",), (None,)], "code string")
+    out = completion.code_matches(rows, "text", codes, "code")
+    assert out.columns == ["id", "text", "code", "_pos"] and out.count() == 0
