@@ -389,3 +389,38 @@ def conversion_rates(
     rate = F.col("_rate").cast("decimal(18,9)")
     return out.select("doctype", "name", "currency", rate.alias("conversion_rate"),
                       rate.alias("plc_conversion_rate"), "source")
+
+
+def debit_credit_summary(notes: DataFrame, adjustments: DataFrame | None = None) -> DataFrame:
+    """Debit and credit notes per sales order, newest first, with one adjustment row
+    right after the newest note of each order that has a non-zero adjustment.
+
+    ``notes`` as from ``debit_credit_notes``; ``adjustments``: ``sales_order,
+    amount_update, remark`` (the value of rate changes on the order, which needs
+    the order's change history; without it no adjustment rows are added). Rows
+    sort by ``sort_date`` and ``sort_invoice`` descending, then ``sort_kind``
+    (0 note, 1 adjustment). Columns: ``sales_order, row_type, invoice,
+    posting_date, debit, credit, amount_update, remark, sort_date, sort_invoice,
+    sort_kind``.
+    """
+    zero = F.lit(0).cast("decimal(24,6)")
+    rows = notes.select(
+        "sales_order",
+        F.when(F.col("is_debit_note"), F.lit("Debit Note")).otherwise(F.lit("Credit Note")).alias("row_type"),
+        "invoice", "posting_date", "debit", "credit", zero.alias("amount_update"),
+        F.lit(None).cast("string").alias("remark"),
+        F.col("posting_date").alias("sort_date"), F.col("invoice").alias("sort_invoice"), F.lit(0).alias("sort_kind"),
+    )
+    if adjustments is None:
+        return rows
+    newest = notes.where(F.col("sales_order").isNotNull()).groupBy("sales_order").agg(
+        F.max(F.struct("posting_date", "invoice")).alias("_n")
+    )
+    extra = newest.join(adjustments.where(F.col("amount_update") != 0), "sales_order").select(
+        "sales_order", F.lit(None).cast("string").alias("row_type"), F.lit(None).cast("string").alias("invoice"),
+        F.col("_n.posting_date").alias("posting_date"), zero.alias("debit"), zero.alias("credit"),
+        F.col("amount_update").cast("decimal(24,6)").alias("amount_update"), "remark",
+        F.col("_n.posting_date").alias("sort_date"), F.col("_n.invoice").alias("sort_invoice"),
+        F.lit(1).alias("sort_kind"),
+    )
+    return rows.unionByName(extra)

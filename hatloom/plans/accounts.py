@@ -46,6 +46,14 @@ def debit_credit_note_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, PERIOD_START, PERIOD_END)
 
 
+def debit_credit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes per order over the whole period; rate adjustments need the orders'
+    change history, which the tables lack, so none are added."""
+    t = Tables(spark, tables_dir)
+    notes = receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, PERIOD_START, PERIOD_END)
+    return receivables.debit_credit_summary(notes)
+
+
 def gl_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ledger.gl_trial_balance(t.gl_lines, t.gl_accounts)

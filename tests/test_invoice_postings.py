@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from hatloom.functions.constants import values_frame
 from hatloom.operators import audits, ledger, links, receivables
 from helpers import frame
@@ -268,3 +270,23 @@ def test_fiscal_years_from_start_months(spark):
         ("B", "2024", DAY(2024, 1, 1), DAY(2024, 12, 31)),
         ("B", "2025", DAY(2025, 1, 1), DAY(2025, 12, 31)),
     ]
+
+
+def test_debit_credit_summary_adjustment_after_newest_note(spark):
+    notes = spark.createDataFrame([
+        ("n1", DAY(2025, 1, 5), "SO-1", False, True, D("10"), D("0")),
+        ("n2", DAY(2025, 2, 5), "SO-1", True, False, D("0"), D("-20")),
+        ("n3", DAY(2025, 3, 5), None, True, False, D("0"), D("-5")),
+    ], "invoice string, posting_date date, sales_order string, is_return boolean, is_debit_note boolean, "
+       "debit decimal(24,6), credit decimal(24,6)")
+    adjustments = spark.createDataFrame([("SO-1", D("7"), "CAP-1 change from 5 to 6"), ("SO-2", D("0"), "")],
+                                        "sales_order string, amount_update decimal(24,6), remark string")
+    rows = receivables.debit_credit_summary(notes, adjustments).orderBy(
+        F.col("sort_date").desc(), F.col("sort_invoice").desc(), "sort_kind").collect()
+    got = [(r.row_type, r.invoice, float(r.debit), float(r.credit), float(r.amount_update)) for r in rows]
+    assert got == [
+        ("Credit Note", "n3", 0.0, -5.0, 0.0),
+        ("Credit Note", "n2", 0.0, -20.0, 0.0), (None, None, 0.0, 0.0, 7.0),
+        ("Debit Note", "n1", 10.0, 0.0, 0.0),
+    ]
+    assert len(receivables.debit_credit_summary(notes).collect()) == 3
