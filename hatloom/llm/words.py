@@ -40,14 +40,15 @@ def _inverse(x: np.uint64) -> np.uint64:
 
 @dataclass
 class Words:
-    """Words of a batch: ``hashes``, byte ``starts`` and ``ends`` in ``buffer``; the words
-    of text i are those from ``first[i]`` to ``first[i + 1]``."""
+    """Words of a batch: ``hashes``, byte ``starts`` and ``ends`` in ``buffer``. The bytes of
+    text i run from ``limits[i]`` to ``limits[i + 1]``, its words from ``first[i]`` to ``first[i + 1]``."""
 
     buffer: bytes
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    limits: np.ndarray
 
 
 def split_words(texts: Iterable[str | None], lower: bool = False) -> Words:
@@ -68,7 +69,7 @@ def split_words(texts: Iterable[str | None], lower: bool = False) -> Words:
     back = _powers(_inverse(_BASE), len(data))
     hashes = mix((sums[ends] - sums[starts]) * back[starts])
     limits = np.cumsum([0] + [len(r) + 1 for r in raw])
-    return Words(buffer, hashes, starts, ends, np.searchsorted(starts, limits))
+    return Words(buffer, hashes, starts, ends, np.searchsorted(starts, limits), limits)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
