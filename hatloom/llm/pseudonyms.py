@@ -40,7 +40,10 @@ FORMS = {
     "phone": r"(?<![\d(])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
 }
 _PATTERN = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMS.items()))
-_MAYBE = re.compile("[0-9@=]")  # every form has one of these
+# Every form has one of these signs in each of its words (but for account letters), so only
+# such runs of words are searched closely.
+_MAYBE = re.compile("[0-9@=]")
+_RUN = re.compile(r"(?<!\S)[^\s0-9@=]*[0-9@=]\S*(?: (?:[^\s0-9]*[0-9]\S*|[A-Z]{4}(?!\S)))*")
 
 
 class Feistel:
@@ -196,7 +199,7 @@ class Pseudonymiser:
             found += new is not None
             return match[0] if new is None else new
 
-        return _PATTERN.sub(put, text), found
+        return _RUN.sub(lambda run: _PATTERN.sub(put, run[0]), text), found
 
 
 def session_key(spark: SparkSession) -> bytes:
