@@ -31,15 +31,14 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def phrases(items: DataFrame, id_col: str = "item_id", text_col: str = "text", length: int = WINDOW) -> DataFrame:
-    """Every run of ``length`` words (phrase, as an array) and the ``items`` it is in.
+def sought(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """item (its id as a string) and its words w; items without words are left out."""
+    return items.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where(F.size("w") > 0)
 
-    An item of fewer words is one phrase; an item without words has none.
-    """
-    split = items.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where(F.size("w") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - length + 1, F.lit(1)))
-    runs = split.select("item", F.explode(F.transform(starts, lambda i: F.slice("w", i, length))).alias("phrase"))
-    return runs.groupBy("phrase").agg(F.collect_set("item").alias("items"))
+
+def _starts(w: Column) -> Column:
+    """Where the phrases of an item start: its runs of ``WINDOW`` words, or the whole of a shorter one."""
+    return F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW, F.lit(0)))
 
 
 def postings(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,33 +47,31 @@ def postings(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col
     return placed.join(_small(terms), "term")
 
 
-def candidates(docs: DataFrame, sought: DataFrame, slop: int = 0, **columns: str) -> DataFrame:
-    """Where phrases may start: doc, start, phrase, items.
+def candidates(docs: DataFrame, items: DataFrame, slop: int = 0, **columns: str) -> DataFrame:
+    """Where items may stand, in part at least: doc, item, shift (its first word's place,
+    below 0 if only a later part can be there).
 
-    All of a phrase's rarest terms are at their places, or up to ``slop`` words off them.
+    Some phrase's rarest terms are at their places, or up to ``slop`` words off them.
     """
-    terms = sought.select("phrase", F.posexplode("phrase").alias("place", "term"))
+    terms = items.select("item", F.size("w").alias("size"), F.posexplode("w").alias("place", "term"))
     frequency = postings(docs, terms.select("term").distinct(), **columns).groupBy("term").agg(F.count("*").alias("n"))
-    # A term that no document has rules its phrases out.
-    rare = terms.join(frequency, "term", "left").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "term", "place")))
-    rare = materialize(rare.where(F.col("rank") <= RAREST).select("phrase", "place", "term"))
-    index = postings(docs, rare.select("term").distinct(), **columns)
-    met = index.join(_small(rare), "term").select("doc", "phrase", "place", (F.col("pos") - F.col("place")).alias("start"))
-    if slop:
-        met = met.select("doc", "phrase", "place", F.explode(F.array(
-            F.floor(F.col("start") / slop), F.floor(F.col("start") / slop) + 1)).alias("near"), "start")
-    else:
-        met = met.where("start >= 0").withColumn("near", F.col("start"))
-    return (met.groupBy("doc", "phrase", "near").agg(F.count_distinct("place").alias("n"), F.min("start").alias("start"))
-            .where(F.col("n") == F.least(F.size("phrase"), F.lit(RAREST)))
-            .join(sought, "phrase").select("doc", "start", "phrase", "items"))
+    terms = terms.join(frequency, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    phrase = F.explode(F.sequence(F.greatest(F.col("place") - WINDOW + 1, F.lit(0)),
+                                  F.least("place", F.greatest(F.col("size") - WINDOW, F.lit(0)))))
+    rank = F.row_number().over(Window.partitionBy("item", "start").orderBy("n", "term", "place"))
+    rare = terms.withColumn("start", phrase).withColumn("rank", rank).where(F.col("rank") <= RAREST)
+    rare = materialize(rare.select("item", "size", "place", "term").distinct())
+    met = postings(docs, rare.select("term").distinct(), **columns).join(_small(rare), "term")
+    met = met.select("doc", "item", "size", "place", (F.col("pos") - F.col("place")).alias("shift"))
+    near = F.floor(F.col("shift") / slop) if slop else F.col("shift")
+    met = met.withColumn("near", F.explode(F.array(near, near + 1)) if slop else near)
+    return (met.groupBy("doc", "item", "size", "near").agg(F.min("place").alias("a"), F.max("place").alias("b"), F.min("shift").alias("shift"))
+            .where((F.col("a") < F.col("b")) | (F.col("size") == 1)).select("doc", "item", "shift"))
 
 
 def proximity_matches(docs: DataFrame, items: DataFrame, slop: int = 5, **columns: str) -> DataFrame:
-    """Items with a phrase whose rarest terms lie near each other in a document: doc, item."""
-    found = candidates(docs, materialize(phrases(items)), slop, **columns)
-    return found.select("doc", F.explode("items").alias("item")).distinct()
+    """Items of which rare terms lie near each other in a document as in the item: doc, item."""
+    return candidates(docs, materialize(sought(items)), slop, **columns).select("doc", "item").distinct()
 
 
 def mark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,19 +81,27 @@ def mark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     All other columns and repeated rows stay; a column named ``overlap`` is replaced.
     Null and empty texts have no words and no hits.
     """
-    sought = materialize(phrases(items))
-    found = candidates(docs, sought, id_col=id_col, text_col=text_col)
-    found = materialize(found.groupBy("doc").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found")))
+    items = materialize(sought(items))
+    found = candidates(docs, items, id_col=id_col, text_col=text_col).join(_small(items), "item")
+    found = materialize(found.groupBy("doc").agg(F.collect_list(F.struct("item", "shift", "w")).alias("found")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     rows = rows.join(_small(found), F.col("row")[id_col].eqNullSafe(F.col("doc")), "left")
     rows = rows.withColumn("w", words(F.col("row")[text_col]))
-    exact = F.filter(F.coalesce("found", F.array().cast(found.schema["found"].dataType)),
-                     lambda m: F.slice("w", m["start"] + 1, F.size(m["phrase"])) == m["phrase"])
+    # Places in the document where phrases of the item really start.
+    def size(m: Column) -> Column:
+        return F.least(F.size(m["w"]), F.lit(WINDOW))
+
+    places = F.transform(F.coalesce("found", F.array().cast(found.schema["found"].dataType)), lambda m: F.struct(
+        m["item"].alias("item"), size(m).alias("size"),
+        F.transform(F.filter(_starts(m["w"]), lambda i: (i + m["shift"] >= 0) & (
+            F.slice("w", F.greatest(i + m["shift"], F.lit(0)) + 1, size(m)) == F.slice(m["w"], i + 1, size(m)))),
+            lambda i: i + m["shift"]).alias("at")))
+    exact = F.filter(places, lambda m: F.size(m["at"]) > 0)
     rows = rows.select("row", F.size("w").cast("long").alias("n"), exact.alias("m"))
-    hit = F.flatten(F.transform("m", lambda m: F.sequence(m["start"], m["start"] + F.size(m["phrase"]) - 1)))
+    hit = F.flatten(F.flatten(F.transform("m", lambda m: F.transform(m["at"], lambda p: F.sequence(p, p + m["size"] - 1)))))
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "overlap"], F.struct(
         F.col("n").alias("n_words"), F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("m", lambda m: m["items"])))).alias("items")).alias("overlap"))
+        F.array_sort(F.array_distinct(F.transform("m", lambda m: m["item"]))).alias("items")).alias("overlap"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
