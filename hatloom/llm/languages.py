@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
+from hatloom.llm.words import blocks
 
 TRAINING_DOCUMENTS = 10_000  # bound of the labelled sample that the trigrams are counted on
 LEAST_DOCUMENTS = 5  # labelled documents that a language needs
@@ -57,10 +58,13 @@ class TextModel:
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Log likelihood of each text under each language and under random letters."""
-        gram, text_of = _trigrams(texts)
-        n = np.bincount(text_of, minlength=len(texts))
-        sums = np.column_stack([np.bincount(text_of, row[gram], len(texts)) for row in self.table])
-        return sums * (np.minimum(n, FULL_WEIGHT) / np.maximum(n, 1))[:, None]
+        out = np.zeros((len(texts), len(self.table)))
+        for start, end in blocks(texts):
+            gram, text_of = _trigrams(texts[start:end])
+            n = np.bincount(text_of, minlength=end - start)
+            sums = np.column_stack([np.bincount(text_of, row[gram], end - start) for row in self.table])
+            out[start:end] = sums * (np.minimum(n, FULL_WEIGHT) / np.maximum(n, 1))[:, None]
+        return out
 
 
 def primary_tag(declared: Column) -> Column:
@@ -83,9 +87,10 @@ def train(docs: DataFrame, declared_col: str = "lang", id_col: str = "doc_id", t
     total = max(1, known.select("tag").count())
 
     def count(tag: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        gram, _ = _trigrams(list(group["text"]))
-        return pd.DataFrame({"tag": [tag[0]], "n": [len(group)],
-                             "counts": [np.bincount(gram, minlength=BUCKETS).astype("i8").tobytes()]})
+        texts, counts = list(group["text"]), np.zeros(BUCKETS, "i8")
+        for start, end in blocks(texts):
+            counts += np.bincount(_trigrams(texts[start:end])[0], minlength=BUCKETS)
+        return pd.DataFrame({"tag": [tag[0]], "n": [len(group)], "counts": [counts.tobytes()]})
 
     rows = (known.where(F.pmod("h", F.lit(total)) < max_documents).groupBy("tag")
             .applyInPandas(count, "tag string, n long, counts binary").where(F.col("n") >= LEAST_DOCUMENTS)

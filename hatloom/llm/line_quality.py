@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatloom.llm.words import mix, split_words
+from hatloom.llm.words import mix, small_batches, split_words
 
 TRAINING_DOCUMENTS = 6_000  # bound of the labelled sample the model is fitted on
 _CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\v\f", ".,", "!?", "#$%&*|~^<>=+_{}[]\\/@"]
@@ -49,16 +49,18 @@ def read_lines(texts: list[str | None]) -> Lines:
         counts[:, i] = np.add.reduceat((kind == i).view(np.uint8), starts, dtype=np.int64)
     counts[:, -1] -= 1  # the line's own end
     share = counts / np.maximum(lengths, 1)[:, None]
-    # A line that came before in the same text: compare sums of scrambled bytes and places.
-    place = (np.arange(len(data)) - np.repeat(starts, lengths + 1)).astype(np.uint64)
-    marks = np.add.reduceat(mix(place * np.uint64(257) + data), starts)
+    # A line that came before in the same text has the same words at the same places.
+    line_of = np.searchsorted(ends, words.starts)
+    place = np.arange(len(line_of)) - np.searchsorted(line_of, line_of)
+    sums = np.concatenate(([0], np.cumsum(mix(words.hashes + place.astype(np.uint64))))).astype(np.uint64)
+    until = np.searchsorted(line_of, np.arange(len(ends) + 1))
+    marks = sums[until[1:]] - sums[until[:-1]]
     first = np.searchsorted(starts, words.limits)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
     _, new = np.unique(marks + mix(text_of.astype(np.uint64)), return_index=True)
     repeated = np.ones(len(ends))
     repeated[new] = 0
     # Words that only say the word before again.
-    line_of = np.searchsorted(ends, words.starts)
     again = (words.hashes[1:] == words.hashes[:-1]) & (line_of[1:] == line_of[:-1])
     echoes = np.bincount(line_of[1:][again], minlength=len(ends)) / np.maximum(np.bincount(line_of, minlength=len(ends)), 1)
     own = np.column_stack([np.sqrt(share), np.sqrt(echoes), np.log1p(lengths) / 8, counts[:, 3] / 200, repeated,
@@ -154,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_do
     sample = docs.select(id_col, F.col(text_col).alias("t_")).join(F.broadcast(known), id_col).select(id_col, "y_", "t_")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in filter(len, batches):
+        for b in small_batches(batches, "t_"):
             lines = read_lines(list(b["t_"]))
             for i, (a, z) in enumerate(zip(lines.first[:-1], lines.first[1:], strict=True)):
                 yield pd.DataFrame({"id": [str(b[id_col].iloc[i])], "y": [b["y_"].iloc[i]],
@@ -180,7 +182,7 @@ def score_documents(docs: DataFrame, model: LineModel, id_col: str = "doc_id", t
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in filter(len, batches):
+        for b in small_batches(batches):
             yield pd.DataFrame({"id": b["id"], "score": shared.value.score(list(b["text"]))})
 
     scored = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
-from hatloom.llm.words import mix, run_hashes, split_words
+from hatloom.llm.words import mix, run_hashes, small_batches, split_words
 
 WINDOW = 50  # words of a passage that repeats
 RUN = 16  # words of a run that leads to a shard
@@ -106,7 +106,7 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in filter(len, batches):
+        for b in small_batches(batches):
             words, rows = split_words(b["text"]), []
             for start, end in zip(words.first[:-1], words.first[1:], strict=True):
                 h = words.hashes[start:end]
@@ -134,7 +134,7 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
 
     def around(batches: Iterator[pd.DataFrame], column: str) -> Iterator[tuple]:
         """id, run, first word and words around each place of the runs in ``column``."""
-        for b in filter(len, batches):
+        for b in small_batches(batches):
             words = split_words(b["text"])
             for i, (start, end) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
                 wanted = np.asarray(b[column].iloc[i], "i8")
@@ -148,11 +148,11 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
                             yield b["id"].iloc[i], run, low, h[low:p + window]
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches):
             yield pd.DataFrame([(i, r, s, w.tobytes()) for i, r, s, w in around([b], "runs")], columns=["id", "run", "start", "words"])
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches):
             rows = [(i, s + k, x) for i, _, s, w in around([b], "hot") for k, x in enumerate(run_hashes(w, window).view("i8").tolist())]
             yield pd.DataFrame(rows, columns=["id", "start", "window"]).drop_duplicates()
 
@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     kind = docs.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches):
             rows = []
             for i, text, starts, ends in zip(b["id"], b["text"], b["starts"], b["ends"], strict=True):
                 words = (text or "").encode().split()

@@ -7,13 +7,18 @@ Equal words have equal hashes; runs of words are hashed from the words' hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
+import pandas as pd
+
+BATCH_CHARS = 4_000_000  # characters whose arrays a task holds at a time
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROLL = np.uint64(0xD6E8FEB86659FD93)
+STRETCH = 1_000_000  # bytes hashed at a time
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _UPPER = np.arange(256, dtype=np.uint8)
@@ -27,13 +32,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
+@cache
+def _table(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers, from a table kept for the next call."""
+    return _table(int(base), 1 << max(16, int(n).bit_length()))[:n]
+
+
+def blocks(texts: Sequence[str | None], chars: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` with at most so many characters, or a single longer text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        n = len(text or "")
+        if i > start and size + n > chars:
+            yield start, i
+            start, size = i, 0
+        size += n
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def small_batches(batches: Iterable[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in frames of bounded text; no frame is empty."""
+    for batch in batches:
+        for start, end in blocks(batch[column].tolist()):
+            yield batch.iloc[start:end]
+
+
 def _inverse(x: np.uint64) -> np.uint64:
     return np.uint64(pow(int(x), -1, 1 << 64))
 
@@ -61,13 +91,19 @@ def split_words(texts: Iterable[str | None], lower: bool = False) -> Words:
     if not white[0]:
         edge = np.concatenate(([0], edge))
     starts, ends = edge[::2], edge[1::2]
-    if lower:
-        data = _UPPER[data]
-    # Hash of a word: sum of byte * base^(place in the word), from running sums over the buffer.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    back = _powers(_inverse(_BASE), len(data))
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
+    # Hash of a word: sum of byte * base^place, from running sums over a stretch of words.
+    hashes = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        low = starts[i]
+        k = max(i + 1, int(np.searchsorted(ends, low + STRETCH)))
+        part = data[low:ends[k - 1]]
+        part = (_UPPER[part] if lower else part).astype(np.uint64) + np.uint64(1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _powers(_BASE, len(part)), out=sums[1:])
+        first, last = starts[i:k] - low, ends[i:k] - low
+        hashes[i:k] = mix((sums[last] - sums[first]) * _powers(_inverse(_BASE), len(part))[first])
+        i = k
     limits = np.cumsum([0] + [len(r) + 1 for r in raw])
     return Words(buffer, hashes, starts, ends, np.searchsorted(starts, limits), limits)
 
