@@ -37,26 +37,27 @@ def _keep(df: DataFrame) -> DataFrame:
 def expand_levels(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
-    max_depth: int,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Union of ``start`` and every frontier reached by applying ``step`` repeatedly.
 
     ``step`` maps a frontier to the next one (same columns). The loop stops when a
-    frontier is empty or after ``max_depth`` steps.
+    frontier is empty or, if ``max_depth`` is given, after so many steps. A step that
+    never returns to a node of its path makes every walk end.
     """
     frontier = _keep(start)
     levels = [frontier]
     depth = 0
     batches = 0
-    while depth < max_depth:
-        for _ in range(min(LEVELS_PER_JOB, max_depth - depth)):
+    while max_depth is None or depth < max_depth:
+        for _ in range(LEVELS_PER_JOB if max_depth is None else min(LEVELS_PER_JOB, max_depth - depth)):
             frontier = _keep(step(frontier))
             levels.append(frontier)
             depth += 1
         batches += 1
         if frontier.count() == 0:
             break
-        if depth < max_depth:
+        if depth != max_depth:
             frontier = materialize(frontier)
     # Write the result once and release the cached levels, so a long session does
     # not keep every walk in executor memory and the result's lineage is one read.

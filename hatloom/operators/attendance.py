@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 DAY_WINDOW = ("05:30:00", "21:00:00")
 NIGHT_WINDOW = ("21:30:00", "23:59:59")
-PUNCH_FORMAT = "yyyy-MM-dd HH:mm:ss"
 PUNCH_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -33,8 +32,7 @@ def _strip(c: Column) -> Column:
 
 def parse_punch_time(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to timestamp_ntz; NULL when unreadable."""
-    parsed = F.try_to_timestamp(c, F.lit(PUNCH_FORMAT)).cast("timestamp_ntz")
-    return F.when(c.rlike(PUNCH_PATTERN), parsed)
+    return F.when(c.rlike(PUNCH_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def device_codes(employees: DataFrame) -> DataFrame:

@@ -52,11 +52,16 @@ def code_matches(rows: DataFrame, text_col: str, codes: DataFrame, code_col: str
     return hits.groupBy(*rows.columns, *codes.columns).agg(F.min("_pos").alias("_pos"))
 
 
+def open_orders(work_orders: DataFrame) -> DataFrame:
+    """Submitted orders that still take postings: not started or in process."""
+    return work_orders.where((F.col("docstatus") == 1) & F.col("status").isin("Not Started", "In Process"))
+
+
 def work_order_match(jobs: DataFrame, work_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Work orders a completion job on product codes will complete.
 
     ``jobs``: ``name, product_code, wo, posting_ts, creation`` (a row names an
-    order to complete). Orders that are not Completed and are named in the job table
+    order to complete). Submitted open orders that are named in the job table
     count; the order's latest job row (by creation, then name) gives the posting
     time. Pass 1: the produced item contains the code and is Semi-finished.
     Pass 2: the produced item starts with the code.
@@ -65,11 +70,11 @@ def work_order_match(jobs: DataFrame, work_orders: DataFrame, items: DataFrame)
     last_job = jobs.groupBy(F.col("wo").alias("work_order")).agg(
         F.max_by("posting_ts", F.struct("creation", "name")).alias("posting_ts")
     )
-    open_orders = work_orders.where(F.col("status") != "Completed").select(
+    listed = open_orders(work_orders).select(
         F.col("name").alias("work_order"), "production_item"
     ).join(last_job, "work_order")
     codes = jobs.select("product_code").where(F.length(F.trim("product_code")) > 0).distinct()
-    matches = code_matches(open_orders, "production_item", codes, "product_code")
+    matches = code_matches(listed, "production_item", codes, "product_code")
     semi = items.where(F.col("item_group") == SEMI_FINISHED).select(F.col("name").alias("production_item"))
     first = matches.join(semi, "production_item", "left_semi").withColumn("pass", F.lit(1))
     second = matches.where(F.col("_pos") == 1).withColumn("pass", F.lit(2))
@@ -248,7 +253,7 @@ def plan_completion_match(sheet: DataFrame, plan_items: DataFrame, work_orders:
         lines, (rows["plan"] == lines["plan"]) & (rows["item_code"] == lines["item_code"])
         & (rows["qty"].cast("decimal(18,6)") == lines["_q"]), "left_semi"
     )
-    candidates = work_orders.where(F.col("status") != "Completed").groupBy(
+    candidates = open_orders(work_orders).groupBy(
         F.col("production_plan").alias("plan"), F.col("production_item").alias("item_code"), F.col("qty").alias("_q")
     ).agg(F.min("name").alias("work_order"))
     picked = listed.join(

@@ -95,13 +95,13 @@ def cogs_allocation(sales_qty: DataFrame, pools: DataFrame) -> DataFrame:
         F.first(F.col("pool").cast("double"))
     )
     pool_row = pool_row.select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(f"_pool_{c}") for c in CATEGORY_NAMES])
-    qty_total = sales_qty.agg(F.sum(F.col("qty").cast("double")).alias("_all_qty"))
+    qty_total = sales_qty.agg(F.sum("qty").alias("_all_qty"))
     factors = pool_row.crossJoin(qty_total)  # one row by construction
 
     rows = sales_qty.crossJoin(F.broadcast(factors))
     share = F.col("qty").cast("double") / F.when(
-        F.coalesce(F.col("_all_qty"), F.lit(0.0)) == 0, F.lit(1.0)
-    ).otherwise(F.col("_all_qty"))
+        F.coalesce(F.col("_all_qty"), F.lit(0)) == 0, F.lit(1.0)
+    ).otherwise(F.col("_all_qty").cast("double"))
     cat_cols = [(share * F.col(f"_pool_{c}")).alias(c) for c in CATEGORY_NAMES]
     items = rows.select("item_code", "qty", *cat_cols)
     total = sum((F.col(c) for c in CATEGORY_NAMES[1:]), F.col(CATEGORY_NAMES[0]))

@@ -70,7 +70,7 @@ def _bom_edges(bom_lines: DataFrame) -> DataFrame:
 
 
 def bom_closure(
-    bom_lines: DataFrame, roots: DataFrame | None = None, max_depth: int = 50
+    bom_lines: DataFrame, roots: DataFrame | None = None, max_depth: int | None = 50
 ) -> DataFrame:
     """Every BOM reachable from each root through ``bom_no`` links, one row per path.
 
@@ -108,7 +108,7 @@ def bom_closure(
     return expand_levels(start, step, max_depth)
 
 
-def bom_reach(bom_lines: DataFrame, roots: DataFrame, max_depth: int = 50) -> DataFrame:
+def bom_reach(bom_lines: DataFrame, roots: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Distinct ``(root_bom, bom)`` pairs: each root and every BOM reachable from it.
 
     Built from the path walk (each level depends only on the one before, so every
@@ -136,7 +136,7 @@ def bom_cost_subjects(
 
 
 def bom_unit_requirements(
-    bom_lines: DataFrame, boms: DataFrame | None = None, max_depth: int = 50
+    bom_lines: DataFrame, boms: DataFrame | None = None, max_depth: int | None = None
 ) -> DataFrame:
     """Leaf component quantity, rate and unit per one unit of each BOM's output.
 
@@ -220,7 +220,7 @@ def company_roots(companies: DataFrame) -> DataFrame:
     )
 
 
-def account_closure(accounts: DataFrame, companies: DataFrame, max_depth: int = 100) -> DataFrame:
+def account_closure(accounts: DataFrame, companies: DataFrame) -> DataFrame:
     """Each cost category expanded to its root accounts and all their descendants.
 
     ``companies`` has an ``abbr`` column; roots are ``'<group> - <abbr>'`` for every
@@ -243,4 +243,4 @@ def account_closure(accounts: DataFrame, companies: DataFrame, max_depth: int =
             )
         )
 
-    return expand_levels(start, step, max_depth).select("category", "account", "abbr").distinct()
+    return expand_levels(start, step).select("category", "account", "abbr").distinct()

@@ -124,17 +124,17 @@ def customer_sales_monthly(invoices: DataFrame) -> DataFrame:
     )
 
 
-def distinct_buyers_per_item(invoices: DataFrame, invoice_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct customers per item and month (HyperLogLog++,
-    relative standard deviation ``rsd``). Columns: ``item_code, month, buyers``.
+def distinct_buyers_per_item(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Number of distinct customers per item and month: ``item_code, month, buyers``.
+
+    Counted exactly: a sketch's error can't be held under 5% for items with few buyers.
     """
     docs = invoices.where((F.col("doctype") == "Sales Invoice") & (F.col("docstatus") == 1)).select(
         F.col("name").alias("parent"), "party", F.trunc("posting_date", "month").alias("month")
     )
     lines = invoice_lines.where(F.col("item_code").isNotNull()).select("parent", "item_code")
-    return lines.join(docs, "parent").groupBy("item_code", "month").agg(
-        F.approx_count_distinct("party", rsd).alias("buyers")
-    )
+    pairs = lines.join(docs, "parent").select("item_code", "month", "party").distinct()
+    return pairs.groupBy("item_code", "month").agg(F.count("party").alias("buyers"))
 
 
 def debit_credit_notes(
@@ -227,7 +227,7 @@ def payable_amounts(invoices: DataFrame, companies: DataFrame) -> DataFrame:
     docs = invoices.join(F.broadcast(home), "company", "left").withColumn("_g", grand).withColumn("_b", base)
     payable = (
         F.when(adv == 0, F.col("_g"))
-        .when(home_account, F.round((F.col("_b") - adv) / rate, 2))
+        .when(home_account, F.round(F.try_divide(F.col("_b") - adv, rate), 2))
         .otherwise(F.col("_g") - adv)
     )
     base_payable = (

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import scratch_path
 from hatloom.functions.constants import values_frame
 from hatloom.operators import audits, ledger, links, numbering, receivables
-from hatloom.plans.common import COMPANIES, PERIOD_END, PERIOD_START, SERIES_TEMPLATES, companies_frame
+from hatloom.plans.common import COMPANIES, FIRST_DAY, LAST_DAY, SERIES_TEMPLATES, companies_frame
 from hatloom.sources.tables import Tables
 
 
@@ -21,7 +23,7 @@ def invoice_status_refresh(spark: SparkSession, tables_dir: str, out_dir: str |
     """Statuses as of the end of the period; the changed ones are written back to
     ``out_dir`` (default: a new folder under the checkpoint directory)."""
     t = Tables(spark, tables_dir)
-    result = receivables.invoice_status_refresh(t.invoices, receivables.payment_terms_frame(spark), PERIOD_END)
+    result = receivables.invoice_status_refresh(t.invoices, receivables.payment_terms_frame(spark), day)
     out = out_dir or scratch_path(spark, "invoice-status")
     result.write.mode("overwrite").parquet(f"{out}/all")
     refreshed = spark.read.parquet(f"{out}/all")
@@ -40,17 +42,21 @@ def distinct_buyers_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.distinct_buyers_per_item(t.invoices, t.invoice_lines)
 
 
-def debit_credit_note_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def debit_credit_note_report(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """Return and debit notes of every customer over the whole period."""
     t = Tables(spark, tables_dir)
-    return receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, PERIOD_START, PERIOD_END)
+    return receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, from_date, to_date)
 
 
-def debit_credit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def debit_credit_summary(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """Notes per order over the whole period; rate adjustments need the orders'
     change history, which the tables lack, so none are added."""
     t = Tables(spark, tables_dir)
-    notes = receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, PERIOD_START, PERIOD_END)
+    notes = receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, from_date, to_date)
     return receivables.debit_credit_summary(notes)
 
 

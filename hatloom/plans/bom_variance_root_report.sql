@@ -1,9 +1,9 @@
--- BOM variance per finished-goods order and item, orders started 2025-01-01 to 2026-06-30.
+-- BOM variance per finished-goods order and item, orders.
 WITH RECURSIVE orders AS (
   SELECT w.name, w.production_item, w.bom_no, CAST(w.qty AS DOUBLE) AS order_qty
   FROM work_orders w JOIN item_master i ON i.name = w.production_item
   WHERE w.docstatus = 1 AND w.status IN ('In Process', 'Completed') AND w.produced_qty > 0
-    AND CAST(w.actual_start_date AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+    AND CAST(w.actual_start_date AS DATE) BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'
     AND i.item_group IN ('CAP', 'Trucker Cap', 'Stubby Cooler', 'Bucket Hat')
 ), boms AS (SELECT DISTINCT bom_no AS bom FROM orders),
 lines AS (

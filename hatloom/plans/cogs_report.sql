@@ -1,4 +1,4 @@
--- Cost of goods per sold item of Harbourline Headwear Pty Ltd, 2025-01-01 to 2026-06-30.
+-- Cost of goods per sold item of Harbourline Headwear Pty Ltd.
 WITH RECURSIVE cats(category, label) AS (
   VALUES ('direct_material', 'Raw Material Costs'), ('labour_cost', 'Direct Labour'),
          ('machinery_depreciation', 'Machinery Depreciation'), ('factory_rental_cost', 'Factory Rent'),
@@ -12,7 +12,7 @@ WITH RECURSIVE cats(category, label) AS (
 ), lines AS (
   SELECT account, debit_in_account_currency AS debit FROM gl_lines
   WHERE company = 'Harbourline Headwear Pty Ltd'
-    AND posting_date BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+    AND posting_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'
 ), pools AS (
   SELECT c.category, CAST(COALESCE(SUM(l.debit), 0) AS DOUBLE) AS pool
   FROM cats c LEFT JOIN walk w ON w.category = c.category LEFT JOIN lines l ON l.account = w.account
@@ -33,7 +33,7 @@ WITH RECURSIVE cats(category, label) AS (
   SELECT l.item_code, SUM(l.qty) AS qty
   FROM invoice_lines l JOIN invoices i ON l.parent = i.name
   WHERE i.doctype = 'Sales Invoice' AND i.company = 'Harbourline Headwear Pty Ltd'
-    AND i.posting_date BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+    AND i.posting_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'
   GROUP BY l.item_code
 ), t AS (
   SELECT CASE WHEN COALESCE(SUM(CAST(qty AS DOUBLE)), 0) = 0 THEN 1.0 ELSE SUM(CAST(qty AS DOUBLE)) END AS all_qty FROM sales

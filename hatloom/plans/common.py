@@ -1,6 +1,6 @@
-"""Settings shared by the ready-made jobs: the companies and the default period.
+"""Settings shared by the ready-made jobs.
 
-The jobs run over the whole span of the books unless told otherwise.
+Reports take a period; unless one is given they run over all dates.
 """
 
 from __future__ import annotations
@@ -28,11 +28,15 @@ SERIES_TEMPLATES = [
     ("Purchase Invoice", "ACC-PINV-.YYYY.-"),
     ("Work Order", ".{custom_abbr}.-WO-.{custom_id_year}.-.{custom_id_month}.-.####"),
 ]
-PERIOD_START = _dt.date(2025, 1, 1)
-PERIOD_END = _dt.date(2026, 6, 30)
+# Bounds of a report's period unless others are given: every date there is.
+FIRST_DAY = _dt.date(1000, 1, 1)
+LAST_DAY = _dt.date(9999, 12, 31)
 
-# Part substituted whenever a completion job transfers it: (item, substitute).
-ITEM_SUBSTITUTIONS = [("Piping 3.0-9672-135", "Piping 2.9-9672-135")]
+# Day on which the books are read: what is overdue, and the last month-end of stock values.
+BOOKS_DAY = _dt.date(2026, 6, 30)
+
+# Trims that completion jobs replace when they transfer them: (item, substitute).
+ITEM_SUBSTITUTIONS = [("TRM-00008", "TRM-00006")]
 
 SQL_DIR = Path(__file__).parent
 

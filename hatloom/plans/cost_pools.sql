@@ -1,4 +1,4 @@
--- Nine cost pools of Harbourline Headwear Pty Ltd, 2025-01-01 to 2026-06-30.
+-- Nine cost pools of Harbourline Headwear Pty Ltd.
 WITH RECURSIVE cats(category, label) AS (
   VALUES ('direct_material', 'Raw Material Costs'), ('labour_cost', 'Direct Labour'),
          ('machinery_depreciation', 'Machinery Depreciation'), ('factory_rental_cost', 'Factory Rent'),
@@ -12,7 +12,7 @@ WITH RECURSIVE cats(category, label) AS (
 ), lines AS (
   SELECT account, debit_in_account_currency AS debit FROM gl_lines
   WHERE company = 'Harbourline Headwear Pty Ltd'
-    AND posting_date BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+    AND posting_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'
 )
 SELECT c.category, CAST(COALESCE(SUM(l.debit), 0) AS DECIMAL(38,6)) AS pool
 FROM cats c LEFT JOIN walk w ON w.category = c.category LEFT JOIN lines l ON l.account = w.account

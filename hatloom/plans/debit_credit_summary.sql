@@ -9,4 +9,4 @@ SELECT (SELECT max(l.sales_order) FROM invoice_lines l WHERE l.parent = i.name)
   i.posting_date AS sort_date, i.name AS sort_invoice, 0 AS sort_kind
 FROM invoices i
 WHERE i.doctype = 'Sales Invoice' AND i.docstatus = 1 AND (i.is_return OR i.is_debit_note)
-  AND i.posting_date BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+  AND i.posting_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'

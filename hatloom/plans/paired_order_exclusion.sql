@@ -1,8 +1,8 @@
--- Paired duplicate finished-goods orders started 2025-01-01 to 2026-06-30.
+-- Paired duplicate finished-goods orders.
 WITH o AS (
   SELECT w.* FROM work_orders w JOIN item_master i ON i.name = w.production_item
   WHERE w.docstatus = 1 AND w.status IN ('In Process', 'Completed')
-    AND CAST(w.actual_start_date AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+    AND CAST(w.actual_start_date AS DATE) BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'
     AND i.item_group IN ('CAP', 'Trucker Cap', 'Stubby Cooler', 'Bucket Hat')
 ), p AS (
   SELECT production_item, count(DISTINCT bom_no) AS nb, min(name) AS first

@@ -5,11 +5,13 @@ Period-bound reports run over the whole span of the books.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.operators import completion, hierarchy, production
-from hatloom.plans.common import MAIN_COMPANY, PERIOD_END, PERIOD_START, store_settings, substitutions_frame
+from hatloom.plans.common import FIRST_DAY, LAST_DAY, store_settings, substitutions_frame
 from hatloom.sources.documents import document_lines as _document_lines
 from hatloom.sources.tables import Tables
 
@@ -42,32 +44,40 @@ def bom_tree_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     return production.bom_tree_consumption(t.bom_lines, t.work_orders, t.stock_entry_lines, t.item_master)
 
 
-def bom_variance_root_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bom_variance_root_report(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """BOM variance per finished-goods order and item, whole period."""
     t = Tables(spark, tables_dir)
     return production.bom_variance_root(
-        t.work_orders, t.item_master, t.bom_lines, t.stock_entry_lines, PERIOD_START, PERIOD_END
+        t.work_orders, t.item_master, t.bom_lines, t.stock_entry_lines, from_date, to_date
     )
 
 
-def bom_variance_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bom_variance_detail_report(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """BOM variance per work order line, whole period."""
     t = Tables(spark, tables_dir)
     return production.bom_variance_detail(
-        t.work_orders, t.work_order_lines, t.stock_entry_lines, PERIOD_START, PERIOD_END
+        t.work_orders, t.work_order_lines, t.stock_entry_lines, from_date, to_date
     )
 
 
-def paired_order_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def paired_order_exclusion(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """Paired duplicate finished-goods orders to hide, whole period."""
     t = Tables(spark, tables_dir)
-    return production.paired_order_exclusion(t.work_orders, t.item_master, PERIOD_START, PERIOD_END)
+    return production.paired_order_exclusion(t.work_orders, t.item_master, from_date, to_date)
 
 
-def theoretical_bom_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def theoretical_bom_report(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """Standard components of finished-goods orders, whole period."""
     t = Tables(spark, tables_dir)
-    return production.theoretical_bom(t.work_orders, t.item_master, t.bom_lines, PERIOD_START, PERIOD_END)
+    return production.theoretical_bom(t.work_orders, t.item_master, t.bom_lines, from_date, to_date)
 
 
 def work_order_material_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +98,13 @@ def consumption_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return production.consumption_quantiles(t.work_orders, t.work_order_lines, t.item_master)
 
 
-def cutting_fabric_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cutting_fabric_demand(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """Fabric to cut for not-started orders planned in the whole period."""
     t = Tables(spark, tables_dir)
     return production.cutting_fabric_demand(
-        t.work_orders, t.work_order_lines, t.item_master, from_date=PERIOD_START, to_date=PERIOD_END
+        t.work_orders, t.work_order_lines, t.item_master, from_date=from_date, to_date=to_date
     )
 
 
@@ -101,13 +113,18 @@ def work_order_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return production.work_order_priority(t.work_orders, t.work_order_lines, t.item_master)
 
 
-def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of submitted work orders of the main company planned in the period."""
+def document_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    docstatus: int | None = None,
+    from_date: dt.date | None = None,
+    to_date: dt.date | None = None,
+    equals: dict[str, object] | None = None,
+) -> DataFrame:
+    """Lines of the work orders that pass the given filters; without any, of all orders."""
     t = Tables(spark, tables_dir)
-    rows = _document_lines(
-        t.work_orders, t.work_order_lines, "wo_", docstatus=1, date_col="planned_start_date",
-        from_date=PERIOD_START, to_date=PERIOD_END, equals={"company": MAIN_COMPANY},
-    )
+    rows = _document_lines(t.work_orders, t.work_order_lines, "wo_", docstatus, "planned_start_date",
+                           from_date, to_date, equals)
     return rows.select(
         "wo_name", "wo_production_item", "wo_status", "wo_docstatus", "wo_planned_start_date",
         "name", "parent", "idx", "item_code", "required_qty", "consumed_qty",

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hatloom.functions.scratch import scratch_path
 from hatloom.operators import hierarchy, stock
-from hatloom.plans.common import PERIOD_END, PERIOD_START
+from hatloom.plans.common import BOOKS_DAY, FIRST_DAY, LAST_DAY
 from hatloom.sources.tables import Tables
 
 
-def stock_ledger_fg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stock_ledger_fg_report(
+    spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
+) -> DataFrame:
     """Stock movements of the whole period with the finished good each costs to."""
     t = Tables(spark, tables_dir)
     subjects = hierarchy.bom_cost_subjects(t.bom_lines, t.item_master)
     return stock.stock_ledger_fg(
-        t.stock_entry_lines, t.stock_ledger, t.work_orders, subjects, PERIOD_START, PERIOD_END
+        t.stock_entry_lines, t.stock_ledger, t.work_orders, subjects, from_date, to_date
     )
 
 
@@ -30,8 +34,8 @@ def stock_balance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_balance_audit(Tables(spark, tables_dir).stock_ledger)
 
 
-def stock_value_by_warehouse_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock.stock_value_by_month(Tables(spark, tables_dir).stock_ledger, PERIOD_END)
+def stock_value_by_warehouse_month(spark: SparkSession, tables_dir: str, day: dt.date = BOOKS_DAY) -> DataFrame:
+    return stock.stock_value_by_month(Tables(spark, tables_dir).stock_ledger, day)
 
 
 def backdated_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

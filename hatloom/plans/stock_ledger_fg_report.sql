@@ -1,4 +1,4 @@
--- Stock movements posted 2025-01-01 to 2026-06-30 with ledger quantities, values and finished good.
+-- Stock movements with ledger quantities, values and finished good.
 WITH RECURSIVE roots AS (
   SELECT DISTINCT b.bom, b.item FROM bom_lines b JOIN item_master i ON i.name = b.item
   WHERE b.is_active AND b.is_default AND b.docstatus = 1
@@ -13,7 +13,7 @@ wo_top AS (SELECT w.name AS work_order, s.top_item FROM work_orders w JOIN subje
 tops AS (SELECT DISTINCT top_item FROM subjects),
 lines AS (
   SELECT * FROM stock_entry_lines
-  WHERE docstatus = 1 AND posting_date BETWEEN DATE '2025-01-01' AND DATE '2026-06-30'
+  WHERE docstatus = 1 AND posting_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'
     AND stock_entry_type IN ('Material Receipt', 'Material Issue', 'Material Transfer',
                              'Material Transfer for Manufacture', 'Manufacture', 'Repack')
 ), j AS (

@@ -29,12 +29,12 @@ def test_code_matches_equal_brute_force(spark):
 def test_work_order_match_passes(spark):
     ts = dt.datetime
     orders = frame(spark, "work_orders", [
-        {"name": "w1", "production_item": "SF-CAP-1-BRM", "status": "In Process"},
-        {"name": "w2", "production_item": "CAP-1-PNL", "status": "Not Started"},
-        {"name": "w3", "production_item": "CAP-1", "status": "Completed"},
-        {"name": "w4", "production_item": "CAP-1", "status": "In Process"},
+        {"name": "w1", "production_item": "SF-CAP-1-BRM", "docstatus": 1, "status": "In Process"},
+        {"name": "w2", "production_item": "CAP-1-PNL", "docstatus": 1, "status": "Not Started"},
+        {"name": "w3", "production_item": "CAP-1", "docstatus": 1, "status": "Completed"},
+        {"name": "w4", "production_item": "CAP-1", "docstatus": 1, "status": "In Process"},
         # open and matching, but named in no job row
-        {"name": "w5", "production_item": "CAP-1-PNL", "status": "In Process"},
+        {"name": "w5", "production_item": "CAP-1-PNL", "docstatus": 1, "status": "In Process"},
     ])
     items = frame(spark, "item_master", [
         {"name": "SF-CAP-1-BRM", "item_group": "Semi-finished"},

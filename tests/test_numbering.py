@@ -82,7 +82,7 @@ def test_number_documents_after_held_names_and_counters(spark):
 
 def test_series_prefix_parts_and_width(spark):
     df = spark.createDataFrame([
-        ("BHV-ACC-SINV-.MM.-.YYYY.-", "A", DAY(2025, 3, 9)),
+        ("XYZ-ACC-SINV-.MM.-.YYYY.-", "A", DAY(2025, 3, 9)),
         (".{custom_abbr}.-SI-.{custom_id_year}.-.{custom_id_month}.-.####", "HHW", DAY(2025, 3, 9)),
         ("ACC-PAY-.YYYY.-.#####", "A", DAY(2026, 1, 2)),
         ("X-.DD.-.YY.-", "A", DAY(2026, 1, 2)),
@@ -93,5 +93,5 @@ def test_series_prefix_parts_and_width(spark):
         F.col("series"), F.col("abbr"), F.col("d"), {"custom_id_year": F.lit("25"), "custom_id_month": F.lit("03")}
     ).alias("s")).collect()
     assert [(r.s.prefix, r.s.digits) for r in out] == [
-        ("BHV-ACC-SINV-03-2025-", 5), ("HHW-SI-25-03-", 4), ("ACC-PAY-2026-", 5), ("X-02-26-", 5), (None, 4),
+        ("XYZ-ACC-SINV-03-2025-", 5), ("HHW-SI-25-03-", 4), ("ACC-PAY-2026-", 5), ("X-02-26-", 5), (None, 4),
     ]

@@ -30,11 +30,11 @@ def test_completion_sheet_ingest_odd_rows(spark):
 def test_plan_completion_picks_and_outcomes(spark):
     orders = frame(spark, "work_orders", [
         {"name": "w1", "production_plan": "PP-1", "production_item": "CAP-1", "qty": D("12"), "produced_qty": D("0"),
-         "status": "In Process"},
+         "docstatus": 1, "status": "In Process"},
         {"name": "w0", "production_plan": "PP-1", "production_item": "CAP-1", "qty": D("12"), "produced_qty": D("10"),
-         "status": "In Process"},
+         "docstatus": 1, "status": "In Process"},
         {"name": "w2", "production_plan": "PP-2", "production_item": "CAP-1", "qty": D("12"), "produced_qty": D("0"),
-         "status": "Completed"},
+         "docstatus": 1, "status": "Completed"},
     ])
     plan_items = spark.createDataFrame([("PP-1", "CAP-1", D("12")), ("PP-2", "CAP-1", D("12"))],
                                        "parent string, item_code string, planned_qty decimal(18,6)")
