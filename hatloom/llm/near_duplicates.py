@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
 from hatloom.llm.components import connected_components
-from hatloom.llm.words import mix, run_hashes, split_words
+from hatloom.llm.words import mix, run_hashes, small_batches, split_words
 
 GROUPS = 64  # coordinates of a point
-COMMON = 0.001  # share of documents from which a shingle counts as frequent
+FREQUENT = 200_000  # shingles whose frequency sets the order in which shingles are tried
+COUNTED = 5_000_000  # shingles of a task that are counted together
 TILE = 1000  # points of a tree; a shingle with more has several
 LEAF = 32
 BUCKET_ROWS = 50_000
@@ -47,20 +48,28 @@ def shingle_sets(texts: list[str | None], length: int) -> list[np.ndarray]:
 
 
 def _frequent(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the shingles found in at least the share ``COMMON`` of documents.
+    """Hashes and counts of the ``FREQUENT`` most frequent shingles.
 
-    They only set the order in which shingles are tried, which may be any. There are at
-    most (mean shingles of a document) / ``COMMON`` of them, however many documents.
+    They only set the order in which shingles are tried, rare ones first. Any order gives
+    the same groups; a good one keeps few documents under each shingle.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in filter(len, batches):
-            found, n = np.unique(np.concatenate(shingle_sets(list(b["text"]), length)), return_counts=True)
-            often = n >= max(3, COMMON * len(b))
-            yield pd.DataFrame({"shingle": found[often].view("i8"), "n": n[often]})
+        held: list[np.ndarray] = []
+
+        def counted() -> pd.DataFrame:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pd.DataFrame({"shingle": found[n > 1].view("i8"), "n": n[n > 1]})
+
+        for b in small_batches(batches):
+            held += shingle_sets(b["text"].tolist(), length)
+            if sum(map(len, held)) > COUNTED:
+                yield counted()
+        if held:
+            yield counted()
 
-    total = docs.count()
     rows = (docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(3, COMMON * total)).toPandas().sort_values("shingle"))
+            .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
     found = rows["shingle"].to_numpy("i8").view("u8")
     order = np.argsort(found)
     return found[order], rows["n"].to_numpy("i8")[order]
@@ -73,7 +82,7 @@ def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, often = shared.value
-        for b in filter(len, batches):
+        for b in small_batches(batches):
             rows = []
             for s in shingle_sets(list(b["text"]), length):
                 n = len(s)
@@ -174,7 +183,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, length: int, percent: int) -> D
     kind = docs.schema["id"].dataType.simpleString()
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in filter(len, batches):
+        for b in small_batches(batches):
             yield pd.DataFrame({"id": b["id"], "s": [s.view("i8") for s in shingle_sets(list(b["text"]), length)]})
 
     found = docs.join(_ids(needed), "id", "left_semi").mapInPandas(sets, f"id {kind}, s array<long>")
