@@ -29,7 +29,7 @@ from hatloom.llm.words import mix, run_hashes, small_batches, split_words
 
 GROUPS = 64  # coordinates of a point
 FREQUENT = 200_000  # shingles whose frequency sets the order in which shingles are tried
-COUNTED = 5_000_000  # shingles of a task that are counted together
+COUNTED = 2_000_000  # shingles of a task that are counted together
 TILE = 1000  # points of a tree; a shingle with more has several
 LEAF = 32
 BUCKET_ROWS = 50_000

@@ -14,11 +14,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 
-BATCH_CHARS = 4_000_000  # characters whose arrays a task holds at a time
+BATCH_CHARS = 1_500_000  # characters whose arrays a task holds at a time
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROLL = np.uint64(0xD6E8FEB86659FD93)
-STRETCH = 1_000_000  # bytes hashed at a time
+STRETCH = 500_000  # bytes hashed at a time
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _UPPER = np.arange(256, dtype=np.uint8)
