@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK = 20_000  # characters of a chunk
 OVERLAP = 500  # characters it shares with the next
 LOOKAHEAD = 4  # characters past a boundary that can still move it
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 40_000  # pre-tokens a worker keeps
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
