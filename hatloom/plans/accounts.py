@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hatloom.functions.scratch import scratch_path
 from hatloom.functions.constants import values_frame
 from hatloom.operators import audits, ledger, links, numbering, receivables
-from hatloom.plans.common import COMPANIES, FIRST_DAY, LAST_DAY, SERIES_TEMPLATES, companies_frame
+from hatloom.plans.common import BOOKS_DAY, COMPANIES, FIRST_DAY, LAST_DAY, SERIES_TEMPLATES, companies_frame
 from hatloom.sources.tables import Tables
 
 
@@ -19,8 +19,10 @@ def payment_term_instalments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.payment_term_instalments(t.invoices, receivables.payment_terms_frame(spark))
 
 
-def invoice_status_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Statuses as of the end of the period; the changed ones are written back to
+def invoice_status_refresh(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, day: dt.date = BOOKS_DAY
+) -> DataFrame:
+    """Statuses as of ``day``; the changed ones are written back to
     ``out_dir`` (default: a new folder under the checkpoint directory)."""
     t = Tables(spark, tables_dir)
     result = receivables.invoice_status_refresh(t.invoices, receivables.payment_terms_frame(spark), day)
