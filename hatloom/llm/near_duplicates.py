@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatloom.functions.scratch import materialize
+from hatloom.functions.scratch import materialize, scratch_path
 from hatloom.llm.components import connected_components
 from hatloom.llm.words import mix, run_hashes, small_batches, split_words
 
@@ -47,6 +47,14 @@ def shingle_sets(texts: list[str | None], length: int) -> list[np.ndarray]:
             for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the checkpoint folder: points repeat in their
+    postings, which a plain checkpoint would write out in full each time."""
+    path = scratch_path(df.sparkSession, "near-duplicates")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _frequent(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the ``FREQUENT`` most frequent shingles.
 
@@ -212,13 +220,13 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     null id have a null component.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    points = materialize(_points(docs, length, percent))
+    points = _stored(_points(docs, length, percent))
     same = ["n", "d1", "d2"]
-    distinct = materialize(points.where("n > 0 and id is not null").groupBy(*same).agg(
+    distinct = _stored(points.where("n > 0 and id is not null").groupBy(*same).agg(
         F.min("id").alias("id"), F.min_by(F.struct("step", "point", "rarest"), "id").alias("p")))
     posted = distinct.select("id", F.explode("p.rarest").alias("shingle"))
     shared = posted.groupBy("shingle").agg(F.count("*").alias("m")).where("m > 1")
-    postings = materialize(
+    postings = _stored(
         posted.join(shared, "shingle").select("shingle", "id", *_tiles(F.col("m")))
         .join(distinct.select("id", "n", "p.step", "p.point"), "id")
         .select("shingle", "id", "part", "tile.t1", "tile.t2", "n", "step", "point"))
