@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import scratch_path
 from hatloom.functions.constants import values_frame
-from hatloom.operators import audits, ledger, links, numbering, receivables
+from hatloom.operators import audits, ledger, links, numbering, orders, receivables
 from hatloom.plans.common import BOOKS_DAY, COMPANIES, FIRST_DAY, LAST_DAY, SERIES_TEMPLATES, companies_frame
 from hatloom.sources.tables import Tables
 
@@ -55,11 +55,11 @@ def debit_credit_note_report(
 def debit_credit_summary(
     spark: SparkSession, tables_dir: str, from_date: dt.date = FIRST_DAY, to_date: dt.date = LAST_DAY
 ) -> DataFrame:
-    """Notes per order over the whole period; rate adjustments need the orders'
-    change history, which the tables lack, so none are added."""
+    """Notes per order over the whole period, with the value of its rate changes."""
     t = Tables(spark, tables_dir)
     notes = receivables.debit_credit_notes(t.invoices, t.invoice_lines, None, from_date, to_date)
-    return receivables.debit_credit_summary(notes)
+    changes = orders.order_rate_adjustment(t.kind("order_records", "sales_order_lines"), t.kind("order_records", "versions"))
+    return receivables.debit_credit_summary(notes, changes)
 
 
 def gl_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +123,10 @@ def schedule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.schedule_audit(invoices, schedules)
 
 
-def party_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def party_audit(spark: SparkSession, tables_dir: str, day: dt.date = BOOKS_DAY) -> DataFrame:
+    """Party rules of all invoices; suppliers count as on hold if they are on ``day``."""
     t = Tables(spark, tables_dir)
-    return audits.party_audit(t.invoices, t.invoice_lines)
+    return audits.party_audit(t.invoices, t.invoice_lines, t.kind("payment_records", "supplier_holds"), day)
 
 
 # Discount booking accounts of each company and invoice type, and the cost centre

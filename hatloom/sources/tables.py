@@ -7,6 +7,7 @@ Parquet prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column layout of each table, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -106,3 +107,7 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+    def kind(self, table: str, kind: str) -> DataFrame:
+        """The rows of one kind from a table that holds records of several kinds."""
+        return getattr(self, table).where(F.col("kind") == kind)

@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from hatloom.plans import accounts, attendance, costing, production, stock
+from hatloom.plans import accounts, attendance, costing, orders, payments, production, shopfloor, stock
 from hatloom.plans.common import read_sql, sql_names
 from helpers import duck_views, normalized, same_rows
 
-MODULES = [costing, production, stock, attendance, accounts]
+MODULES = [costing, production, stock, attendance, accounts, shopfloor, orders, payments]
 
 
 def job(name):
