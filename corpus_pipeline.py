@@ -16,7 +16,7 @@ from hatloom.llm import byte_bpe, languages, near_duplicates, phrase_index, pseu
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in no known language."""
+    """Drop documents without letters, or of letters that make no language."""
     return languages.keep_identified(docs)
 
 

@@ -7,7 +7,8 @@
 
 The prior of a host is made by grouped aggregation of what the texts alone say, so it
 covers all documents. A document with no letters, or whose text is closer to random
-letters than to any language, is rejected.
+letters than to any language, is rejected, unless it may be in a language that the model
+had too few documents to learn.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from hatloom.functions.scratch import materialize
 from hatloom.llm.words import blocks
 
-TRAINING_DOCUMENTS = 10_000  # bound of the labelled sample that the trigrams are counted on
+TRAINING_DOCUMENTS = 2_500  # of each language, about so many are drawn to count trigrams on; all if it has fewer
 LEAST_DOCUMENTS = 5  # labelled documents that a language needs
 BUCKETS = 1 << 14
 FULL_WEIGHT = 300  # trigrams that count in full; longer texts count as so many
@@ -80,21 +81,24 @@ def address_suffix(host: Column) -> Column:
 
 def train(docs: DataFrame, declared_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
           max_documents: int = TRAINING_DOCUMENTS) -> TextModel:
-    """Count trigrams on about ``max_documents`` documents that declare a language, chosen
-    by a hash of their ids. A model without languages results if none declares one."""
+    """Count trigrams on about ``max_documents`` documents of each declared language, chosen
+    by a hash, or on all if it has no more. So a language is known however small its share
+    of the table is. Rows repeated in full count once. A model without languages results if
+    none is declared by ``LEAST_DOCUMENTS`` documents."""
     known = docs.select(primary_tag(F.col(declared_col)).alias("tag"), F.col(text_col).alias("text"),
-                        F.xxhash64(id_col).alias("h")).where("tag is not null and text is not null")
-    total = max(1, known.select("tag").count())
+                        F.xxhash64(id_col, text_col).alias("h")).where("tag is not null and text is not null")
+    tags = (known.groupBy("tag").agg(F.count("*").alias("n"), F.approx_count_distinct("h").alias("different"))
+            .where(F.col("n") >= LEAST_DOCUMENTS).select("tag", F.least("n", F.greatest("different", F.lit(1))).alias("size")))
+    drawn = (known.join(F.broadcast(tags), "tag").where(F.pmod("h", F.col("size")) < max_documents)
+             .select("tag", "h", "text").distinct())
 
     def count(tag: tuple, group: pd.DataFrame) -> pd.DataFrame:
         texts, counts = list(group["text"]), np.zeros(BUCKETS, "i8")
         for start, end in blocks(texts):
             counts += np.bincount(_trigrams(texts[start:end])[0], minlength=BUCKETS)
-        return pd.DataFrame({"tag": [tag[0]], "n": [len(group)], "counts": [counts.tobytes()]})
+        return pd.DataFrame({"tag": [tag[0]], "counts": [counts.tobytes()]})
 
-    rows = (known.where(F.pmod("h", F.lit(total)) < max_documents).groupBy("tag")
-            .applyInPandas(count, "tag string, n long, counts binary").where(F.col("n") >= LEAST_DOCUMENTS)
-            .orderBy("tag").collect())
+    rows = drawn.groupBy("tag").applyInPandas(count, "tag string, counts binary").orderBy("tag").collect()
     counts = np.array([np.frombuffer(r.counts, "i8") for r in rows]).reshape(len(rows), BUCKETS) + 0.1
     table = np.log(counts / counts.sum(1, keepdims=True))
     return TextModel([r.tag for r in rows], np.vstack([table, np.full(BUCKETS, -np.log(BUCKETS))]))
@@ -129,7 +133,8 @@ def identify(docs: DataFrame, model: TextModel, declared_col: str | None = "lang
     repeated rows. Null text is empty. Where the host or the declared language is null or
     unknown, that evidence is left out. ``language`` is ``und`` and ``accepted`` false for
     texts without letters and for texts in no known language; ties go to the language
-    first in the alphabet.
+    first in the alphabet. Texts in no known language are accepted, as ``und``, if the model
+    cannot judge them: it knows no language, or not the one they declare.
     """
     n = len(model.languages)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -162,15 +167,17 @@ def identify(docs: DataFrame, model: TextModel, declared_col: str | None = "lang
     scored = packed.withColumn("belief", belief).withColumn("top", F.array_max("belief"))
     place = F.array_position("belief", F.col("top"))
     total = F.aggregate("belief", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
-    accepted = (F.element_at("text", -1) < 0) & (place <= n)
+    named = (F.element_at("text", -1) < 0) & (place <= n)
+    unjudged = F.lit(n == 0) | (F.col("tag").isNotNull() & ~known)
+    accepted = (F.element_at("text", -1) < 0) & ((place <= n) | unjudged)
     return scored.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "identified"], F.struct(
-        F.when(accepted, F.get(languages, (place - 1).cast("int"))).otherwise(UNKNOWN).alias("language"),
+        F.when(named, F.get(languages, (place - 1).cast("int"))).otherwise(UNKNOWN).alias("language"),
         F.when(F.element_at("text", -1) < 0, 1 / total).otherwise(0.0).alias("probability"),
         accepted.alias("accepted")).alias("identified"))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Documents in a known language, with their columns unchanged."""
+    """Documents in a known language or in one that cannot be judged, with their columns unchanged."""
     return identify(docs, train(docs)).where("identified.accepted").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
