@@ -40,10 +40,16 @@ FORMS = {
     "phone": r"(?<![\d(])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
 }
 _PATTERN = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMS.items()))
-# Every form has one of these signs in each of its words (but for account letters), so only
-# such runs of words are searched closely.
-_MAYBE = re.compile("[0-9@=]")
-_RUN = re.compile(r"(?<!\S)[^\s0-9@=]*[0-9@=]\S*(?: (?:[^\s0-9]*[0-9]\S*|[A-Z]{4}(?!\S)))*")
+# Only runs of words that can hold a value are searched closely. Its first word has one of
+# these signs or, as access keys and hex digits may be all letters, 20 characters. The words
+# after it have a digit or, in account numbers, capitals.
+_RUN = re.compile(r"(?<!\S)(?:[^\s0-9@=]*[0-9@=]|\S{20})\S*(?: (?:[^\s0-9]*[0-9]|[A-Z]+(?![a-z]))\S*)*")
+# Characters of an account number in each country that has them.
+_IBAN_LENGTHS = {country: int(n) for n, countries in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+    "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA",
+    "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 
 
 class Feistel:
@@ -139,6 +145,14 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def _without_followers(value: str) -> str:
+    """An account number without the capitals or digits that stand after it."""
+    words = value.split(" ")
+    size = _IBAN_LENGTHS.get(value[:2])
+    ends = [i for i in range(1, len(words)) if sum(map(len, words[:i])) == size]
+    return " ".join(words[:ends[0]]) if ends else value
+
+
 def _iban(f: Feistel, value: str, back: bool) -> str | None:
     plain = value.replace(" ", "")
     if _iban_check(plain[:2], plain[4:]) != plain[2:4]:
@@ -189,17 +203,28 @@ class Pseudonymiser:
 
     def replace(self, text: str | None, back: bool = False) -> tuple[str | None, int]:
         """The text with pseudonyms, and how many. Values that fail validation stay."""
-        if not text or not _MAYBE.search(text):
+        if not text:
             return text, 0
         found = 0
 
-        def put(match: re.Match) -> str:
+        def put(run: re.Match) -> str:
             nonlocal found
-            new = self.change(match.lastgroup, match[0], back)
+            new, n = self.search(run[0], back)
+            found += n
+            return new
+
+        return _RUN.sub(put, text), found
+
+    def search(self, text: str, back: bool = False) -> tuple[str, int]:
+        """Like ``replace``, with a close look at every character."""
+        out, found, done = [], 0, 0
+        while match := _PATTERN.search(text, done):
+            value = _without_followers(match[0]) if match.lastgroup == "iban" else match[0]
+            new = self.change(match.lastgroup, value, back)
             found += new is not None
-            return match[0] if new is None else new
-
-        return _RUN.sub(lambda run: _PATTERN.sub(put, run[0]), text), found
+            out += text[done:match.start()], value if new is None else new
+            done = match.start() + len(value)
+        return "".join(out) + text[done:], found
 
 
 def session_key(spark: SparkSession) -> bytes:
