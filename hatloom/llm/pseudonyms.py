@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 KEY_SETTING = "spark.hatloom.pseudonym.key"
 ROUNDS = 8
+PIECE = 200  # characters of a secret that are permuted together
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 _HEX = "0123456789abcdef"
@@ -29,7 +30,7 @@ _HEX = "0123456789abcdef"
 # What is looked for, most specific first.
 FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": r"(?i:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=))[^\s\"']{4,200}"
+    "secret": r"(?i:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=))[^\s\"']{4,}"
               r"|\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36}\b",
     "hex": r"\b[0-9a-f]{32,128}\b",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]|\.\d)",
@@ -178,7 +179,8 @@ def _email(f: Feistel, value: str, back: bool) -> str | None:
 
 def _secret(f: Feistel, value: str, back: bool) -> str | None:
     kind = re.match("(?:AKIA|ASIA|gh[pousr]_)?", value)[0]
-    return kind + f.characters(value[len(kind):], "secret", back=back)
+    rest = value[len(kind):]
+    return kind + "".join(f.characters(rest[i:i + PIECE], f"secret{i or ''}", back=back) for i in range(0, len(rest), PIECE))
 
 
 _CHANGES: dict[str, Callable[[Feistel, str, bool], str | None]] = {
@@ -220,7 +222,8 @@ class Pseudonymiser:
         out, found, done = [], 0, 0
         while match := _PATTERN.search(text, done):
             value = _without_followers(match[0]) if match.lastgroup == "iban" else match[0]
-            new = self.change(match.lastgroup, value, back)
+            change = self.change if len(value) <= PIECE else self.change.__wrapped__  # long values are not kept
+            new = change(match.lastgroup, value, back)
             found += new is not None
             out += text[done:match.start()], value if new is None else new
             done = match.start() + len(value)
