@@ -24,6 +24,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # How texts are split before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,13 +102,17 @@ def encode_texts(docs: DataFrame, ranks_path: str, finish: Callable[[Codec, list
     """Encode every text and return what ``finish(codec, ids)`` makes of its ids.
 
     ``finish`` returns a tuple with a value for each column of ``schema``; the id comes
-    first. Null texts count as empty. Ids must be unique for texts longer than a chunk.
+    first. Null texts count as empty. Ids may be null or repeated. Long texts are told apart
+    by id and digest, so rows that are repeated in full are encoded once and returned as often
+    as they came.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    id_type = docs.schema[id_col].dataType
+    # pandas would round large whole numbers next to nulls.
+    kind = "string" if isinstance(id_type, IntegralType) else id_type.simpleString()
     schema = f"{id_col} {kind}, {schema}"
     names = [field.split()[0] for field in schema.split(", ")]
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).cast(kind).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     short = F.length("text") <= CHUNK
 
     def table(ids: Iterable, results: list[tuple]) -> pd.DataFrame:
@@ -123,7 +128,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, finish: Callable[[Codec, list
     def pre_tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split = regex.compile(SPLIT_PATTERN)
         for b in batches:
-            yield b[["id", "start"]].assign(pieces=[split.findall(t) for t in b["text"]])
+            yield b.drop(columns="text").assign(pieces=[split.findall(t) for t in b["text"]])
 
     kept: list[Codec] = []
 
@@ -131,14 +136,17 @@ def encode_texts(docs: DataFrame, ranks_path: str, finish: Callable[[Codec, list
         if not kept:
             kept.append(Codec(ranks.value))
         pieces = join_chunks(kept[0].split, list(zip(group["start"], map(list, group["pieces"]), strict=True)))
-        return table(key, [finish(kept[0], kept[0].encode(pieces))])
+        return table(key[:1], [finish(kept[0], kept[0].encode(pieces))]).assign(copies=group["copies"].iloc[0])
 
     starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(CHUNK - OVERLAP))
-    chunks = (rows.where(~short).select("id", "text", F.explode(starts).alias("start"))
-              .select("id", "start", F.expr(f"substring(text, start + 1, {CHUNK})").alias("text")))
-    pieces = chunks.repartition("id", "start").mapInPandas(pre_tokenise, f"id {kind}, start int, pieces array<string>")
-    return (rows.where(short).mapInPandas(whole, schema)
-            .unionByName(pieces.groupBy("id").applyInPandas(stitched, schema)))
+    chunks = (rows.where(~short).select("id", F.sha2("text", 256).alias("digest"), "text", F.explode(starts).alias("start"))
+              .select("id", "digest", "start", F.expr(f"substring(text, start + 1, {CHUNK})").alias("text"))
+              .groupBy("id", "digest", "start", "text").agg(F.count("*").alias("copies")))
+    pieces = chunks.mapInPandas(pre_tokenise, f"id {kind}, digest string, start int, copies long, pieces array<string>")
+    long = pieces.groupBy("id", "digest").applyInPandas(stitched, f"{schema}, copies long")
+    long = long.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*names)
+    encoded = rows.where(short).mapInPandas(whole, schema).unionByName(long)
+    return encoded.withColumn(id_col, F.col(id_col).cast(id_type))
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, **columns: str) -> DataFrame:

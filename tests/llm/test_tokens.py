@@ -50,6 +50,16 @@ def test_encoding_equals_the_library_and_round_trips(docs):
         assert row.decoded_sha256 == hashlib.sha256((TEXTS[row.doc_id] or "").encode()).hexdigest()
 
 
+def test_long_texts_with_null_and_repeated_ids(spark):
+    texts = ["one two " * 4_000, "three four " * 4_000, "short"]
+    rows = [(i, t) for i in (None, 7, 2**60 + 1) for t in [*texts, *texts[:1]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    encoded = byte_bpe.encode_documents(docs, byte_bpe.ranks_file())
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.ranks_file()))
+    found = [(r.doc_id, codec.decode(r.ids).decode()) for r in encoded.collect()]
+    assert sorted(found, key=str) == sorted(rows, key=str)
+
+
 def test_chunks_stitch_to_the_same_pre_tokens():
     split = regex.compile(byte_bpe.SPLIT_PATTERN)
     text = "we'll see  what's\n\n here 12345 " * 40 + "z" * 300 + " \n" * 50
