@@ -32,8 +32,12 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def sought(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """item (its id as a string) and its words w; items without words are left out."""
-    return items.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where(F.size("w") > 0)
+    """Each distinct text of the items: item (a digest of its words), its words w, and ids,
+    those of all items with these words as strings, null included. Items without words are
+    left out."""
+    rows = items.select(F.struct(F.col(id_col).cast("string").alias("id")).alias("id"), words(F.col(text_col)).alias("w"))
+    texts = rows.where(F.size("w") > 0).groupBy("w").agg(F.collect_set("id").alias("ids"))  # a set of bare ids has no null
+    return texts.select(F.sha2(F.array_join("w", " "), 256).alias("item"), "w", F.col("ids.id").alias("ids"))
 
 
 def _starts(w: Column) -> Column:
@@ -70,20 +74,22 @@ def candidates(docs: DataFrame, items: DataFrame, slop: int = 0, **columns: str)
 
 
 def proximity_matches(docs: DataFrame, items: DataFrame, slop: int = 5, **columns: str) -> DataFrame:
-    """Items of which rare terms lie near each other in a document as in the item: doc, item."""
-    return candidates(docs, materialize(sought(items)), slop, **columns).select("doc", "item").distinct()
+    """Items of which rare terms lie near each other in a document as in the item: doc, item (its id as a string)."""
+    items = materialize(sought(items))
+    met = candidates(docs, items, slop, **columns).select("doc", "item").distinct()
+    return met.join(_small(items), "item").select("doc", F.explode("ids").alias("item")).distinct()
 
 
 def mark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one more column ``overlap``: n_words, n_hit (words inside a phrase of
-    an item) and items (ids of those items as sorted strings).
+    an item) and items (ids of those items as sorted strings, a null last).
 
     All other columns and repeated rows stay; a column named ``overlap`` is replaced.
     Null and empty texts have no words and no hits.
     """
     items = materialize(sought(items))
     found = candidates(docs, items, id_col=id_col, text_col=text_col).join(_small(items), "item")
-    found = materialize(found.groupBy("doc").agg(F.collect_list(F.struct("item", "shift", "w")).alias("found")))
+    found = materialize(found.groupBy("doc").agg(F.collect_list(F.struct("ids", "shift", "w")).alias("found")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     rows = rows.join(_small(found), F.col("row")[id_col].eqNullSafe(F.col("doc")), "left")
     rows = rows.withColumn("w", words(F.col("row")[text_col]))
@@ -92,7 +98,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
         return F.least(F.size(m["w"]), F.lit(WINDOW))
 
     places = F.transform(F.coalesce("found", F.array().cast(found.schema["found"].dataType)), lambda m: F.struct(
-        m["item"].alias("item"), size(m).alias("size"),
+        m["ids"].alias("ids"), size(m).alias("size"),
         F.transform(F.filter(_starts(m["w"]), lambda i: (i + m["shift"] >= 0) & (
             F.slice("w", F.greatest(i + m["shift"], F.lit(0)) + 1, size(m)) == F.slice(m["w"], i + 1, size(m)))),
             lambda i: i + m["shift"]).alias("at")))
@@ -101,7 +107,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     hit = F.flatten(F.flatten(F.transform("m", lambda m: F.transform(m["at"], lambda p: F.sequence(p, p + m["size"] - 1)))))
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "overlap"], F.struct(
         F.col("n").alias("n_words"), F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.transform("m", lambda m: m["item"]))).alias("items")).alias("overlap"))
+        F.array_sort(F.array_distinct(F.flatten(F.transform("m", lambda m: m["ids"])))).alias("items")).alias("overlap"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -94,6 +94,16 @@ def test_benchmark_phrases(spark, docs, texts):
     assert marked.columns == [*docs.columns, "overlap"]
 
 
+def test_benchmark_with_null_and_repeated_ids(spark):
+    short, other, third = " ".join(f"s{i}" for i in range(14)), " ".join(f"o{i}" for i in range(12)), " ".join(f"t{i}" for i in range(11))
+    items = [(1, short), (1, short), (1, other), (2, other.upper()), (None, third), (None, third), (None, short)]
+    rows = [(1, f"x {short} y"), (2, " ".join(short.split()[:10])), (3, f"{other} {third}"), (4, " ".join(short.split()[:9])), (None, third)]
+    marked = phrase_index.mark_overlap(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    found = {r.doc_id: (r.overlap.n_hit, r.overlap["items"]) for r in marked.collect()}
+    assert found == {1: (14, ["1", None]), 2: (10, ["1", None]), 3: (23, ["1", "2", None]), 4: (0, []), None: (11, [None])}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
