@@ -28,6 +28,13 @@ BLOCKS = frozenset(
 SPACES = frozenset("br td th img option input".split())  # inside a block they only part words
 HIDDEN = frozenset("head script style noscript template svg math iframe object select button textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+# Drawings and formulas have elements of their own. These HTML elements end them, but inside ``HOSTS``.
+FOREIGN = frozenset("svg math".split())
+HOSTS = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 # An open element of the key ends where one of these begins.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             **{f"h{i}": {f"h{k}" for k in range(1, 7)} for i in range(1, 7)}}
@@ -79,9 +86,22 @@ class _Reader(HTMLParser):
             if text:
                 self.page.blocks.append((self.open[-1], text))
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def foreign(self) -> int | None:
+        """Place in ``hidden`` of the drawing or formula whose elements are read now."""
+        inner = max((i + 1 for i, tag in enumerate(self.hidden) if tag in HOSTS), default=0)
+        return next((i for i in range(inner, len(self.hidden)) if self.hidden[i] in FOREIGN), None)
+
+    def end_hidden(self, tag: str) -> None:
+        """End hidden elements that ``tag`` cannot stand in."""
         if tag == "body":
             self.hidden = []
+        elif tag in ENDS_FOREIGN and (start := self.foreign()) is not None:
+            del self.hidden[start:]
+        if self.hidden[-1:] == ["head"] and tag not in IN_HEAD:
+            self.hidden.pop()
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_hidden(tag)
         if self.hidden or tag in HIDDEN:
             if tag not in VOID:
                 self.hidden.append(tag)
@@ -106,7 +126,9 @@ class _Reader(HTMLParser):
         self.open.append(len(elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # HTML ignores the slash
+        self.end_hidden(tag)
+        if tag not in FOREIGN and self.foreign() is None:
+            self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -122,6 +144,8 @@ class _Reader(HTMLParser):
                 del self.open[len(tags) - 1 - tags[::-1].index(tag):]
 
     def handle_data(self, data: str) -> None:
+        if self.hidden[-1:] == ["head"] and data.strip():
+            self.hidden.pop()
         if not self.hidden:
             self.text.append(data)
             n = len(data) - data.count(" ")
