@@ -4,7 +4,8 @@ The index posts where terms of the benchmark occur in the documents: term, docum
 position. A phrase of ten words is looked up by its rarest terms only: their postings,
 moved back by each term's place in the phrase, meet where the phrase may start. What
 meets exactly is compared with the document's words, so matches are exact; what meets
-within a slop is a proximity match. All of it is DataFrame work inside the JVM.
+within a slop is a proximity match. All of it is DataFrame work inside the JVM. Postings
+are made from the texts whenever they are needed and not stored, which saves their disk.
 """
 
 from __future__ import annotations

@@ -104,6 +104,15 @@ def test_benchmark_with_null_and_repeated_ids(spark):
     assert found == {1: (14, ["1", None]), 2: (10, ["1", None]), 3: (23, ["1", "2", None]), 4: (0, []), None: (11, [None])}
 
 
+def test_proximity_matches(spark):
+    item = [f"i{k}" for k in range(10)]
+    rows = [(1, " ".join([*item[:5], "x", "x", *item[5:]])), (2, " ".join(item[1:9] * 2)), (3, " ".join(["i0", *["x"] * 30, "i9"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(item)), (None, " ".join(item))], "item_id long, text string")
+    assert {tuple(r) for r in phrase_index.proximity_matches(docs, items).collect()} == {(1, "5"), (1, None)}
+    assert phrase_index.proximity_matches(docs, items, slop=0).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
