@@ -44,7 +44,7 @@ _PATTERN = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMS.ite
 # Only runs of words that can hold a value are searched closely. Its first word has one of
 # these signs or, as access keys and hex digits may be all letters, 20 characters. The words
 # after it have a digit or, in account numbers, capitals.
-_RUN = re.compile(r"(?<!\S)(?:[^\s0-9@=]*[0-9@=]|\S{20})\S*(?: (?:[^\s0-9]*[0-9]|[A-Z]+(?![a-z]))\S*)*")
+_RUN = re.compile(r"(?<!\S)(?:[^\s0-9@=]*+[0-9@=]|\S{20})\S*+(?: (?:[^\s0-9]*+[0-9]|[A-Z]++(?![a-z]))\S*+)*+")
 # Characters of an account number in each country that has them.
 _IBAN_LENGTHS = {country: int(n) for n, countries in (line.split(":") for line in (
     "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
