@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
 
@@ -65,3 +66,44 @@ def expand_levels(
     for level in levels:
         level.unpersist()
     return result
+
+
+def reach(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct rows of ``start`` and all that ``step`` leads to from them.
+
+    Only rows not met before are carried on, so the work grows with the pairs found and
+    not with the paths to them, and cycles stop by themselves. Columns hold no NULL.
+    """
+    seen = frontier = _keep(start.distinct())
+    while True:
+        levels = [seen]
+        for _ in range(LEVELS_PER_JOB):
+            frontier = _keep(step(frontier).distinct().join(union_all(levels), start.columns, "left_anti"))
+            levels.append(frontier)
+        done = frontier.count() == 0
+        seen = materialize(union_all(levels))
+        if not done:
+            frontier = materialize(frontier)
+        for level in levels:
+            level.unpersist()
+        if done:
+            return seen
+
+
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The edges (``_src``, ``_dst``) on cycles or between them.
+
+    Nodes that nothing leads to, or that lead nowhere, are on no cycle; they are peeled off
+    from both ends until none is left.
+    """
+    edges = materialize(edges.select("_src", "_dst").distinct())
+    size = edges.count()
+    while size:
+        for _ in range(LEVELS_PER_JOB):
+            edges = (edges.join(edges.select(F.col("_src").alias("_dst")).distinct(), "_dst", "left_semi")
+                     .join(edges.select(F.col("_dst").alias("_src")).distinct(), "_src", "left_semi"))
+        edges = materialize(edges)
+        before, size = size, edges.count()
+        if size == before:
+            break
+    return edges

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hatloom.functions.graph import expand_levels
+from hatloom.functions.graph import cyclic_core, expand_levels, reach
 
 # Item groups whose products are finished goods.
 FINISHED_GOODS_GROUPS = ["CAP", "Trucker Cap", "Stubby Cooler", "Bucket Hat"]
@@ -108,14 +108,15 @@ def bom_closure(
     return expand_levels(start, step, max_depth)
 
 
-def bom_reach(bom_lines: DataFrame, roots: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Distinct ``(root_bom, bom)`` pairs: each root and every BOM reachable from it.
+def bom_reach(bom_lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct ``(root_bom, bom)`` pairs: each root and every BOM reachable from it."""
+    edges = _bom_edges(bom_lines).select("_src", "_dst").distinct()
+    start = roots.where(F.col("bom").isNotNull()).select(F.col("bom").alias("root_bom"), "bom")
 
-    Built from the path walk (each level depends only on the one before, so every
-    level is one join), then reduced to distinct pairs.
-    """
-    walk = bom_closure(bom_lines, roots.select("bom"), max_depth)
-    return walk.select("root_bom", "bom").distinct()
+    def step(pairs: DataFrame) -> DataFrame:
+        return pairs.join(edges, F.col("bom") == F.col("_src")).select("root_bom", F.col("_dst").alias("bom"))
+
+    return reach(start, step)
 
 
 def bom_cost_subjects(
@@ -135,9 +136,7 @@ def bom_cost_subjects(
     )
 
 
-def bom_unit_requirements(
-    bom_lines: DataFrame, boms: DataFrame | None = None, max_depth: int | None = None
-) -> DataFrame:
+def bom_unit_requirements(bom_lines: DataFrame, boms: DataFrame | None = None) -> DataFrame:
     """Leaf component quantity, rate and unit per one unit of each BOM's output.
 
     Lines with a ``bom_no`` are exploded into that BOM's lines; along a path the
@@ -146,6 +145,10 @@ def bom_unit_requirements(
     paths and repeated lines, ``rate`` is quantity-weighted, ``stock_uom`` comes
     from the lowest-idx contributing line. ``boms`` (column ``bom``) limits the
     BOMs explained; default all.
+
+    Paths that lead to the same BOM are summed at every level, so the walk grows
+    with the BOMs below a root and not with the ways to them. Only among BOMs that
+    contain each other are paths told apart, by the BOMs passed there.
     Columns: ``bom, item_code, qty, rate, stock_uom``.
     """
     lines = bom_lines.select(
@@ -153,48 +156,42 @@ def bom_unit_requirements(
         F.col("rate").cast("double").alias("rate"),
         F.try_divide(F.col("stock_qty").cast("double"), F.col("quantity").cast("double")).alias("per_unit"),
     )
-    start_lines = lines if boms is None else lines.join(boms.select("bom").distinct(), "bom", "left_semi")
-    start = start_lines.select(
-        F.col("bom").alias("root"), "idx", "item_code", "bom_no", "stock_uom", "rate",
-        F.col("per_unit").alias("factor"), F.array(F.col("bom")).alias("path"),
+    cycles = cyclic_core(_bom_edges(bom_lines))
+    inner = cycles.select(F.explode(F.array("_src", "_dst")).alias("_node")).distinct()
+    edges = (
+        lines.where(F.col("bom_no").isNotNull())
+        .groupBy(F.col("bom").alias("_src"), F.col("bom_no").alias("_dst")).agg(F.sum("per_unit").alias("_per_unit"))
+        .join(inner, F.col("_dst") == F.col("_node"), "left")
+        .select("_src", "_dst", "_per_unit", F.col("_node").isNotNull().alias("_in_cycle"))
     )
-    child = lines.select(
-        F.col("bom").alias("_cbom"), F.col("idx").alias("_cidx"), F.col("item_code").alias("_citem"),
-        F.col("bom_no").alias("_cbom_no"), F.col("stock_uom").alias("_cuom"),
-        F.col("rate").alias("_crate"), F.col("per_unit").alias("_cper"),
+    roots = (lines if boms is None else boms).select("bom").where(F.col("bom").isNotNull()).distinct()
+    start = roots.join(inner, F.col("bom") == F.col("_node"), "left").select(
+        F.col("bom").alias("root"), "bom", F.lit(1.0).alias("factor"),
+        F.when(F.col("_node").isNotNull(), F.array("bom")).otherwise(F.array().cast("array<string>")).alias("passed"),
     )
 
     def step(frontier: DataFrame) -> DataFrame:
-        open_ = frontier.where(
-            F.col("bom_no").isNotNull() & ~F.array_contains(F.col("path"), F.col("bom_no"))
-        )
-        return open_.join(child, F.col("bom_no") == F.col("_cbom")).select(
-            "root",
-            F.col("_cidx").alias("idx"),
-            F.col("_citem").alias("item_code"),
-            F.col("_cbom_no").alias("bom_no"),
-            F.col("_cuom").alias("stock_uom"),
-            F.col("_crate").alias("rate"),
-            (F.col("factor") * F.col("_cper")).alias("factor"),
-            F.concat(F.col("path"), F.array(F.col("_cbom"))).alias("path"),
+        passed = F.when(F.col("_in_cycle"), F.concat("passed", F.array("_dst"))).otherwise(F.array().cast("array<string>"))
+        return (
+            frontier.join(edges, (F.col("bom") == F.col("_src")) & ~F.array_contains("passed", F.col("_dst")))
+            .groupBy("root", F.col("_dst").alias("bom"), passed.alias("passed"))
+            .agg(F.sum(F.col("factor") * F.col("_per_unit")).alias("factor"))
+            .select("root", "bom", "factor", "passed")
         )
 
-    walked = expand_levels(start, step, max_depth)
-    leaves = walked.where(F.col("bom_no").isNull())
-    agg = leaves.groupBy(F.col("root").alias("bom"), "item_code").agg(
-        F.sum("factor").alias("qty"),
-        F.sum(F.col("factor") * F.col("rate")).alias("_amount"),
-        F.min(F.struct(F.col("idx"), F.col("stock_uom"))).getField("stock_uom").alias("stock_uom"),
+    factors = expand_levels(start, step).groupBy("root", "bom").agg(F.sum("factor").alias("factor"))
+    leaves = lines.where(F.col("bom_no").isNull()).groupBy("bom", "item_code").agg(
+        F.sum("per_unit").alias("per_unit"),
+        F.sum(F.col("per_unit") * F.col("rate")).alias("amount"),
+        F.min(F.struct("idx", "stock_uom")).alias("first"),
     )
-    return agg.select(
-        "bom",
-        "item_code",
-        F.coalesce(F.col("qty"), F.lit(0.0)).alias("qty"),
-        F.when(F.coalesce(F.col("qty"), F.lit(0.0)) == 0, F.lit(0.0))
-        .otherwise(F.col("_amount") / F.col("qty"))
-        .alias("rate"),
-        "stock_uom",
+    agg = factors.join(leaves, "bom").groupBy(F.col("root").alias("bom"), "item_code").agg(
+        F.coalesce(F.sum(F.col("factor") * F.col("per_unit")), F.lit(0.0)).alias("qty"),
+        F.sum(F.col("factor") * F.col("amount")).alias("_amount"),
+        F.min("first").getField("stock_uom").alias("stock_uom"),
     )
+    rate = F.when(F.col("qty") == 0, F.lit(0.0)).otherwise(F.col("_amount") / F.col("qty"))
+    return agg.select("bom", "item_code", "qty", rate.alias("rate"), "stock_uom")
 
 
 def bom_where_used(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hatloom.operators.hierarchy import bom_closure
+from hatloom.operators.hierarchy import bom_reach
 
 
 def _filled(c: str) -> Column:
@@ -22,8 +22,9 @@ def subassembly_workstations(plan_items: DataFrame, sub_assemblies: DataFrame, b
     """
     sources = plan_items.where(F.col("bom_no").isNotNull() & _filled("workstation").isNotNull()).select(
         "plan", "idx", "name", "workstation", F.col("bom_no").alias("root_bom"))
-    below = (bom_closure(bom_lines, sources.select(F.col("root_bom").alias("bom")), None)
-             .where("depth > 0").select("root_bom", "bom", "item_code").distinct())
+    links = bom_lines.where(F.col("bom_no").isNotNull()).select("bom", "bom_no", "item_code").distinct()
+    below = (bom_reach(bom_lines, sources.select(F.col("root_bom").alias("bom"))).join(links, "bom")
+             .where("bom_no != root_bom").select("root_bom", F.col("bom_no").alias("bom"), "item_code").distinct())
     pushed = sources.join(below, "root_bom")
     last = F.max_by("workstation", F.struct("idx", "name"))
     by_bom = pushed.groupBy("plan", F.col("bom").alias("bom_no")).agg(last.alias("_by_bom"))

@@ -1,26 +1,23 @@
 """Landed clock-device pages and the check-in table.
 
 Pages land as JSON files (one device response per line) and are read with a
-declared schema. The check-in table is Parquet partitioned by ``month`` (the first
-day of the check-in's month), which keeps files large and few as the table grows;
-an upsert rewrites only the month partitions that incoming rows touch, through a
-staged copy so the table is never overwritten by a plan that reads it.
+declared schema. The check-in table is partitioned by the day of the check-in; an
+upsert rewrites only the days that incoming rows fall on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from hatloom.functions.scratch import scratch_path
 from hatloom.operators.attendance import merge_checkins
+from hatloom.sources.day_tables import read_days, replace_days, write_days
 from hatloom.sources.tables import SCHEMAS
 
 PAGES_SCHEMA = SCHEMAS["punch_pages"]
 CHECKIN_SCHEMA = (
     "employee string, employee_name string, log_type string, time timestamp_ntz, "
-    "device_id string, offshift boolean, skip_auto_attendance boolean, month date"
+    "device_id string, offshift boolean, skip_auto_attendance boolean, day date"
 )
 CHECKIN_COLUMNS = [
     "employee", "employee_name", "log_type", "time", "device_id", "offshift", "skip_auto_attendance",
@@ -33,37 +30,24 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checkins(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CHECKIN_SCHEMA).parquet(table_path)
+    return read_days(spark, table_path, CHECKIN_SCHEMA)
 
 
-def month_of(time_col: str = "time"):
-    """The partition value of a check-in: the first day of its month."""
-    return F.trunc(F.to_date(time_col), "month")
-
-
-def write_partitions(rows: DataFrame, table_path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write check-in rows (with ``month``) one file per month partition."""
-    writer = rows.select(*CHECKIN_COLUMNS, "month").repartition("month").write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month").parquet(table_path)
+def by_day(rows: DataFrame) -> DataFrame:
+    """Check-in rows with the day they are stored under."""
+    return rows.select(*CHECKIN_COLUMNS, F.to_date("time").alias("day"))
 
 
 def write_checkins(rows: DataFrame, table_path: str) -> None:
-    """Create or replace the whole check-in table."""
-    write_partitions(rows.withColumn("month", month_of()), table_path)
+    """Store the check-ins of all days that ``rows`` hold."""
+    write_days(by_day(rows), table_path)
 
 
 def upsert_checkins(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
     """Merge ``incoming`` check-in rows into the table on
-    ``(employee, log_type, date(time))``, rewriting only the touched months."""
-    incoming = incoming.select(*CHECKIN_COLUMNS).withColumn("month", month_of())
-    try:
-        table = read_checkins(spark, table_path)
-    except AnalysisException:
-        table = spark.createDataFrame([], CHECKIN_SCHEMA)
-    existing = table.join(incoming.select("month").distinct(), "month", "left_semi")
-    merged = merge_checkins(existing.drop("month"), incoming.drop("month"))
-    staged = scratch_path(spark, "checkins-staged")
-    merged.select(*CHECKIN_COLUMNS).withColumn("month", month_of()).write.parquet(staged)
-    write_partitions(spark.read.schema(CHECKIN_SCHEMA).parquet(staged), table_path, dynamic=True)
+    ``(employee, log_type, date(time))``, rewriting only the touched days."""
+    incoming = by_day(incoming)
+    days = incoming.select("day").distinct()
+    existing = read_checkins(spark, table_path).join(days, "day", "left_semi")
+    merged = merge_checkins(existing.select(*CHECKIN_COLUMNS), incoming.select(*CHECKIN_COLUMNS))
+    replace_days(by_day(merged), days, table_path)

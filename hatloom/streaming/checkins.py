@@ -4,32 +4,32 @@ A late punch can change the check-ins of its own day and of the days ``lag``
 before and after it (night shifts close two days later), and can remove a row as
 well as add one. Each micro-batch therefore:
 
-1. turns its pages into punches and writes them to a punch store under
-   ``batch=<id>`` (overwritten on replay, so a replayed batch adds nothing);
+1. turns its pages into punches and merges them into the stored punches of their
+   days, where every punch is kept once, so a replayed batch adds nothing;
 2. collects the affected (employee, day) pairs: every punch's day and the days
    ``lag`` before and after;
-3. recomputes the check-ins of those pairs from all stored punches of the days
-   they depend on, and replaces exactly those employee-days in the table, whose
-   month partitions are rewritten, not the whole table.
+3. recomputes the check-ins of those pairs from the stored punches of the days
+   they depend on, and replaces exactly those employee-days in the check-in table.
 
-The stream's checkpoint records which landed files were processed, so a restart
-neither loses nor repeats pages; the final table equals the batch job over all
-pages.
+Both tables are partitioned by day, and only the days that a batch touches are
+rewritten. The stream's checkpoint records which landed files were processed, so a
+restart neither loses nor repeats pages; the final table equals the batch job over
+all pages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from hatloom.functions.scratch import scratch_path
+from hatloom.functions.scratch import materialize
 from hatloom.operators import attendance
-from hatloom.sources.checkins import CHECKIN_COLUMNS, CHECKIN_SCHEMA, month_of, read_checkins, write_partitions
+from hatloom.sources.checkins import by_day, read_checkins
+from hatloom.sources.day_tables import read_days, replace_days
 from hatloom.sources.tables import SCHEMAS
 
-PUNCH_STORE_SCHEMA = "employee string, punch_time timestamp_ntz, device_sn string, date date, batch long, month date"
+PUNCH_SCHEMA = "employee string, punch_time timestamp_ntz, device_sn string, day date"
 
 
 def _spread(days: DataFrame, lag: int) -> DataFrame:
@@ -39,71 +39,36 @@ def _spread(days: DataFrame, lag: int) -> DataFrame:
 
 
 def replace_employee_days(spark: SparkSession, table_path: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Replace every check-in row of the ``(employee, day)`` pairs in ``keys`` by
-    ``rows``, rewriting only the month partitions those pairs touch."""
-    rows = rows.select(*CHECKIN_COLUMNS).withColumn("month", month_of())
-    try:
-        table = read_checkins(spark, table_path)
-    except AnalysisException:
-        table = spark.createDataFrame([], CHECKIN_SCHEMA)
-    touched = keys.select(F.trunc("day", "month").alias("month")).distinct()
-    kept = (
-        table.join(touched, "month", "left_semi")
-        .withColumn("day", F.to_date("time"))
-        .join(keys, ["employee", "day"], "left_anti")
-        .drop("day")
-    )
-    staged = scratch_path(spark, "checkin-months")
-    kept.select(*CHECKIN_COLUMNS, "month").unionByName(rows.select(*CHECKIN_COLUMNS, "month")).write.parquet(staged)
-    merged = spark.read.schema(CHECKIN_SCHEMA).parquet(staged)
-    # Months that end up empty still have to be rewritten (emptied); a marker row
-    # keeps their partition in the overwrite and is filtered out on read.
-    empty_months = touched.join(merged.select("month").distinct(), "month", "left_anti").select(
-        *[F.lit(None).cast(t).alias(n) for n, t in
-          (("employee", "string"), ("employee_name", "string"), ("log_type", "string"),
-           ("time", "timestamp_ntz"), ("device_id", "string"), ("offshift", "boolean"),
-           ("skip_auto_attendance", "boolean"))],
-        "month",
-    )
-    write_partitions(merged.unionByName(empty_months), table_path, dynamic=True)
+    """Replace every check-in row of the ``(employee, day)`` pairs in ``keys`` by ``rows``."""
+    days = keys.select("day").distinct()
+    kept = read_checkins(spark, table_path).join(days, "day", "left_semi").join(keys, ["employee", "day"], "left_anti")
+    replace_days(kept.unionByName(by_day(rows)), days, table_path)
 
 
 def process_pages(
     spark: SparkSession,
     pages: DataFrame,
-    batch_id: int,
     employees: DataFrame,
     store_path: str,
     table_path: str,
     night_lag_days: int = 2,
 ) -> None:
     """One micro-batch: store its punches, then recompute the affected employee-days."""
-    punches = attendance.punch_ingest(pages, employees).select(
-        "employee", "punch_time", "device_sn", F.to_date("punch_time").alias("date"),
-        F.trunc("punch_time", "month").alias("month"),
-    )
-    # One file per month of the batch, not one per task and month.
-    punches.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{store_path}/batch={batch_id}")
-    fresh = spark.read.schema(PUNCH_STORE_SCHEMA).parquet(store_path).where(F.col("batch") == batch_id)
-    affected = _spread(fresh.select("employee", F.col("date").alias("day")).distinct(), night_lag_days)
-    needed = _spread(affected, night_lag_days).select(
-        "employee", F.col("day").alias("date"), F.trunc("day", "month").alias("month")
-    )
-    stored = spark.read.schema(PUNCH_STORE_SCHEMA).parquet(store_path)
-    inputs = stored.join(needed, ["employee", "month", "date"], "left_semi")
-    distinct = attendance.distinct_punches(inputs)
-    recomputed = attendance.overnight_checkins(distinct, night_lag_days)
+    fresh = materialize(attendance.punch_ingest(pages, employees).select(
+        "employee", "punch_time", "device_sn", F.to_date("punch_time").alias("day")))
+    days = fresh.select("day").distinct()
+    stored = read_days(spark, store_path, PUNCH_SCHEMA)
+    replace_days(stored.join(days, "day", "left_semi").unionByName(fresh).distinct(), days, store_path)
+
+    affected = materialize(_spread(fresh.select("employee", "day").distinct(), night_lag_days))
+    inputs = read_days(spark, store_path, PUNCH_SCHEMA).join(_spread(affected, night_lag_days), ["employee", "day"], "left_semi")
+    recomputed = attendance.overnight_checkins(attendance.distinct_punches(inputs), night_lag_days)
     rows = attendance.checkin_rows(recomputed, employees).withColumn("day", F.to_date("time")).join(
         affected, ["employee", "day"], "left_semi"
     )
     replace_employee_days(spark, table_path, affected, rows)
 
 
-def read_checkin_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The check-in table without the markers of emptied days."""
-    return read_checkins(spark, table_path).where(F.col("employee").isNotNull()).select(*CHECKIN_COLUMNS)
-
-
 def start_checkin_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -122,7 +87,7 @@ def start_checkin_stream(
     pages = reader.parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_pages(spark, batch, batch_id, employees, store_path, table_path, night_lag_days)
+        process_pages(spark, batch, employees, store_path, table_path, night_lag_days)
 
     writer = pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,32 +1,74 @@
 """Current stock on hand per item and warehouse, kept up to date from a stream of
 stock ledger rows.
 
-The ledger arrives in creation order as Parquet files. Repeated rows (identical
-copies, so the same creation time) are dropped with ``dropDuplicatesWithinWatermark``
-on ``name``, which keeps de-duplication state only for the watermark delay. The
-balances are a streaming aggregation per (item, warehouse) whose state is bounded
-by the number of item-warehouse pairs; every micro-batch rewrites the result table
-whole, so a replayed batch writes the same table. The query's checkpoint lets it
-restart after a stop without losing or double counting rows.
+The ledger arrives roughly in creation order as Parquet files. Rows may come late by
+any time and more than once; copies are identical, so they share the day they were
+created on. Each micro-batch merges its rows into the stored entries of their days,
+where every name is kept once, and sums up these days again per item and warehouse. The
+balances are then the totals of all daily sums. Nothing depends on how often a batch
+runs, so a restart or a replay neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hatloom.sources.day_tables import read_days, replace_days
 from hatloom.sources.tables import SCHEMAS
 
+ENTRY_SCHEMA = (
+    "name string, item_code string, warehouse string, posting_ts timestamp_ntz, actual_qty decimal(18,6), "
+    "stock_value_difference decimal(24,6), is_cancelled boolean, day date"
+)
+SUM_SCHEMA = (
+    "item_code string, warehouse string, qty decimal(38,6), value decimal(38,6), rows bigint, "
+    "last_posting_ts timestamp_ntz, day date"
+)
 
-def balance_columns(rows: DataFrame) -> list:
+UNDATED = "1970-01-01"  # day of rows without a creation time
+
+
+def _amount(total: Column, name: str) -> Column:
+    return F.coalesce(total, F.lit(0)).cast("decimal(38,6)").alias(name)
+
+
+def daily_sums(entries: DataFrame) -> DataFrame:
+    """Quantity and value that the entries of each day move, without cancelled ones."""
     live = ~F.col("is_cancelled")
-    return [
-        F.coalesce(F.sum(F.when(live, F.col("actual_qty"))), F.lit(0)).cast("decimal(38,6)").alias("qty"),
-        F.coalesce(F.sum(F.when(live, F.col("stock_value_difference"))), F.lit(0)).cast("decimal(38,6)").alias("value"),
+    return entries.groupBy("item_code", "warehouse", "day").agg(
+        _amount(F.sum(F.when(live, F.col("actual_qty"))), "qty"),
+        _amount(F.sum(F.when(live, F.col("stock_value_difference"))), "value"),
         F.count(F.when(live, F.lit(1))).alias("rows"),
         F.max(F.when(live, F.col("posting_ts"))).alias("last_posting_ts"),
-    ]
+    ).select("item_code", "warehouse", "qty", "value", "rows", "last_posting_ts", "day")
+
+
+def process_entries(spark: SparkSession, rows: DataFrame, batch_id: int, table_path: str) -> None:
+    """One micro-batch of ledger rows, into the tables under ``table_path``.
+
+    The balances are written beside those of the batch before, which stay readable until
+    the next batch: two folders take turns.
+    """
+    fresh = rows.select("name", "item_code", "warehouse", "posting_ts", "actual_qty", "stock_value_difference", "is_cancelled",
+                        F.coalesce(F.to_date("creation"), F.lit(UNDATED).cast("date")).alias("day"))
+    days = fresh.select("day").distinct()
+    entries, sums = f"{table_path}/entries", f"{table_path}/daily"
+    stored = read_days(spark, entries, ENTRY_SCHEMA).join(days, "day", "left_semi")
+    replace_days(stored.unionByName(fresh).dropDuplicates(["day", "name"]), days, entries)
+    replace_days(daily_sums(read_days(spark, entries, ENTRY_SCHEMA).join(days, "day", "left_semi")), days, sums)
+    balances = read_days(spark, sums, SUM_SCHEMA).groupBy("item_code", "warehouse").agg(
+        _amount(F.sum("qty"), "qty"), _amount(F.sum("value"), "value"), F.sum("rows").alias("rows"),
+        F.max("last_posting_ts").alias("last_posting_ts"))
+    balances.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_path}/balances/turn={batch_id % 2}")
+
+
+def read_balances(spark: SparkSession, table_path: str) -> DataFrame:
+    """The balances as of the last finished batch."""
+    stored = spark.read.parquet(f"{table_path}/balances")
+    last = stored.agg(F.max("batch")).first()[0]
+    return stored.where(F.col("batch") == last).drop("batch", "turn")
 
 
 def start_stock_balance_stream(
@@ -34,7 +76,6 @@ def start_stock_balance_stream(
     source_dir: str,
     table_path: str,
     checkpoint_location: str,
-    watermark_delay: str = "7 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -47,16 +88,10 @@ def start_stock_balance_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_dir)
-    # Event time for the watermark; watermarks need a zoned timestamp.
-    timed = rows.withColumn("_event_time", F.col("creation").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", watermark_delay).dropDuplicatesWithinWatermark(["name"])
-    balances = unique.groupBy("item_code", "warehouse").agg(*balance_columns(unique))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        process_entries(spark, batch, batch_id, table_path)
 
-    writer = balances.writeStream.outputMode("complete").foreachBatch(write).option(
-        "checkpointLocation", checkpoint_location
-    )
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
