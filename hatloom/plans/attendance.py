@@ -41,8 +41,7 @@ def checkin_upsert(spark: SparkSession, tables_dir: str, table_path: str | None
     existing = attendance.checkin_rows(attendance.daily_checkins(punches).drop("day"), t.employees)
     checkins.write_checkins(existing, table)
     incoming = attendance.checkin_rows(attendance.overnight_checkins(punches), t.employees)
-    checkins.upsert_checkins(spark, table, incoming)
-    return checkins.read_checkins(spark, table).select(
+    return checkins.upsert_checkins(spark, table, incoming).select(
         "employee", "employee_name", "log_type", "time", "offshift", "skip_auto_attendance"
     )
 
@@ -53,8 +52,7 @@ def punch_checkin_job(spark: SparkSession, pages_path: str, employees: DataFrame
     pages = checkins.read_landed_pages(spark, pages_path)
     punches = attendance.distinct_punches(attendance.punch_ingest(pages, employees))
     incoming = attendance.checkin_rows(attendance.overnight_checkins(punches), employees)
-    checkins.upsert_checkins(spark, table_path, incoming)
-    return checkins.read_checkins(spark, table_path).select(*checkins.CHECKIN_COLUMNS)
+    return checkins.upsert_checkins(spark, table_path, incoming).select(*checkins.CHECKIN_COLUMNS)
 
 
 def employee_departments(spark: SparkSession, tables_dir: str) -> DataFrame:

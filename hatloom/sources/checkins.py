@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hatloom.functions.scratch import materialize
 from hatloom.operators.attendance import merge_checkins
-from hatloom.sources.day_tables import read_days, replace_days, write_days
+from hatloom.sources.day_tables import days_of, read_days, replace_days, write_days
 from hatloom.sources.tables import SCHEMAS
 
 PAGES_SCHEMA = SCHEMAS["punch_pages"]
@@ -40,14 +41,15 @@ def by_day(rows: DataFrame) -> DataFrame:
 
 def write_checkins(rows: DataFrame, table_path: str) -> None:
     """Store the check-ins of all days that ``rows`` hold."""
-    write_days(by_day(rows), table_path)
+    write_days(materialize(by_day(rows)), table_path)
 
 
-def upsert_checkins(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
+def upsert_checkins(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` check-in rows into the table on
-    ``(employee, log_type, date(time))``, rewriting only the touched days."""
-    incoming = by_day(incoming)
-    days = incoming.select("day").distinct()
-    existing = read_checkins(spark, table_path).join(days, "day", "left_semi")
+    ``(employee, log_type, date(time))``, rewriting only the touched days; returns the table."""
+    incoming = materialize(by_day(incoming))
+    days = days_of(incoming)
+    stored = read_checkins(spark, table_path)
+    existing = stored.where(F.col("day").isin(days))
     merged = merge_checkins(existing.select(*CHECKIN_COLUMNS), incoming.select(*CHECKIN_COLUMNS))
-    replace_days(by_day(merged), days, table_path)
+    return replace_days(by_day(merged), days, stored, table_path)

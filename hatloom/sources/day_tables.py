@@ -3,16 +3,23 @@
 An update rewrites the partitions of the days it touches and leaves the files of all
 other days alone. The new rows are written aside first, so no plan reads what it
 overwrites, and a job that runs again after a failure replaces the same days again.
+Touched days are held as a list (one value a day, never a row of data), so that reads
+are pruned to their folders when they are planned.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hatloom.functions.scratch import materialize
 
+ROWS_PER_TASK = 5_000_000  # of a written table, and so of a file at most
+
 
 def read_days(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at ``path``, whose ``schema`` ends with ``day date``; empty if there is none yet."""
@@ -24,22 +31,34 @@ def read_days(spark: SparkSession, path: str, schema: str | StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def write_days(rows: DataFrame, path: str) -> None:
-    """Replace the days that ``rows`` hold, and no others. Small days become one file each;
-    adaptive execution divides large ones among tasks."""
-    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def days_of(rows: DataFrame) -> list[dt.date]:
+    """The days that ``rows`` hold."""
+    return [day for (day,) in rows.select("day").where("day is not null").distinct().collect()]
+
+
+def write_days(rows: DataFrame, path: str) -> list[dt.date]:
+    """Replace the days that ``rows`` hold, and no others; returns these days.
+
+    Rows are dealt out by ranges of days, so that small days share a task and a very large
+    one is divided among several. They are read more than once, so they should be stored.
+    """
+    days = days_of(rows)
+    tasks = max(1, min(len(days), rows.sparkSession.sparkContext.defaultParallelism), rows.count() // ROWS_PER_TASK)
+    (rows.repartitionByRange(tasks, "day", F.xxhash64(*[c for c in rows.columns if c != "day"]))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return days
 
 
-def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
-    """Let ``rows`` be all that the table at ``path`` holds of ``days`` (column ``day``).
+def replace_days(rows: DataFrame, days: list[dt.date], stored: DataFrame, path: str) -> DataFrame:
+    """Let ``rows`` be all that the table at ``path`` holds of ``days``.
 
-    ``rows`` may be computed from the table itself. Of days left without rows, only an
-    empty file remains.
+    ``stored`` is the table as read before, which ``rows`` may be computed from. Of days left
+    without rows, only an empty file remains. Returns the table as it is then, without
+    listing its files again.
     """
     rows = materialize(rows)
-    stored = read_days(rows.sparkSession, path, rows.schema).select("day").distinct()
-    emptied = days.join(rows, "day", "left_anti").join(stored, "day", "left_semi").distinct().collect()
+    emptied = days_of(stored.where(F.col("day").isin(sorted(set(days) - set(days_of(rows))))))
     write_days(rows, path)
-    for (day,) in emptied:
+    for day in emptied:
         rows.where("false").drop("day").write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+    return stored.where(~F.col("day").isin(days)).unionByName(rows)

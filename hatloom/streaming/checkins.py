@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hatloom.functions.scratch import materialize
 from hatloom.operators import attendance
 from hatloom.sources.checkins import by_day, read_checkins
-from hatloom.sources.day_tables import read_days, replace_days
+from hatloom.sources.day_tables import days_of, read_days, replace_days
 from hatloom.sources.tables import SCHEMAS
 
 PUNCH_SCHEMA = "employee string, punch_time timestamp_ntz, device_sn string, day date"
@@ -40,9 +40,9 @@ def _spread(days: DataFrame, lag: int) -> DataFrame:
 
 def replace_employee_days(spark: SparkSession, table_path: str, keys: DataFrame, rows: DataFrame) -> None:
     """Replace every check-in row of the ``(employee, day)`` pairs in ``keys`` by ``rows``."""
-    days = keys.select("day").distinct()
-    kept = read_checkins(spark, table_path).join(days, "day", "left_semi").join(keys, ["employee", "day"], "left_anti")
-    replace_days(kept.unionByName(by_day(rows)), days, table_path)
+    days, stored = days_of(keys), read_checkins(spark, table_path)
+    kept = stored.where(F.col("day").isin(days)).join(keys, ["employee", "day"], "left_anti")
+    replace_days(kept.unionByName(by_day(rows)), days, stored, table_path)
 
 
 def process_pages(
@@ -56,12 +56,12 @@ def process_pages(
     """One micro-batch: store its punches, then recompute the affected employee-days."""
     fresh = materialize(attendance.punch_ingest(pages, employees).select(
         "employee", "punch_time", "device_sn", F.to_date("punch_time").alias("day")))
-    days = fresh.select("day").distinct()
-    stored = read_days(spark, store_path, PUNCH_SCHEMA)
-    replace_days(stored.join(days, "day", "left_semi").unionByName(fresh).distinct(), days, store_path)
+    days, stored = days_of(fresh), read_days(spark, store_path, PUNCH_SCHEMA)
+    punches = replace_days(stored.where(F.col("day").isin(days)).unionByName(fresh).distinct(), days, stored, store_path)
 
     affected = materialize(_spread(fresh.select("employee", "day").distinct(), night_lag_days))
-    inputs = read_days(spark, store_path, PUNCH_SCHEMA).join(_spread(affected, night_lag_days), ["employee", "day"], "left_semi")
+    needed = _spread(affected, night_lag_days)
+    inputs = punches.where(F.col("day").isin(days_of(needed))).join(needed, ["employee", "day"], "left_semi")
     recomputed = attendance.overnight_checkins(attendance.distinct_punches(inputs), night_lag_days)
     rows = attendance.checkin_rows(recomputed, employees).withColumn("day", F.to_date("time")).join(
         affected, ["employee", "day"], "left_semi"

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hatloom.sources.day_tables import read_days, replace_days
+from hatloom.functions.scratch import materialize
+from hatloom.sources.day_tables import days_of, read_days, replace_days
 from hatloom.sources.tables import SCHEMAS
 
 ENTRY_SCHEMA = (
@@ -51,14 +52,15 @@ def process_entries(spark: SparkSession, rows: DataFrame, batch_id: int, table_p
     The balances are written beside those of the batch before, which stay readable until
     the next batch: two folders take turns.
     """
-    fresh = rows.select("name", "item_code", "warehouse", "posting_ts", "actual_qty", "stock_value_difference", "is_cancelled",
-                        F.coalesce(F.to_date("creation"), F.lit(UNDATED).cast("date")).alias("day"))
-    days = fresh.select("day").distinct()
-    entries, sums = f"{table_path}/entries", f"{table_path}/daily"
-    stored = read_days(spark, entries, ENTRY_SCHEMA).join(days, "day", "left_semi")
-    replace_days(stored.unionByName(fresh).dropDuplicates(["day", "name"]), days, entries)
-    replace_days(daily_sums(read_days(spark, entries, ENTRY_SCHEMA).join(days, "day", "left_semi")), days, sums)
-    balances = read_days(spark, sums, SUM_SCHEMA).groupBy("item_code", "warehouse").agg(
+    fresh = materialize(rows.select(
+        "name", "item_code", "warehouse", "posting_ts", "actual_qty", "stock_value_difference", "is_cancelled",
+        F.coalesce(F.to_date("creation"), F.lit(UNDATED).cast("date")).alias("day")))
+    entries, sums, days = f"{table_path}/entries", f"{table_path}/daily", days_of(fresh)
+    touched = F.col("day").isin(days)
+    stored = read_days(spark, entries, ENTRY_SCHEMA)
+    merged = replace_days(stored.where(touched).unionByName(fresh).dropDuplicates(["day", "name"]), days, stored, entries)
+    totals = replace_days(daily_sums(merged.where(touched)), days, read_days(spark, sums, SUM_SCHEMA), sums)
+    balances = totals.groupBy("item_code", "warehouse").agg(
         _amount(F.sum("qty"), "qty"), _amount(F.sum("value"), "value"), F.sum("rows").alias("rows"),
         F.max("last_posting_ts").alias("last_posting_ts"))
     balances.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_path}/balances/turn={batch_id % 2}")

@@ -28,10 +28,10 @@ def test_only_given_days_are_replaced(spark, tmp_path):
     before = files(path)
     table = day_tables.read_days(spark, path, schema)
     # Day 2 gets another row, day 3 none at all, day 9 was never there.
-    touched = spark.createDataFrame([(days[1],), (days[2],), (dt.date(2025, 1, 9),)], "day date")
-    day_tables.replace_days(table.where("x = 1").selectExpr("x + 10 AS x", "day"), touched, path)
-    rows = day_tables.read_days(spark, path, schema).collect()
-    assert sorted((r.x, r.day.day) for r in rows) == [(0, 1), (3, 4), (11, 2)]
+    touched = [days[1], days[2], dt.date(2025, 1, 9)]
+    left = day_tables.replace_days(table.where("x = 1").selectExpr("x + 10 AS x", "day"), touched, table, path)
+    for rows in (left.collect(), day_tables.read_days(spark, path, schema).collect()):
+        assert sorted((r.x, r.day.day) for r in rows) == [(0, 1), (3, 4), (11, 2)]
     assert {f for f in before if "-01-01/" in f or "-01-04/" in f} <= files(path)
     assert not {f for f in before if "-01-02/" in f or "-01-03/" in f} & files(path)
 
