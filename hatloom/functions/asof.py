@@ -16,7 +16,9 @@ share of the rows:
    gives the latest right row of any earlier bucket. Both inputs hold at most one
    row per key and bucket, so their size is bounded by keys times buckets.
 
-The answer is the bucket-local match if any, else the earlier-bucket match.
+The answer is the bucket-local match if any, else the earlier-bucket match. Before any
+of this, right rows of keys that are not asked for, or later than their last request, are
+dropped where they are read.
 """
 
 from __future__ import annotations
@@ -24,6 +26,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hatloom.functions.scratch import materialize
+
+BROADCAST_KEYS = 500_000  # keys with their last request that every executor may hold
+
+
+def _askable(right: DataFrame, left: DataFrame, keys: list[str]) -> DataFrame:
+    """Right rows that can answer a left row: of one of its keys, no later than its last time.
+
+    The keys are sent to the scan if they are few enough to be; else both sides are shuffled.
+    """
+    last = materialize(left.where("_time is not null").groupBy(*keys).agg(F.max("_time").alias("_until")))
+    last = last.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_until")
+    if last.count() <= BROADCAST_KEYS:
+        last = F.broadcast(last)
+    asked = F.col("_time") <= F.col("_until")
+    for i, k in enumerate(keys):
+        asked &= F.col(k) == F.col(f"_k{i}")
+    return right.join(last, asked, "left_semi")
+
 
 def _bucket(c: Column, unit: str) -> Column:
     return F.date_trunc(unit, c)
@@ -69,6 +90,8 @@ def asof_lookup(
         payload.alias("_l"),
     )
 
+    right_rows = _askable(right_rows, left_rows, keys)
+
     # Pass 1: latest right row within the same bucket, at or before the left time.
     wanted = left_rows.select(*keys, "_b").where(F.col("_b").isNotNull()).distinct()
     right_in_wanted = right_rows.join(wanted, keys + ["_b"], "left_semi")

@@ -1,7 +1,7 @@
 """Completing work orders in bulk: match job lists and completion sheets to open
 orders, build the material transfers they need and the ordered postings.
 
-Code matching is an equi-join on substrings rather than a theta join; plan lists
+Code matching is an equi-join on short pieces rather than a theta join; plan lists
 are exploded and equi-joined; numbering within a product code is skew-safe; no
 step collects a job or a sheet to the driver.
 """
@@ -16,40 +16,39 @@ from hatloom.functions.ordering import sequence_numbers
 from hatloom.operators.hierarchy import SEMI_FINISHED
 
 
+PIECE = 4  # characters by which texts and codes are looked up
+
+
+def _pieces(text: Column, length: Column, name: str) -> Column:
+    """Every piece of ``length`` characters with its 1-based place, as ``struct(<name>, _piece)``."""
+    places = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1))
+    return F.transform(places, lambda i: F.struct(i.alias(name), F.substring(text, i, length).alias("_piece")))
+
+
 def code_matches(rows: DataFrame, text_col: str, codes: DataFrame, code_col: str) -> DataFrame:
     """Pairs of ``rows`` and ``codes`` where ``text_col`` contains ``code_col``,
     with ``_pos`` (1-based position of the first occurrence).
 
-    A theta join on ``contains`` would compare every row with every code. Here
-    each text is cut into its substrings of the lengths the codes have and the
-    pieces are equi-joined to the codes, so the work is linear in the text length
-    times the number of distinct code lengths, and the join partitions by code.
-    The distinct lengths are collected to the driver: at most the longest name.
+    A theta join on ``contains`` would compare every row with every code. Here texts are
+    cut into pieces of a few characters, and each code is looked up by the one of its
+    pieces that is rarest in the texts; only there is the whole code compared. So rows
+    grow with the length of the texts, whatever the lengths of the codes. Codes shorter
+    than a piece are looked up as they are. Empty codes match nothing.
     """
-    lengths = sorted(r[0] for r in codes.select(F.length(code_col)).distinct().collect() if r[0])
-    text = F.col(text_col)
-
-    def pieces_of(n: int) -> Column:
-        def piece(i: Column) -> Column:
-            return F.struct(i.alias("_pos"), F.substring(text, i, n).alias("_piece"))
-
-        return F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), piece)).otherwise(
-            F.array().cast("array<struct<_pos:int,_piece:string>>")
-        )
-
-    pieces = [pieces_of(n) for n in lengths]
-    if not pieces:
-        # No codes: an empty result with the joined columns, without a join.
-        return rows.where(F.lit(False)).select(
-            *rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in codes.schema.fields],
-            F.lit(None).cast("int").alias("_pos"),
-        )
-    exploded = rows.select("*", F.inline(F.flatten(F.array(*pieces))))
-    # Join first: only matching pieces reach the aggregate that keeps the first
-    # occurrence; the code side is small and adaptive execution broadcasts it
-    # when its measured size allows (a hot code is then no shuffle key at all).
-    hits = exploded.join(codes, exploded["_piece"] == codes[code_col]).drop("_piece")
-    return hits.groupBy(*rows.columns, *codes.columns).agg(F.min("_pos").alias("_pos"))
+    text, code = F.col(text_col), F.col(code_col)
+    size = F.least(F.length(code), F.lit(PIECE))
+    sizes = sorted(r[0] for r in codes.select(size).distinct().collect() if r[0])  # at most PIECE values
+    cut = F.flatten(F.array(*[F.coalesce(_pieces(text, F.lit(n), "_at"), F.array()) for n in sizes or [PIECE]]))
+    places = rows.select("*", F.inline(cut))
+    parts = codes.where(F.length(code) > 0).select("*", F.inline(_pieces(code, size, "_offset")))
+    counts = places.join(parts.select("_piece").distinct(), "_piece", "left_semi").groupBy("_piece").agg(F.count("*").alias("_n"))
+    rarest = parts.join(counts, "_piece").groupBy(*codes.columns).agg(
+        F.min_by(F.struct("_piece", "_offset"), F.struct("_n", "_offset")).alias("_key")
+    ).select(*codes.columns, F.col("_key._piece").alias("_key_piece"), "_key._offset")
+    start = F.col("_at") - F.col("_offset") + 1
+    hits = places.join(rarest, F.col("_piece") == F.col("_key_piece")).where(
+        (start >= 1) & (F.substring(text, F.greatest(start, F.lit(1)), F.length(code)) == code))
+    return hits.groupBy(*rows.columns, *codes.columns).agg(F.min(start).alias("_pos"))
 
 
 def open_orders(work_orders: DataFrame) -> DataFrame:
@@ -98,9 +97,9 @@ def transfer_lines(
     store, Semi-finished parts from its semi-finished store, into work in progress
     (``warehouses``: ``company, main_store, semi_store, wip_store``). The item group
     is looked up on the line's item; ``substitutions`` (``item_code,
-    substitute``) then replace the item. A Semi-finished part is priced at the
-    valuation rate of the latest uncancelled ledger row of that item in the
-    semi-finished store at or before the posting time (skew-safe as-of lookup).
+    substitute``) then replace the item, none unless given. Every line is priced at the
+    valuation rate of the latest uncancelled ledger row of its item in its source store
+    at or before the posting time (skew-safe as-of lookup), NULL if there is none.
     Columns: ``work_order, posting_ts, idx, item_code, original_item_code, qty,
     s_warehouse, t_warehouse, basic_rate``.
     """
@@ -115,7 +114,7 @@ def transfer_lines(
     lines = lines.join(groups, "item_code", "left").withColumnRenamed("item_code", "original_item_code")
     if substitutions is not None:
         subs = substitutions.select(F.col("item_code").alias("original_item_code"), "substitute")
-        lines = lines.join(F.broadcast(subs), "original_item_code", "left")
+        lines = lines.join(subs, "original_item_code", "left")
     else:
         lines = lines.withColumn("substitute", F.lit(None).cast("string"))
     semi = F.coalesce(F.col("item_group") == SEMI_FINISHED, F.lit(False))
@@ -125,20 +124,17 @@ def transfer_lines(
         "original_item_code", "qty",
         F.when(semi, F.col("semi_store")).otherwise(F.col("main_store")).alias("s_warehouse"),
         F.col("wip_store").alias("t_warehouse"),
-        semi.alias("_semi"),
     )
     live = ledger.where(~F.col("is_cancelled")).select(
         "item_code", F.col("warehouse").alias("s_warehouse"), F.col("posting_ts").alias("_at"), "creation", "name",
         "valuation_rate",
     )
     priced = asof_lookup(
-        lines.where(F.col("_semi")), live, ["item_code", "s_warehouse"], "posting_ts", "_at",
+        lines, live, ["item_code", "s_warehouse"], "posting_ts", "_at",
         ["valuation_rate"], tie_cols=["creation", "name"],
     ).withColumnRenamed("asof_valuation_rate", "basic_rate")
-    plain = lines.where(~F.col("_semi")).withColumn("basic_rate", F.lit(None).cast("decimal(24,6)"))
-    cols = ["work_order", "posting_ts", "idx", "item_code", "original_item_code", "qty", "s_warehouse",
-            "t_warehouse", "basic_rate"]
-    return priced.select(*cols).unionByName(plain.select(*cols))
+    return priced.select("work_order", "posting_ts", "idx", "item_code", "original_item_code", "qty", "s_warehouse",
+                         "t_warehouse", "basic_rate")
 
 
 # Steps of a completion job within one product code, in posting order:
@@ -160,14 +156,15 @@ def completion_postings(
 
     Codes are taken in ascending order. Within a code: transfers then manufactures
     of pass-1 priority orders, then of pass-1 normal orders, then of pass-2 orders,
-    each in order name order. An order is posted once, at its first (code, pass);
+    each in order name order. An order is posted once, in its first pass and there
+    under its first code;
     a transfer with no pending lines is left out; a manufacture is for the order's
     full quantity. ``step`` numbers the postings of a code (skew-safe, without
     putting a whole code in one task). Columns: ``product_code, step, pass,
     priority, kind, work_order, posting_ts, qty, lines``.
     """
     first = matches.groupBy("work_order").agg(
-        F.min_by(F.struct("product_code", "pass", "posting_ts"), F.struct("product_code", "pass")).alias("_m")
+        F.min_by(F.struct("product_code", "pass", "posting_ts"), F.struct("pass", "product_code")).alias("_m")
     ).select("work_order", "_m.*")
     per_order = transfers.groupBy("work_order").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("qty").alias("_transfer_qty")

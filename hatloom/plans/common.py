@@ -35,9 +35,6 @@ LAST_DAY = _dt.date(9999, 12, 31)
 # Day on which the books are read: what is overdue, and the last month-end of stock values.
 BOOKS_DAY = _dt.date(2026, 6, 30)
 
-# Trims that completion jobs replace when they transfer them: (item, substitute).
-ITEM_SUBSTITUTIONS = [("TRM-00008", "TRM-00006")]
-
 SQL_DIR = Path(__file__).parent
 
 
@@ -53,10 +50,6 @@ def store_settings(spark: SparkSession) -> DataFrame:
     return values_frame(spark, rows, "company string, main_store string, semi_store string, wip_store string")
 
 
-def substitutions_frame(spark: SparkSession) -> DataFrame:
-    return values_frame(spark, ITEM_SUBSTITUTIONS, "item_code string, substitute string")
-
-
 def read_sql(name: str) -> str:
     """Reference SQL (DuckDB dialect) stored beside the jobs, by query name."""
     return (SQL_DIR / f"{name}.sql").read_text()

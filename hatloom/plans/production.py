@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.operators import completion, hierarchy, production
-from hatloom.plans.common import FIRST_DAY, LAST_DAY, store_settings, substitutions_frame
+from hatloom.plans.common import FIRST_DAY, LAST_DAY, store_settings
 from hatloom.sources.documents import document_lines as _document_lines
 from hatloom.sources.tables import Tables
 
@@ -141,10 +141,13 @@ def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return production.report_totals(wo, "production_item", ["qty", "produced_qty"])
 
 
-def run_completion_job(spark: SparkSession, jobs: DataFrame, t: Tables, out_dir: str) -> DataFrame:
+def run_completion_job(
+    spark: SparkSession, jobs: DataFrame, t: Tables, out_dir: str, substitutions: DataFrame | None = None
+) -> DataFrame:
     """Complete the open orders a job table names: match its product codes to
     orders, build the transfer lines and the ordered postings, and write both
     under ``out_dir`` (``transfer_lines``, ``postings``); return the postings.
+    ``substitutions`` (``item_code, substitute``) replace items that are transferred.
 
     The matches are written first and read back, so the transfer lines and the
     postings come from one snapshot even if an executor is lost.
@@ -154,7 +157,7 @@ def run_completion_job(spark: SparkSession, jobs: DataFrame, t: Tables, out_dir:
     matches = spark.read.parquet(f"{out_dir}/matches")
     transfers = completion.transfer_lines(
         matches, t.work_orders, t.work_order_lines, t.item_master, t.stock_ledger,
-        store_settings(spark), substitutions_frame(spark),
+        store_settings(spark), substitutions,
     )
     transfers.write.mode("overwrite").parquet(f"{out_dir}/transfer_lines")
     transfers = spark.read.parquet(f"{out_dir}/transfer_lines")

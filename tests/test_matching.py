@@ -18,7 +18,8 @@ def test_code_matches_equal_brute_force(spark):
     alphabet = "AB-1"
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(300)]
     codes = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 5))) for _ in range(40)})
-    codes.append("LONGER-THAN-ANY-TEXT")
+    codes += ["LONGER-THAN-ANY-TEXT", "AAAAAAAA", "AB-1AB-1"]
+    texts += ["xAB-1AB-1AB-1", "AAAAAAAAAA", "AB-1AB-", "B-1AB-1"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     code_df = spark.createDataFrame([(c,) for c in codes], "code string")
     got = {(r.id, r.code, r._pos) for r in completion.code_matches(rows, "text", code_df, "code").collect()}
@@ -79,6 +80,8 @@ def test_transfer_lines_stores_substitution_and_asof_rate(spark):
          "creation": ts(2025, 1, 6), "valuation_rate": D("9")},
         {"name": "l4", "item_code": "SF-1", "warehouse": "Semi", "posting_ts": ts(2025, 2, 1), "is_cancelled": False,
          "creation": ts(2025, 2, 1), "valuation_rate": D("7")},
+        {"name": "l5", "item_code": "P-NEW", "warehouse": "Main", "posting_ts": ts(2025, 1, 2), "is_cancelled": False,
+         "creation": ts(2025, 1, 2), "valuation_rate": D("2.5")},
     ])
     stores = spark.createDataFrame([("C", "Main", "Semi", "WIP")],
                                    "company string, main_store string, semi_store string, wip_store string")
@@ -87,7 +90,7 @@ def test_transfer_lines_stores_substitution_and_asof_rate(spark):
     out = {r.idx: r for r in completion.transfer_lines(matches, orders, lines, items, ledger, stores, subs).collect()}
     assert set(out) == {1, 2}
     assert (out[1].item_code, out[1].original_item_code, out[1].qty, out[1].s_warehouse) == ("P-NEW", "P-OLD", 3, "Main")
-    assert out[1].basic_rate is None and out[1].t_warehouse == "WIP"
+    assert (out[1].basic_rate, out[1].t_warehouse) == (D("2.5"), "WIP")
     assert (out[2].s_warehouse, out[2].basic_rate) == ("Semi", 4)
 
 
@@ -98,12 +101,14 @@ def test_completion_postings_order_and_single_posting(spark):
         ("A", 1, "w_pri", t0), ("A", 1, "w_norm", t0), ("A", 2, "w_pri", t0), ("A", 2, "w_fg", t0),
         # matched again under a later code: posted only under A
         ("B", 2, "w_fg", t0), ("B", 2, "w_b", t0),
+        # the first pass comes before the first code
+        ("A", 2, "w_late", t0), ("B", 1, "w_late", t0),
     ], "product_code string, pass int, work_order string, posting_ts timestamp_ntz")
     priorities = spark.createDataFrame([("w_pri", "priority"), ("w_norm", "normal")], "work_order string, priority string")
     transfers = spark.createDataFrame([("w_pri", 2.0), ("w_pri", 1.0), ("w_fg", 5.0), ("w_norm", 1.0)],
                                       "work_order string, qty double")
     orders = frame(spark, "work_orders", [
-        {"name": n, "qty": D(q)} for n, q in [("w_pri", "10"), ("w_norm", "20"), ("w_fg", "30"), ("w_b", "40")]
+        {"name": n, "qty": D(q)} for n, q in [("w_pri", "10"), ("w_norm", "20"), ("w_fg", "30"), ("w_b", "40"), ("w_late", "50")]
     ])
     rows = completion.completion_postings(matches, priorities, transfers, orders).orderBy("product_code", "step").collect()
     got = [(r.product_code, r.step, r.work_order, r.kind[:4], float(r.qty), r.lines) for r in rows]
@@ -112,7 +117,7 @@ def test_completion_postings_order_and_single_posting(spark):
         ("A", 3, "w_norm", "Mate", 1.0, 1), ("A", 4, "w_norm", "Manu", 20.0, 0),
         ("A", 5, "w_fg", "Mate", 5.0, 1), ("A", 6, "w_fg", "Manu", 30.0, 0),
         # w_b has no pending lines: its transfer is left out
-        ("B", 1, "w_b", "Manu", 40.0, 0),
+        ("B", 1, "w_late", "Manu", 50.0, 0), ("B", 2, "w_b", "Manu", 40.0, 0),
     ]
 
 
