@@ -21,15 +21,28 @@ def _home(companies: DataFrame) -> DataFrame:
     return F.broadcast(companies.select("company", F.col("default_currency").alias("_home")))
 
 
+def _first(advances: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
+    """The first ``limit`` advances of each group of each key; Spark drops the others before it
+    shuffles, so a party with very many advances is no burden."""
+    if limit is None:
+        return advances
+    order = Window.partitionBy(*keys, "source").orderBy("posting_date", "reference_name", "reference_row")
+    return advances.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
+
+
 def advance_candidates(
     invoices: DataFrame, invoice_lines: DataFrame, journal_lines: DataFrame, payments: DataFrame, references: DataFrame,
-    include_unallocated: bool = True,
+    include_unallocated: bool = True, payment_filter: Column | str | None = None, limit: int | None = None,
 ) -> DataFrame:
     """Submitted advances that the given invoices could use, from their party and account.
 
     Group 1 are journal lines that refer to nothing or to an order of the invoice, group 2
     payments allocated to its orders, group 3 what payments have left unallocated
-    (``include_unallocated`` False leaves out all that name no order).
+    (``include_unallocated`` False leaves out all that name no order). ``payment_filter`` is a
+    condition on ``payments`` (company, name, dates, cost centre, amounts). With a ``limit``, an
+    invoice gets the first so many advances of each group, by date, then name and row. Those
+    that name no order are the same for all invoices of a party, so they are cut down to the
+    limit before they meet the invoices.
     Columns: invoice, source (1-3), posting_date, reference_type, reference_name,
     reference_row, against_order, amount, exchange_rate.
     """
@@ -41,6 +54,8 @@ def advance_candidates(
         *party, F.lit(1).alias("source"), "posting_date", F.lit("Journal Entry").alias("reference_type"), F.col("journal").alias("reference_name"),
         F.col("name").alias("reference_row"), F.col("reference_name").alias("against_order"), booked.alias("amount"), "exchange_rate")
     own = F.when(F.col("payment_type") == "Receive", F.col("paid_from")).otherwise(F.col("paid_to"))
+    if payment_filter is not None:
+        payments = payments.where(payment_filter)
     paid = payments.where("docstatus = 1").select(
         *party[:3], own.alias("account"), "posting_date", F.lit("Payment Entry").alias("reference_type"), F.col("name").alias("reference_name"),
         "exchange_rate", "unallocated_amount")
@@ -51,8 +66,9 @@ def advance_candidates(
     if include_unallocated:
         free = paid.withColumnRenamed("unallocated_amount", "amount").withColumns(
             {"source": F.lit(3), "reference_row": F.lit(None).cast("string"), "against_order": F.lit(None).cast("string")})
-        found = found.unionByName(docs.join(journals.where("against_order is null").unionByName(free), party))
-    return found.where("amount > 0").select(
+        free = _first(journals.where("against_order is null").unionByName(free).where("amount > 0"), party, limit)
+        found = found.unionByName(docs.join(free, party))
+    return _first(found.where("amount > 0"), ["invoice"], limit).select(
         "invoice", "source", "posting_date", "reference_type", "reference_name", "reference_row", "against_order", "amount", "exchange_rate")
 
 

@@ -109,13 +109,15 @@ def party_audit(
     return out
 
 
-def schedule_audit(invoices: DataFrame, schedules: DataFrame) -> DataFrame:
+def schedule_audit(invoices: DataFrame, schedules: DataFrame, order_dates: DataFrame | None = None) -> DataFrame:
     """Payment schedule rules of invoices (point-of-sale sales invoices exempt).
 
     ``duplicate_due_date``: a schedule row whose due date an earlier row of the same
     invoice already has; ``missing_due_date``: a sales invoice without a due date;
     ``schedule_above_payable``: schedule total more than 0.1 above the payable in
-    either currency (a shortfall passes). ``invoices`` carry ``payable,
+    either currency (a shortfall passes); ``due_before_order``: a schedule row that is due
+    before the invoice's latest order was placed (``order_dates``: ``invoice,
+    order_date``). ``invoices`` carry ``payable,
     base_payable`` (``receivables.payable_amounts``); ``schedules``: ``invoice, idx,
     due_date, payment_amount, base_payment_amount``.
     Columns: ``doctype, name, idx, rule``.
@@ -141,4 +143,9 @@ def schedule_audit(invoices: DataFrame, schedules: DataFrame) -> DataFrame:
     missing = docs.where((F.col("doctype") == "Sales Invoice") & F.col("due_date").isNull()).select(
         "doctype", "name", F.lit(None).cast("int").alias("idx"), F.lit("missing_due_date").alias("rule")
     )
-    return duplicates.unionByName(above).unionByName(missing)
+    found = duplicates.unionByName(above).unionByName(missing)
+    if order_dates is None:
+        return found
+    latest = order_dates.groupBy("invoice").agg(F.max("order_date").alias("_ordered"))
+    early = rows.join(latest, "invoice").where(F.col("due_date") < F.col("_ordered"))
+    return found.unionByName(early.select("doctype", F.col("invoice").alias("name"), "idx", F.lit("due_before_order").alias("rule")))

@@ -126,6 +126,25 @@ def series_prefix(series: Column, abbr: Column, period_date: Column, fields: dic
     return F.struct(prefix.alias("prefix"), digits.alias("digits"))
 
 
+def resolve_series(documents: DataFrame, companies: DataFrame) -> DataFrame:
+    """``documents`` as from ``naming_series`` with the ``prefix`` and ``digits`` of their series."""
+    abbr = companies.select("company", F.col("abbr").alias("_abbr"))
+    return documents.join(F.broadcast(abbr), "company", "left").withColumn(
+        "_s", series_prefix(F.col("naming_series"), F.col("_abbr"), F.col("period_date"), {
+            "custom_id_year": F.col("custom_id_year"), "custom_id_month": F.col("custom_id_month"),
+        })
+    ).select("doctype", "name", "naming_series", "period_date", "creation", "_s.prefix", "_s.digits")
+
+
+def unresolved_documents(documents: DataFrame, companies: DataFrame) -> DataFrame:
+    """Documents that can't be numbered, as a part of their series has no value:
+    ``doctype, name, naming_series, error``."""
+    return resolve_series(documents, companies).where("prefix is null").select(
+        "doctype", "name", "naming_series",
+        F.when(F.col("naming_series").isNull(), "no series").when(F.col("period_date").isNull(), "no date")
+        .otherwise("no company abbreviation").alias("error"))
+
+
 def number_documents(documents: DataFrame, companies: DataFrame, counters: DataFrame | None = None) -> DataFrame:
     """Resolve each document's series into a prefix and number the documents in it.
 
@@ -133,16 +152,11 @@ def number_documents(documents: DataFrame, companies: DataFrame, counters: DataF
     prefix followed by digits already holds its number; the others are numbered in
     ``(period_date, creation, name)`` order after the prefix's last counter, which
     is the highest held number or the ``counters`` row (``prefix, current``),
-    whichever is larger. Numbering is skew-safe (``sequence_numbers``).
+    whichever is larger. Numbering is skew-safe (``sequence_numbers``). Documents without a
+    prefix are left to ``unresolved_documents``.
     Columns: ``doctype, name, naming_series, prefix, number, new_name, renamed``.
     """
-    abbr = companies.select("company", F.col("abbr").alias("_abbr"))
-    resolved = documents.join(F.broadcast(abbr), "company", "left").withColumn(
-        "_s", series_prefix(F.col("naming_series"), F.col("_abbr"), F.col("period_date"), {
-            "custom_id_year": F.col("custom_id_year"), "custom_id_month": F.col("custom_id_month"),
-        })
-    ).select("doctype", "name", "naming_series", "period_date", "creation", "_s.prefix", "_s.digits")
-    resolved = resolved.where(F.col("prefix").isNotNull())
+    resolved = resolve_series(documents, companies).where(F.col("prefix").isNotNull())
     rest = F.substring(F.col("name"), F.length("prefix") + 1, 1 << 30)
     held = F.startswith(F.col("name"), F.col("prefix")) & rest.rlike(r"^\d{1,18}$")
     resolved = resolved.withColumn("_held", F.when(held, rest.cast("long")))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hatloom.functions.graph import union_all
+from hatloom.sources.day_tables import days_of, replace_days
+
 
 def receivables_ageing(invoices: DataFrame, as_of) -> DataFrame:
     """Outstanding amounts per party and account currency, by days overdue on ``as_of``.
@@ -38,17 +41,28 @@ def internal_transfers(invoices: DataFrame, settings: DataFrame, profit_accounts
 
 
 def repost_candidates(before: DataFrame, after: DataFrame, fields: list[str]) -> DataFrame:
-    """Vouchers whose lines differ from an earlier snapshot in one of the accounting ``fields``.
+    """Vouchers that differ from an earlier snapshot in a line's accounting ``fields``, or that
+    have gained or lost lines since.
 
-    Lines are compared by their place in the voucher: name, changed_lines, changed_fields.
+    Lines are compared by their place in the voucher. Vouchers that only one of the snapshots
+    has are new or deleted and need no repost.
+    Columns: name, changed_lines, added_lines, removed_lines, changed_fields.
     """
-    old = before.select("parent", "idx", *[F.col(f).alias(f"_{f}") for f in fields])
-    changed = F.array_compact(F.array(*[F.when(~F.col(f).eqNullSafe(F.col(f"_{f}")), F.lit(f)) for f in fields]))
-    return after.select("parent", "idx", *fields).join(old, ["parent", "idx"]).withColumn("_changed", changed).where(
-        F.size("_changed") > 0
-    ).groupBy(F.col("parent").alias("name")).agg(
-        F.count_distinct("idx").alias("changed_lines"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_changed")))).alias("changed_fields"))
+    old = before.select("parent", "idx", F.lit(True).alias("_old"), *[F.col(f).alias(f"_{f}") for f in fields])
+    new = after.select("parent", "idx", F.lit(True).alias("_new"), *fields)
+    both = F.col("_old") & F.col("_new")
+    lines = new.join(old, ["parent", "idx"], "full_outer")
+    differs = [F.max(both & ~F.col(f).eqNullSafe(F.col(f"_{f}"))).alias(f"_differs_{i}") for i, f in enumerate(fields)]
+    lines = lines.groupBy("parent", "idx").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"), *differs)
+    flags = [F.coalesce(f"_differs_{i}", F.lit(False)) for i in range(len(fields))]
+    found = lines.groupBy(F.col("parent").alias("name")).agg(
+        F.count_if(F.exists(F.array(*flags), lambda x: x)).alias("changed_lines"),
+        F.count_if(F.col("_old").isNull()).alias("added_lines"),
+        F.count_if(F.col("_new").isNull()).alias("removed_lines"),
+        F.count("_old").alias("_olds"), F.count("_new").alias("_news"),
+        F.array_sort(F.array_compact(F.array(*[F.when(F.max(flag), F.lit(f)) for flag, f in zip(flags, fields, strict=True)])))
+        .alias("changed_fields"))
+    return found.where("_olds > 0 and _news > 0 and changed_lines + added_lines + removed_lines > 0").drop("_olds", "_news")
 
 
 def voucher_purge(table: DataFrame, deleted: DataFrame, references: list[tuple[str, str]]) -> DataFrame:
@@ -63,6 +77,25 @@ def voucher_purge(table: DataFrame, deleted: DataFrame, references: list[tuple[s
     return table
 
 
+def purge_stored(stored: DataFrame, path: str, deleted: DataFrame, references: list[tuple[str, str]]) -> DataFrame:
+    """Remove the rows of deleted vouchers from the table at ``path``, partitioned by ``day``.
+
+    Only partitions that hold such rows are rewritten; ``stored`` is the table as read before.
+    Returns what is left. Running it again changes nothing.
+    """
+    kept = voucher_purge(stored, deleted, references)
+    days = days_of(_of_deleted(stored, deleted, references))
+    return replace_days(kept.where(F.col("day").isin(days)), days, stored, path) if days else stored
+
+
+def _of_deleted(table: DataFrame, deleted: DataFrame, references: list[tuple[str, str]]) -> DataFrame:
+    """The days of rows that name a deleted voucher."""
+    gone = deleted.select("voucher_type", "voucher_no").distinct()
+    found = [table.select("day", F.col(kind).alias("voucher_type"), F.col(number).alias("voucher_no")).join(
+        gone, ["voucher_type", "voucher_no"], "left_semi").select("day") for kind, number in references]
+    return union_all(found)
+
+
 def cancellation_cascade(
     invoices: DataFrame, journal_lines: DataFrame, sales_orders: DataFrame, purchase_lines: DataFrame
 ) -> DataFrame:

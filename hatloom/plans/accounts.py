@@ -11,6 +11,7 @@ from hatloom.functions.scratch import scratch_path
 from hatloom.functions.constants import values_frame
 from hatloom.operators import audits, ledger, links, numbering, orders, receivables
 from hatloom.plans.common import BOOKS_DAY, COMPANIES, FIRST_DAY, LAST_DAY, SERIES_TEMPLATES, companies_frame
+from hatloom.sources.numbers import reserve_numbers
 from hatloom.sources.tables import Tables
 
 
@@ -120,7 +121,9 @@ def schedule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     schedules = receivables.payment_term_instalments(t.invoices, terms).select(
         "invoice", F.col("term").alias("idx"), "due_date", "payment_amount", "base_payment_amount"
     )
-    return audits.schedule_audit(invoices, schedules)
+    orders = t.kind("order_records", "sales_orders").select(F.col("name").alias("sales_order"), F.col("transaction_date").alias("order_date"))
+    ordered = t.invoice_lines.select(F.col("parent").alias("invoice"), "sales_order").join(orders, "sales_order").drop("sales_order")
+    return audits.schedule_audit(invoices, schedules, ordered)
 
 
 def party_audit(spark: SparkSession, tables_dir: str, day: dt.date = BOOKS_DAY) -> DataFrame:
@@ -129,21 +132,9 @@ def party_audit(spark: SparkSession, tables_dir: str, day: dt.date = BOOKS_DAY)
     return audits.party_audit(t.invoices, t.invoice_lines, t.kind("payment_records", "supplier_holds"), day)
 
 
-# Discount booking accounts of each company and invoice type, and the cost centre
-# of header discounts: (company, doctype, discount account, additional discount
-# account); the account names follow the chart's "<label> - <abbr>" convention.
-def discount_settings(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    accounts = [
-        (name, doctype, f"{label} - {abbr}", f"{label} - {abbr}")
-        for name, abbr, _ in COMPANIES
-        for doctype, label in (("Sales Invoice", "Discount Allowed"), ("Purchase Invoice", "Discount Received"))
-    ]
-    centres = [(name, f"Main - {abbr}") for name, abbr, _ in COMPANIES]
-    return (
-        values_frame(spark, accounts, "company string, doctype string, discount_account string, "
-                                      "additional_discount_account string"),
-        values_frame(spark, centres, "company string, cost_center string"),
-    )
+def default_cost_centers(spark: SparkSession) -> DataFrame:
+    """Each company's main cost centre, named by the chart's "<label> - <abbr>" convention."""
+    return values_frame(spark, [(name, f"Main - {abbr}") for name, abbr, _ in COMPANIES], "company string, cost_center string")
 
 
 # Month in which each company's fiscal year starts.
@@ -156,14 +147,16 @@ def gl_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     starts = values_frame(spark, FISCAL_YEAR_START, "company string, start_month int")
     years = ledger.fiscal_years(t.gl_lines, starts)
-    _, centres = discount_settings(spark)
+    centres = default_cost_centers(spark)
     return ledger.gl_enrichment(t.gl_lines, t.invoices, t.gl_accounts, companies_frame(spark), years, centres)
 
 
 def discount_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounts of invoices that name a discount account, for their lines and as a whole."""
     t = Tables(spark, tables_dir)
-    accounts, centres = discount_settings(spark)
-    return ledger.discount_entries(t.invoices, t.invoice_lines, accounts, centres)
+    accounts = t.kind("accounting_records", "invoice_settings").select(
+        "name", "discount_account", F.col("discount_account").alias("additional_discount_account"))
+    return ledger.discount_entries(t.invoices, t.invoice_lines, accounts, default_cost_centers(spark))
 
 
 def company_defaults(spark: SparkSession) -> DataFrame:
@@ -206,12 +199,16 @@ def naming_series(spark: SparkSession, tables_dir: str, local_company: str | Non
     )
 
 
-def document_numbering(spark: SparkSession, tables_dir: str, local_company: str | None = None) -> DataFrame:
+def document_numbering(
+    spark: SparkSession, tables_dir: str, local_company: str | None = None, store: str | None = None
+) -> DataFrame:
     """Number every work order and invoice within its series prefix; names that
-    already follow the prefix keep their number and set the counter."""
+    already follow the prefix keep their number and set the counter. Numbers and counters
+    are kept in ``store`` (by default a new folder under the checkpoint directory), where the
+    next run goes on after them."""
     t = Tables(spark, tables_dir)
     docs = numbering.naming_series(_series_documents(spark, t), local_company)
-    return numbering.number_documents(docs, companies_frame(spark))
+    return reserve_numbers(docs, companies_frame(spark), store or scratch_path(spark, "numbers"))
 
 
 def conversion_rates(spark: SparkSession, tables_dir: str, force_purchase_rate: bool = True) -> DataFrame:

@@ -1,14 +1,12 @@
 -- Two opposite ledger lines per discounted line of an uncancelled invoice, plus one
--- line per header discount, on each company's discount accounts.
-WITH acc(company, doctype, discount_account, cost_center) AS (
-  VALUES ('Harbourline Headwear Pty Ltd', 'Sales Invoice', 'Discount Allowed - HHW', 'Main - HHW'),
-         ('Harbourline Headwear Pty Ltd', 'Purchase Invoice', 'Discount Received - HHW', 'Main - HHW'),
-         ('Harbourline Knitworks Co', 'Sales Invoice', 'Discount Allowed - HKW', 'Main - HKW'),
-         ('Harbourline Knitworks Co', 'Purchase Invoice', 'Discount Received - HKW', 'Main - HKW')
+-- per header discount, on the discount account that the invoice names.
+WITH cc(company, cost_center) AS (
+  VALUES ('Harbourline Headwear Pty Ltd', 'Main - HHW'), ('Harbourline Knitworks Co', 'Main - HKW')
 ),
 h AS (
-  SELECT i.*, a.discount_account, a.cost_center AS default_cc, i.doctype = 'Sales Invoice' AS sales
-  FROM invoices i JOIN acc a ON a.company = i.company AND a.doctype = i.doctype WHERE i.docstatus < 2
+  SELECT i.*, a.discount_account, cc.cost_center AS default_cc, i.doctype = 'Sales Invoice' AS sales
+  FROM invoices i JOIN accounting_records a ON a.kind = 'invoice_settings' AND a.name = i.name
+  LEFT JOIN cc ON cc.company = i.company WHERE i.docstatus < 2 AND a.discount_account IS NOT NULL
 ),
 l AS (
   SELECT h.doctype, h.name, x.idx, h.posting_date, h.company, h.party, h.sales, h.discount_account, x.income_account,

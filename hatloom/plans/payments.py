@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.functions.constants import values_frame
+from hatloom.functions.graph import union_all
+from hatloom.functions.scratch import materialize, scratch_path
 from hatloom.operators import advances, exchange_journals, taxes, vouchers
 from hatloom.plans.common import BOOKS_DAY, COMPANIES, companies_frame
-from hatloom.sources.tables import Tables
+from hatloom.sources.day_tables import write_days
+from hatloom.sources.tables import Tables, read_or_empty
 
 
 def gain_accounts(spark: SparkSession) -> DataFrame:
@@ -69,8 +72,9 @@ def apply_pricing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxes.apply_pricing_rules(t.invoice_lines, t.invoice_settings, t.pricing_matches)
 
 
-def _candidates(t: Books, invoices: DataFrame, include_unallocated: bool = True) -> DataFrame:
-    return advances.advance_candidates(invoices, t.invoice_lines, t.journal_lines, t.payments, t.payment_references, include_unallocated)
+def _candidates(t: Books, invoices: DataFrame, include_unallocated: bool = True, **options) -> DataFrame:
+    return advances.advance_candidates(
+        invoices, t.invoice_lines, t.journal_lines, t.payments, t.payment_references, include_unallocated, **options)
 
 
 def _drafts(t: Books) -> DataFrame:
@@ -78,10 +82,12 @@ def _drafts(t: Books) -> DataFrame:
     return t.invoices.where("docstatus = 0 and not is_return")
 
 
-def advance_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Advances that draft invoices could use."""
+def advance_candidates(
+    spark: SparkSession, tables_dir: str, payment_filter: Column | str | None = None, limit: int | None = 50
+) -> DataFrame:
+    """Advances to offer for draft invoices: of each group the first ``limit``."""
     t = Books(spark, tables_dir)
-    return _candidates(t, _drafts(t))
+    return _candidates(t, _drafts(t), payment_filter=payment_filter, limit=limit)
 
 
 def advance_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,23 +176,53 @@ def repost_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vouchers.repost_candidates(t.line_snapshots, t.invoice_lines, ["income_account", "cost_center"])
 
 
-def voucher_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of the general, stock and advance ledgers without deleted vouchers, as
-    rows per ledger and voucher type before and after."""
-    t = Books(spark, tables_dir)
-    advance = advance_ledger(spark, tables_dir)
-    own = [("voucher_type", "voucher_no")]
-    found = None
-    for label, table, references in (
-        ("general", t.gl_lines, own), ("stock", t.stock_ledger, own), ("advance", advance, [*own, ("order_type", "order_name")])
-    ):
-        table = table.select(*{c: None for pair in references for c in pair})
-        left = vouchers.voucher_purge(table, t.deleted_vouchers, references)
-        counts = table.groupBy("voucher_type").agg(F.count("*").alias("rows_before")).join(
-            left.groupBy("voucher_type").agg(F.count("*").alias("rows_after")), "voucher_type", "left"
-        ).select(F.lit(label).alias("ledger"), "voucher_type", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
-        found = counts if found is None else found.unionByName(counts)
-    return found
+OWN = ("voucher_type", "voucher_no")
+AGAINST = ("against_type", "against_no")
+ORDER = ("order_type", "order_name")
+
+
+def voucher_ledgers(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, list[tuple[str, str]]]]:
+    """Tables that deleted vouchers leave rows in, with the columns by which a row names one.
+
+    Each has a ``day`` that it is stored under: the first of the posting month, so that years
+    of postings make few partitions.
+    """
+    t = Books(spark, tables_dir)
+
+    def month(date: str) -> Column:
+        return F.trunc(date, "month").alias("day")
+
+    paid = t.payments.select(F.col("name").alias("voucher_no"), "company", "party_type", "party", "posting_date")
+    payments = t.payment_references.select(
+        F.lit("Payment Entry").alias("voucher_type"), F.col("parent").alias("voucher_no"), F.col("reference_doctype").alias("against_type"),
+        F.col("reference_name").alias("against_no"), "allocated_amount").join(paid, "voucher_no")
+    dated = t.journal_lines.select(F.col("journal").alias("voucher_no"), "posting_date").unionByName(
+        paid.select("voucher_no", "posting_date")).groupBy("voucher_no").agg(F.min("posting_date").alias("posting_date"))
+    return {
+        "general": (t.gl_lines.select("*", month("posting_date")), [OWN]),
+        "stock": (t.stock_ledger.select("*", month("posting_ts")), [OWN]),
+        "payment": (payments.select("*", month("posting_date")), [OWN, AGAINST]),
+        "advance": (advance_ledger(spark, tables_dir).join(dated, "voucher_no", "left").select("*", month("posting_date")), [OWN, ORDER]),
+    }
+
+
+def voucher_purge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the general, stock, payment and advance ledgers under ``out_dir`` (by default a new
+    folder under the checkpoint directory) and remove deleted vouchers from them.
+
+    Returns rows per ledger and voucher type before and after.
+    """
+    out, deleted = out_dir or scratch_path(spark, "ledgers"), Books(spark, tables_dir).deleted_vouchers
+    found = []
+    for name, (rows, references) in voucher_ledgers(spark, tables_dir).items():
+        path, rows = f"{out}/{name}", materialize(rows)
+        write_days(rows, path)
+        left = vouchers.purge_stored(read_or_empty(spark, path, rows.schema), path, deleted, references)
+        sides = rows.select("voucher_type", F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
+            left.select("voucher_type", F.lit(0).alias("before"), F.lit(1).alias("after")))
+        found.append(sides.groupBy(F.lit(name).alias("ledger"), "voucher_type").agg(
+            F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after")))
+    return union_all(found)
 
 
 def cancellation_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:

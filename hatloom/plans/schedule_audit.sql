@@ -43,3 +43,8 @@ GROUP BY invoice, doctype, payable, base_payable
 HAVING round(sum(amount), 2) - round(payable, 2) > 0.1 OR round(sum(base_amount), 2) - round(base_payable, 2) > 0.1
 UNION ALL
 SELECT doctype, name, NULL, 'missing_due_date' FROM d WHERE doctype = 'Sales Invoice' AND due_date IS NULL
+UNION ALL
+SELECT doctype, invoice, idx, 'due_before_order' FROM r JOIN (
+  SELECT l.parent, max(o.transaction_date) AS ordered FROM invoice_lines l
+  JOIN order_records o ON o.kind = 'sales_orders' AND o.name = l.sales_order GROUP BY l.parent
+) x ON x.parent = r.invoice WHERE due_date < ordered

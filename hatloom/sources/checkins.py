@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize
 from hatloom.operators.attendance import merge_checkins
-from hatloom.sources.day_tables import days_of, read_days, replace_days, write_days
-from hatloom.sources.tables import SCHEMAS
+from hatloom.sources.day_tables import days_of, replace_days, write_days
+from hatloom.sources.tables import SCHEMAS, read_or_empty
 
 PAGES_SCHEMA = SCHEMAS["punch_pages"]
 CHECKIN_SCHEMA = (
@@ -31,7 +31,7 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checkins(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_days(spark, table_path, CHECKIN_SCHEMA)
+    return read_or_empty(spark, table_path, CHECKIN_SCHEMA)
 
 
 def by_day(rows: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hatloom.functions.scratch import materialize
 from hatloom.operators import attendance
 from hatloom.sources.checkins import by_day, read_checkins
-from hatloom.sources.day_tables import days_of, read_days, replace_days
-from hatloom.sources.tables import SCHEMAS
+from hatloom.sources.day_tables import days_of, replace_days
+from hatloom.sources.tables import SCHEMAS, read_or_empty
 
 PUNCH_SCHEMA = "employee string, punch_time timestamp_ntz, device_sn string, day date"
 
@@ -56,7 +56,7 @@ def process_pages(
     """One micro-batch: store its punches, then recompute the affected employee-days."""
     fresh = materialize(attendance.punch_ingest(pages, employees).select(
         "employee", "punch_time", "device_sn", F.to_date("punch_time").alias("day")))
-    days, stored = days_of(fresh), read_days(spark, store_path, PUNCH_SCHEMA)
+    days, stored = days_of(fresh), read_or_empty(spark, store_path, PUNCH_SCHEMA)
     punches = replace_days(stored.where(F.col("day").isin(days)).unionByName(fresh).distinct(), days, stored, store_path)
 
     affected = materialize(_spread(fresh.select("employee", "day").distinct(), night_lag_days))

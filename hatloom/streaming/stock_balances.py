@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hatloom.functions.scratch import materialize
-from hatloom.sources.day_tables import days_of, read_days, replace_days
-from hatloom.sources.tables import SCHEMAS
+from hatloom.sources.day_tables import days_of, replace_days
+from hatloom.sources.tables import SCHEMAS, read_or_empty
 
 ENTRY_SCHEMA = (
     "name string, item_code string, warehouse string, posting_ts timestamp_ntz, actual_qty decimal(18,6), "
@@ -57,9 +57,9 @@ def process_entries(spark: SparkSession, rows: DataFrame, batch_id: int, table_p
         F.coalesce(F.to_date("creation"), F.lit(UNDATED).cast("date")).alias("day")))
     entries, sums, days = f"{table_path}/entries", f"{table_path}/daily", days_of(fresh)
     touched = F.col("day").isin(days)
-    stored = read_days(spark, entries, ENTRY_SCHEMA)
+    stored = read_or_empty(spark, entries, ENTRY_SCHEMA)
     merged = replace_days(stored.where(touched).unionByName(fresh).dropDuplicates(["day", "name"]), days, stored, entries)
-    totals = replace_days(daily_sums(merged.where(touched)), days, read_days(spark, sums, SUM_SCHEMA), sums)
+    totals = replace_days(daily_sums(merged.where(touched)), days, read_or_empty(spark, sums, SUM_SCHEMA), sums)
     balances = totals.groupBy("item_code", "warehouse").agg(
         _amount(F.sum("qty"), "qty"), _amount(F.sum("value"), "value"), F.sum("rows").alias("rows"),
         F.max("last_posting_ts").alias("last_posting_ts"))

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from hatloom.plans.attendance import punch_checkin_job
-from hatloom.sources import day_tables
+from hatloom.sources import day_tables, tables
 from hatloom.sources.checkins import CHECKIN_COLUMNS, read_checkins, upsert_checkins
 from hatloom.streaming import checkins, stock_balances
 from helpers import frame
@@ -22,15 +22,15 @@ def files(path):
 
 def test_only_given_days_are_replaced(spark, tmp_path):
     path, schema = f"{tmp_path}/table", "x int, day date"
-    assert day_tables.read_days(spark, path, schema).count() == 0
+    assert tables.read_or_empty(spark, path, schema).count() == 0
     days = [dt.date(2025, 1, d) for d in range(1, 5)]
     day_tables.write_days(spark.createDataFrame([(i, d) for i, d in enumerate(days)], schema), path)
     before = files(path)
-    table = day_tables.read_days(spark, path, schema)
+    table = tables.read_or_empty(spark, path, schema)
     # Day 2 gets another row, day 3 none at all, day 9 was never there.
     touched = [days[1], days[2], dt.date(2025, 1, 9)]
     left = day_tables.replace_days(table.where("x = 1").selectExpr("x + 10 AS x", "day"), touched, table, path)
-    for rows in (left.collect(), day_tables.read_days(spark, path, schema).collect()):
+    for rows in (left.collect(), tables.read_or_empty(spark, path, schema).collect()):
         assert sorted((r.x, r.day.day) for r in rows) == [(0, 1), (3, 4), (11, 2)]
     assert {f for f in before if "-01-01/" in f or "-01-04/" in f} <= files(path)
     assert not {f for f in before if "-01-02/" in f or "-01-03/" in f} & files(path)

@@ -95,6 +95,11 @@ def test_schedule_audit_flags_duplicates_excess_and_missing_due_date(spark):
     ], "invoice string, idx int, due_date date, payment_amount decimal(24,2), base_payment_amount decimal(24,2)")
     got = sorted((r.name, r.idx or 0, r.rule) for r in audits.schedule_audit(invoices, schedules).collect())
     assert got == [("a", 2, "duplicate_due_date"), ("b", 0, "schedule_above_payable"), ("c", 0, "missing_due_date")]
+    orders = spark.createDataFrame(
+        [("a", DAY(2025, 3, 1)), ("a", DAY(2025, 3, 31)), ("b", DAY(2025, 3, 1)), ("b", DAY(2025, 4, 2)), ("b", None)],
+        "invoice string, order_date date")
+    rows = audits.schedule_audit(invoices, schedules, orders).where("rule = 'due_before_order'").collect()
+    assert [(r.name, r.idx) for r in rows] == [("b", 1)]
 
 
 def test_party_audit(spark):
@@ -132,8 +137,8 @@ def test_discount_entries_balance_per_line(spark):
         {"name": "4", "parent": "x", "idx": 1, "qty": D("2"), "discount_amount": D("1"), "income_account": "Sales"},
     ])
     accounts = spark.createDataFrame([
-        ("C", "Sales Invoice", "DA", "DA"), ("C", "Purchase Invoice", "DR", "DR"),
-    ], "company string, doctype string, discount_account string, additional_discount_account string")
+        ("s", "DA", "DA"), ("p", "DR", None), ("x", "DA", "DA"),
+    ], "name string, discount_account string, additional_discount_account string")
     centres = spark.createDataFrame([("C", "Main")], "company string, cost_center string")
     rows = ledger.discount_entries(invoices, lines, accounts, centres).collect()
     got = sorted((r.voucher_no, r.idx or 0, r.account, float(r.debit), float(r.credit)) for r in rows)

@@ -25,6 +25,16 @@ def test_no_python_udf_or_cartesian(spark, tiny_dir, job):
         assert bad not in text, bad
 
 
+def test_ledger_is_cut_down_before_it_is_shuffled(spark, tiny_dir):
+    """Above every scan of the ledger, the join with the requested keys comes before any exchange."""
+    lines = plan_text(stock.stock_availability_check(spark, tiny_dir)).split("+- == Initial Plan ==")[-1].splitlines()
+    scans = [i for i, line in enumerate(lines) if "qty_after_transaction" in line and "FileScan" in line]
+    assert scans
+    for i in scans:
+        above = [line for line in lines[:i] if "Exchange" in line or "LeftSemi" in line]
+        assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1], above[-1]
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     text = plan_text(costing.cost_pools(spark, tiny_dir))
     assert "PushedFilters: [IsNotNull(company), IsNotNull(posting_date), EqualTo(company" in text
