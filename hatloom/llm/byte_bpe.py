@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hatloom.llm.words import small_batches
+
 # How texts are split before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 20_000  # characters of a chunk
 OVERLAP = 500  # characters it shares with the next
 LOOKAHEAD = 4  # characters past a boundary that can still move it
 CACHE_ENTRIES = 40_000  # pre-tokens a worker keeps
+AT_ONCE = 300_000  # characters whose pre-tokens a task holds at a time, or those of one text
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -122,12 +125,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, finish: Callable[[Codec, list
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(ranks.value)
-        for b in batches:
+        for b in small_batches(batches, chars=AT_ONCE):
             yield table(b["id"], [finish(codec, codec.encode(codec.split.findall(t))) for t in b["text"]])
 
     def pre_tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split = regex.compile(SPLIT_PATTERN)
-        for b in batches:
+        for b in small_batches(batches, chars=AT_ONCE):
             yield b.drop(columns="text").assign(pieces=[split.findall(t) for t in b["text"]])
 
     kept: list[Codec] = []
@@ -151,7 +154,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, finish: Callable[[Codec, list
 
 def encode_documents(docs: DataFrame, ranks_path: str, **columns: str) -> DataFrame:
     """Token ids of every text: id, n_tokens, ids. An empty or null text has no ids."""
-    return encode_texts(docs, ranks_path, lambda _, ids: (len(ids), ids), "n_tokens long, ids array<int>", **columns)
+    return encode_texts(docs, ranks_path, lambda _, ids: (len(ids), np.array(ids, "i4")), "n_tokens long, ids array<int>", **columns)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:

@@ -9,9 +9,10 @@ their shingles.
 In this many dimensions a tree over all points would visit nearly every node, so points
 are first dealt out by rare shingles: similar documents must share one of the few rarest
 of each. A tree is packed for each such shingle; a frequent one gets several, joined two
-by two. Exact copies are one point. Members first try the smallest document under
-their shingle; later only pairs that aren't connected yet are compared, so large groups
-of copies never yield all their pairs.
+by two. Exact copies are one point. Every document first tries one other, the smallest
+one under most of its rare shingles. After that, shingles whose documents are all connected
+need no tree, and only pairs that aren't connected yet are compared, so large groups of
+copies never yield all their pairs.
 """
 
 from __future__ import annotations
@@ -141,12 +142,16 @@ def _index_pairs(group: np.ndarray, n: np.ndarray, points: np.ndarray, percent:
             yield i[i < j], j[i < j]
 
 
-def _candidates(postings: DataFrame, percent: int, star: bool) -> DataFrame:
-    """Pairs (a, b) under one shingle whose points allow the similarity.
+def _first_guesses(posted: DataFrame) -> DataFrame:
+    """For each document the one with a smaller id that is the smallest under most of its
+    ``k`` rare shingles, if that is so for half of them or more."""
+    least = posted.groupBy("shingle").agg(F.min("id").alias("a"))
+    met = posted.join(least, "shingle").groupBy(F.col("id").alias("b"), "k", "a").agg(F.count("*").alias("shared"))
+    return met.where("a < b and 2 * shared >= k").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
 
-    ``star`` pairs all with the smallest id under the shingle; otherwise all pairs in
-    different components are looked at.
-    """
+
+def _candidates(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components under one shingle whose points allow the similarity."""
     kind = postings.schema["id"].dataType.simpleString()
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
@@ -156,17 +161,10 @@ def _candidates(postings: DataFrame, percent: int, star: bool) -> DataFrame:
         ids, n, part, component = (rows[c].to_numpy() for c in ("id", "n", "part", "component"))
         points = np.frombuffer(b"".join(rows["point"]), "u1").reshape(-1, GROUPS).astype("i4") * rows["step"].to_numpy("i4")[:, None]
         across = (rows["t1"] != rows["t2"]).to_numpy()
-        if star:
-            least = np.lexsort((ids, group))
-            first = least[np.r_[True, group[least][1:] != group[least][:-1]]]
-            todo = [(first[group], np.arange(len(ids)))]
-        else:
-            todo = _index_pairs(group, n, points, percent)
         found = []
-        for i, j in todo:
-            keep = (ids[i] != ids[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
-            if not star:
-                keep &= (component[i] != component[j]) & (~across[i] | (part[i] != part[j]))
+        for i, j in _index_pairs(group, n, points, percent):
+            keep = (component[i] != component[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
+            keep &= ~across[i] | (part[i] != part[j])
             i, j = i[keep], j[keep]
             if len(i):
                 keep = (100 + percent) * np.minimum(points[i], points[j]).sum(1) >= percent * (n[i] + n[j])
@@ -224,17 +222,18 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     same = ["n", "d1", "d2"]
     distinct = _stored(points.where("n > 0 and id is not null").groupBy(*same).agg(
         F.min("id").alias("id"), F.min_by(F.struct("step", "point", "rarest"), "id").alias("p")))
-    posted = distinct.select("id", F.explode("p.rarest").alias("shingle"))
-    shared = posted.groupBy("shingle").agg(F.count("*").alias("m")).where("m > 1")
+    rare = distinct.select("id", F.size("p.rarest").alias("k"), F.explode("p.rarest").alias("shingle"))
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("m")).where("m > 1").drop("m")
+    posted = _stored(rare.join(shared, "shingle").select("shingle", "id", "k"))
+    links = _verified(docs, _first_guesses(posted), length, percent)
+    placed = posted.join(materialize(connected_components(links)), F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", F.coalesce("component", "id").alias("component"))
+    apart = placed.groupBy("shingle").agg(F.count("*").alias("m"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     postings = _stored(
-        posted.join(shared, "shingle").select("shingle", "id", *_tiles(F.col("m")))
+        placed.join(apart, "shingle").select("shingle", "id", "component", *_tiles(F.col("m")))
         .join(distinct.select("id", "n", "p.step", "p.point"), "id")
-        .select("shingle", "id", "part", "tile.t1", "tile.t2", "n", "step", "point"))
-    links = _verified(docs, _candidates(postings.withColumn("component", F.col("id")), percent, star=True), length, percent)
-    groups = materialize(connected_components(links))
-    placed = (postings.join(groups, postings["id"] == groups["node"], "left")
-              .select(*[postings[c] for c in postings.columns], F.coalesce("component", postings["id"]).alias("component")))
-    more = _verified(docs, _candidates(placed, percent, star=False), length, percent)
+        .select("shingle", "id", "component", "part", "tile.t1", "tile.t2", "n", "step", "point"))
+    more = _verified(docs, _candidates(postings, percent), length, percent)
     groups = connected_components(links.unionByName(more))
     classes = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         *same, F.coalesce("component", distinct["id"]).alias("component"))
@@ -244,10 +243,19 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
 
 
 def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that are near copies of a document with a smaller id."""
+    """``docs`` without those that are near copies of a document with a smaller id.
+
+    Rows that repeat an id and its text stay once, as do equal texts without an id; different
+    texts without an id all stay.
+    """
     found = near_duplicate_groups(docs, length, percent)
     dropped = materialize(found.where("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(_ids(dropped), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(_ids(dropped), "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    again = kept.join(_ids(repeated), "doc_id", "left_semi").unionByName(kept.where("doc_id is null"))
+    once = kept.where("doc_id is not null").join(_ids(repeated), "doc_id", "left_anti").select(*docs.columns)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return once.unionByName(again.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

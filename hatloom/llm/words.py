@@ -57,10 +57,10 @@ def blocks(texts: Sequence[str | None], chars: int = BATCH_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
-def small_batches(batches: Iterable[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
+def small_batches(batches: Iterable[pd.DataFrame], column: str = "text", chars: int = BATCH_CHARS) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in frames of bounded text; no frame is empty."""
     for batch in batches:
-        for start, end in blocks(batch[column].tolist()):
+        for start, end in blocks(batch[column].tolist(), chars):
             yield batch.iloc[start:end]
 
 

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hatloom.llm import near_duplicates, phrase_index, repeated_passages
 
@@ -27,7 +28,8 @@ def near_copy(words, seed, changes):
 @pytest.fixture(scope="module")
 def texts():
     base, shared = prose(1, 300), prose(2, 60)
-    rows = [base, base, *[near_copy(base, s, s % 7) for s in range(40)], ["a", "b"], ["A", "b"], ["one"], [], [],
+    alike = [near_copy(prose(8, 300), 100 + s, 6) for s in range(25)]  # but below every threshold used here
+    rows = [base, base, *[near_copy(base, s, s % 7) for s in range(40)], *alike, ["a", "b"], ["A", "b"], ["one"], [], [],
             [*prose(3, 80), *shared, *prose(4, 70)], [*prose(5, 30), *shared], shared[:50], shared[5:54], shared + shared,
             prose(6, 3000), near_copy(prose(6, 3000), 9, 30)]
     return [None, " \n\t ", *[" ".join(r) for r in rows], "é É x " * 30]
@@ -119,3 +121,11 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
     assert repeated_passages.remove_repeats(none).count() == 0
     assert phrase_index.mark_overlap(docs, items).where("overlap.n_hit > 0").count() == 0
+
+
+def test_one_of_each_group_stays(spark):
+    text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
+    rows = [(5, text), (3, text), (3, text), (9, text + " end"), (7, other), (7, other), (None, text), (None, text), (None, other), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n", F.lit(1))
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(3, text), (7, other), (8, ""), (0, text), (0, other)])
