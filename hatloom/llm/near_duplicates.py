@@ -144,10 +144,11 @@ def _index_pairs(group: np.ndarray, n: np.ndarray, points: np.ndarray, percent:
 
 def _first_guesses(posted: DataFrame) -> DataFrame:
     """For each document the one with a smaller id that is the smallest under most of its
-    ``k`` rare shingles, if that is so for half of them or more."""
+    ``k`` rare shingles, if that is so for a quarter of them or more: a copy with many
+    changes has as many rare shingles of its own."""
     least = posted.groupBy("shingle").agg(F.min("id").alias("a"))
     met = posted.join(least, "shingle").groupBy(F.col("id").alias("b"), "k", "a").agg(F.count("*").alias("shared"))
-    return met.where("a < b and 2 * shared >= k").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    return met.where("a < b and 4 * shared >= k").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
 
 
 def _candidates(postings: DataFrame, percent: int) -> DataFrame:
