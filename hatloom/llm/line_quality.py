@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatloom.llm.words import mix, small_batches, split_words
+from hatloom.llm.words import map_batches, mix, small_batches, split_words
 
 TRAINING_DOCUMENTS = 6_000  # bound of the labelled sample the model is fitted on
 _CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\v\f", ".,", "!?", "#$%&*|~^<>=+_{}[]\\/@"]
@@ -179,14 +179,13 @@ def score_documents(docs: DataFrame, model: LineModel, id_col: str = "doc_id", t
     Null and empty texts are scored as one empty line. Only the text decides the score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in small_batches(batches):
             yield pd.DataFrame({"id": b["id"], "score": shared.value.score(list(b["text"]))})
 
-    scored = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .mapInPandas(score, f"id {kind}, score double").withColumnRenamed("id", id_col))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    scored = map_batches(rows, score, "score double").withColumnRenamed("id", id_col)
     return scored.select(id_col, held_out(id_col).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize, scratch_path
 from hatloom.llm.components import connected_components
-from hatloom.llm.words import mix, run_hashes, small_batches, split_words
+from hatloom.llm.words import map_batches, mix, run_hashes, small_batches, split_words
 
 GROUPS = 64  # coordinates of a point
 FREQUENT = 200_000  # shingles whose frequency sets the order in which shingles are tried
@@ -87,7 +87,6 @@ def _frequent(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Per document: n shingles, digest of the set, its point and its rarest shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(docs, length))
-    kind = docs.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, often = shared.value
@@ -109,7 +108,7 @@ def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
             out.insert(0, "id", b["id"].to_numpy())
             yield out
 
-    return docs.mapInPandas(describe, f"id {kind}, n long, d1 long, d2 long, step int, point binary, rarest array<long>")
+    return map_batches(docs, describe, "n long, d1 long, d2 long, step int, point binary, rarest array<long>")
 
 
 def similar_leaves(tops: np.ndarray, fewest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:

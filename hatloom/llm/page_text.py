@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatloom.llm.labelled_pages import MARK, labelled_pages
+from hatloom.llm.words import map_batches
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -231,7 +232,6 @@ def extract_text(pages: DataFrame, model: TreeModel | None = None,
     A null or empty page has empty text. Other columns are ignored, repeated rows stay.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model or default_model())
-    kinds = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in id_cols)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -239,7 +239,7 @@ def extract_text(pages: DataFrame, model: TreeModel | None = None,
             yield batch.assign(text=texts, n_chars=[len(t) for t in texts])
 
     rows = pages.select(*id_cols, F.col(html_col).alias("html_"))
-    return rows.mapInPandas(extract, f"{kinds}, text string, n_chars long")
+    return map_batches(rows, extract, "text string, n_chars long", id_cols)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hatloom.llm.words import map_batches
+
 SPACE = "▁"  # how sentencepiece writes a space
 CACHE_ENTRIES = 400_000  # of a worker; a full cache starts again from the broadcast table
 _PRE_TOKEN = re.compile(" [^ ]+| +[^ ]*")
@@ -78,7 +80,6 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096,
     model = Path(model_path).read_bytes()
     context = docs.sparkSession.sparkContext
     tables = context.broadcast((model, frequent_lengths(model)))
-    kind = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lengths = _Lengths(*tables.value)
@@ -88,7 +89,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096,
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    counted = rows.mapInPandas(count, f"id {kind}, n_bytes long, n_tokens long")
+    counted = map_batches(rows, count, "n_bytes long, n_tokens long")
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens",
                           (F.col("n_tokens") > limit).alias("over_limit"))
 

@@ -7,12 +7,14 @@ Equal words have equal hashes; runs of words are hashed from the words' hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BATCH_CHARS = 1_500_000  # characters whose arrays a task holds at a time
 
@@ -64,6 +66,15 @@ def small_batches(batches: Iterable[pd.DataFrame], column: str = "text", chars:
             yield batch.iloc[start:end]
 
 
+def map_batches(df: DataFrame, function: Callable, schema: str, ids: Sequence[str] = ("id",)) -> DataFrame:
+    """``df.mapInPandas``, with the columns ``ids`` passed through as text: pandas would round
+    large whole numbers next to nulls. ``schema`` lists the other columns that come back."""
+    kinds = {c: df.schema[c].dataType for c in ids}
+    sent = df.select(*[F.col(c).cast("string").alias(c) if c in kinds else F.col(c) for c in df.columns])
+    found = sent.mapInPandas(function, ", ".join([*(f"`{c}` string" for c in ids), schema]))
+    return found.select(*[F.col(c).cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in found.columns])
+
+
 def _inverse(x: np.uint64) -> np.uint64:
     return np.uint64(pow(int(x), -1, 1 << 64))
 
