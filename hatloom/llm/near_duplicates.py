@@ -12,7 +12,9 @@ of each. A tree is packed for each such shingle; a frequent one gets several, jo
 by two. Exact copies are one point. Every document first tries one other, the smallest
 one under most of its rare shingles. After that, shingles whose documents are all connected
 need no tree, and only pairs that aren't connected yet are compared, so large groups of
-copies never yield all their pairs.
+copies never yield all their pairs. Of these, only pairs that share enough of their rare
+shingles are verified: long documents that have no more than a phrase in common never
+meet with all their shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize, scratch_path
@@ -84,6 +86,12 @@ def _frequent(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     return found[order], rows["n"].to_numpy("i8")[order]
 
 
+def _rarest(n: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """How many of its ``n`` shingles, rarest first, a document is looked up by. A partner
+    shares ``percent`` % of them all, so at least one of these."""
+    return n + percent * n // -100 + 1
+
+
 def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Per document: n shingles, digest of the set, its point and its rarest shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(docs, length))
@@ -100,8 +108,7 @@ def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 if len(frequent) and n:
                     at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                     known = np.where(frequent[at] == s, often[at], 0)
-                # A partner shares percent % of the shingles, so at least one of these.
-                rarest = s[np.argsort(known, kind="stable")[: n + percent * n // -100 + 1]] if n else s
+                rarest = s[np.argsort(known, kind="stable")[:_rarest(n, percent)]] if n else s
                 rows.append((n, int(s.sum().view("i8")), int(mix(s ^ np.uint64(length)).sum().view("i8")), step,
                              (-(-counts // step)).astype("u1").tobytes(), rarest.view("i8")))
             out = pd.DataFrame(rows, columns=["n", "d1", "d2", "step", "point", "rarest"])
@@ -141,6 +148,18 @@ def _index_pairs(group: np.ndarray, n: np.ndarray, points: np.ndarray, percent:
             yield i[i < j], j[i < j]
 
 
+def _distinct(points: DataFrame) -> DataFrame:
+    """One point of each set of shingles, that of the smallest id. Only points of sets that
+    come more than once are moved for it."""
+    same = ["n", "d1", "d2"]
+    points = points.where("n > 0 and id is not null")
+    repeated = _ids(materialize(points.groupBy(*same).count().where("count > 1").drop("count")))
+    held = [c for c in points.columns if c not in same]
+    first = points.join(repeated, same, "left_semi").groupBy(*same).agg(F.min_by(F.struct(*held), "id").alias("p"))
+    return points.join(repeated, same, "left_anti").select(*same, *held).unionByName(
+        _stored(first.select(*same, *[F.col(f"p.{c}").alias(c) for c in held])))
+
+
 def _first_guesses(posted: DataFrame) -> DataFrame:
     """For each document the one with a smaller id that is the smallest under most of its
     ``k`` rare shingles, if that is so for a quarter of them or more: a copy with many
@@ -151,7 +170,11 @@ def _first_guesses(posted: DataFrame) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components under one shingle whose points allow the similarity."""
+    """Pairs (a, b) of different components whose points and rare shingles allow the similarity.
+
+    Rare shingles come in one order for all documents. So of two similar ones, that whose
+    rare shingles end first shares some of these and at most all of its others.
+    """
     kind = postings.schema["id"].dataType.simpleString()
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
@@ -168,17 +191,23 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
             i, j = i[keep], j[keep]
             if len(i):
                 keep = (100 + percent) * np.minimum(points[i], points[j]).sum(1) >= percent * (n[i] + n[j])
-                found.append(np.column_stack([np.minimum(ids[i], ids[j])[keep], np.maximum(ids[i], ids[j])[keep]]))
-        found = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), ids.dtype)
-        return pd.DataFrame(found, columns=["a", "b"])
+                i, j = i[keep], j[keep]
+                others = np.maximum(n[i] - _rarest(n[i], percent), n[j] - _rarest(n[j], percent))
+                missing = percent * (n[i] + n[j]) - (100 + percent) * others
+                found.append(np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), missing]))
+        found, shared = np.unique(np.concatenate(found), axis=0, return_counts=True) if found else (np.zeros((0, 3), "i8"), [])
+        return pd.DataFrame(found, columns=["a", "b", "missing"]).assign(shared=shared)
 
     spark = postings.sparkSession
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), postings.count() // BUCKET_ROWS)
     dealt = postings.withColumn("bucket", F.pmod(F.xxhash64("shingle", "t1", "t2"), F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInPandas(pairs, f"a {kind}, b {kind}").distinct()
+    met = dealt.groupBy("bucket").applyInPandas(pairs, f"a {kind}, b {kind}, missing long, shared long")
+    return (met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("missing").alias("missing"))
+            .where((100 + percent) * F.col("shared") >= F.col("missing")).select("a", "b"))
 
 
 def _ids(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to all executors if they are few."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
@@ -220,18 +249,17 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     points = _stored(_points(docs, length, percent))
     same = ["n", "d1", "d2"]
-    distinct = _stored(points.where("n > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("id"), F.min_by(F.struct("step", "point", "rarest"), "id").alias("p")))
-    rare = distinct.select("id", F.size("p.rarest").alias("k"), F.explode("p.rarest").alias("shingle"))
-    shared = rare.groupBy("shingle").agg(F.count("*").alias("m")).where("m > 1").drop("m")
-    posted = _stored(rare.join(shared, "shingle").select("shingle", "id", "k"))
+    distinct = _distinct(points)
+    rare = distinct.select("id", F.size("rarest").alias("k"), F.explode("rarest").alias("shingle"))
+    under = rare.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
+    posted = _stored(under.where("m > 1").select("shingle", "id", "k"))
     links = _verified(docs, _first_guesses(posted), length, percent)
     placed = posted.join(materialize(connected_components(links)), F.col("id") == F.col("node"), "left").select(
         "shingle", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("shingle").agg(F.count("*").alias("m"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     postings = _stored(
         placed.join(apart, "shingle").select("shingle", "id", "component", *_tiles(F.col("m")))
-        .join(distinct.select("id", "n", "p.step", "p.point"), "id")
+        .join(distinct.select("id", "n", "step", "point"), "id")
         .select("shingle", "id", "component", "part", "tile.t1", "tile.t2", "n", "step", "point"))
     more = _verified(docs, _candidates(postings, percent), length, percent)
     groups = connected_components(links.unionByName(more))

@@ -129,3 +129,14 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n", F.lit(1))
     kept = near_duplicates.keep_one_of_each(docs).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(3, text), (7, other), (8, ""), (0, text), (0, other)])
+
+
+def test_only_pairs_that_share_enough_are_verified(spark, monkeypatch):
+    phrase, verified = " ".join(f"p{k}" for k in range(30)), []
+    rows = [(i, f"{phrase} " + " ".join(f"d{i}x{k}" for k in range(600))) for i in range(20)]
+    verify = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 0)  # so that the phrase counts as rare
+    monkeypatch.setattr(near_duplicates, "_verified", lambda docs, pairs, *a: verified.append(pairs.count()) or verify(docs, pairs, *a))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i) for i in range(20)}
+    assert verified == [0, 0]
