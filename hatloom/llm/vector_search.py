@@ -5,6 +5,9 @@ query walks the tree best bin first: a priority queue holds the branches by how
 their centre fits, and leaves are visited in that order. How many leaves each query
 visits is calibrated on the sample: the number is widened until the exact neighbours of
 sample queries are found with the wanted recall. Equal vectors are searched once.
+
+Leaves are laid side by side and cut into parts of equal size, so that a query is compared
+with all it visits in a few large products, however many leaves these are.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ SAMPLE = 20_000  # vectors the tree is fitted and calibrated on, at most about s
 BRANCHES = 8
 LEAF_SAMPLE = 150  # sample vectors of a leaf
 RECALL = 0.98  # wanted on the sample
-PART_ROWS = 4_000  # vectors of a leaf that one task compares at a time
+PART_ROWS = 4_000  # vectors that queries are compared with at a time
 SALT_ROWS = 1_000_000
 
 
@@ -35,6 +38,7 @@ class Tree:
     children: list[list[int]] = field(default_factory=list)
     leaf: dict[int, int] = field(default_factory=dict)
     visits: int = 1
+    stacks: dict[int, np.ndarray] = field(default_factory=dict)
 
     def visit_order(self, query: np.ndarray, count: int) -> list[int]:
         """The ``count`` leaves that a best-bin-first walk reaches first."""
@@ -50,7 +54,10 @@ class Tree:
         return found
 
     def stacked(self, node: int) -> np.ndarray:
-        return np.stack([self.centres[c] for c in self.children[node]])
+        """Centres of the children of a node of the finished tree, kept for the next call."""
+        if node not in self.stacks:
+            self.stacks[node] = np.stack([self.centres[c] for c in self.children[node]])
+        return self.stacks[node]
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """Leaf of each vector, following the nearest centre down."""
@@ -120,6 +127,24 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_list()).astype(float)
 
 
+def _best(queries: pd.Series, there: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best ids among ``there`` (v, ids) for each query: q, scores, ids."""
+    asking, base = _matrix(queries), _matrix(there["v"])
+    rough = asking @ base.T
+    take = min(k, len(base))
+    least = np.partition(rough, -take, axis=1)[:, -take]
+    # Equal sums must tie, so the few best are summed again in one fixed order.
+    query, near = np.nonzero(rough >= (least - 1e-9 * (1 + abs(least)))[:, None])
+    exact = (base[near] * asking[query]).sum(1)
+    ids = there["ids"].to_numpy()[near]
+    held = np.array([len(x) for x in ids])
+    query, exact, ids = np.repeat(query, held), np.repeat(exact, held), np.concatenate(ids)
+    order = np.lexsort((ids, -exact, query))
+    starts = np.searchsorted(query[order], np.arange(len(asking) + 1))
+    tops = [order[a:min(a + k, b)] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    return pd.DataFrame({"q": queries.to_numpy(), "scores": [exact[t] for t in tops], "ids": [ids[t] for t in tops]})
+
+
 def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each whose id is divisible by ``every``:
     query_id, rank (from 1), vec_id and score, the inner product in double precision.
@@ -149,39 +174,37 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_col: str = "vec
     def leaf_of(v: pd.Series) -> pd.Series:
         return pd.Series(shared.value.assign(_matrix(v)) if len(v) else [], dtype="int32")
 
-    @F.pandas_udf("array<int>")
-    def leaves_of(v: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.visit_order(q, shared.value.visits) for q in _matrix(v)] if len(v) else [], dtype=object)
-
     indexed = materialize(distinct.withColumn("leaf", leaf_of("v")))
-    parts = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    parts = F.broadcast(parts)  # a row for each leaf, whose number the sample bounds
-    indexed = indexed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")))
+    # Leaves side by side: a row for each, whose number the sample bounds.
+    sizes = np.zeros(len(shared.value.leaf), "i8")
+    for leaf, size in indexed.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    before = np.cumsum(sizes) - sizes
+    first, after = before // PART_ROWS, (before + sizes - 1) // PART_ROWS + 1
+
+    @F.pandas_udf("array<long>")
+    def parts_of(v: pd.Series) -> pd.Series:
+        """The parts that the leaves visited by each query lie in."""
+        def parts(query: np.ndarray) -> np.ndarray:
+            leaves = np.array(shared.value.visit_order(query, shared.value.visits))
+            leaves = leaves[sizes[leaves] > 0]
+            held = np.bincount(first[leaves], minlength=after.max() + 1) - np.bincount(after[leaves], minlength=after.max() + 1)
+            return np.flatnonzero(np.cumsum(held))
+        return pd.Series([parts(q) for q in _matrix(v)] if len(v) else [], dtype=object)
+
+    places = spark.createDataFrame([(i, int(b), int(n)) for i, (b, n) in enumerate(zip(before, sizes, strict=True))],
+                                   "leaf int, before long, size long").where("size > 0")
+    place = F.col("before") + F.pmod(F.xxhash64("rep"), F.col("size"))
+    indexed = indexed.join(F.broadcast(places), "leaf").withColumn("part", F.floor(place / PART_ROWS))
     queries = rows.where(F.col("id") % every == 0).select("id", F.col("v").alias("q"))
-    asked = queries.select("q").distinct().withColumn("leaf", F.explode(leaves_of("q"))).join(parts, "leaf")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    asked = queries.select("q").distinct().withColumn("part", F.explode(parts_of("q")))
 
     def compare(q: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(there):
             return pd.DataFrame({"q": [], "scores": [], "ids": []})
-        base, ids = _matrix(there["v"]), there["ids"].to_numpy()
-        out = []
-        for start in range(0, len(q), 512):
-            block = q["q"].iloc[start:start + 512]
-            asking = _matrix(block)
-            rough = asking @ base.T
-            take = min(k + 1, len(base))
-            least = np.partition(rough, -take, axis=1)[:, -take]
-            for i, v in enumerate(block):
-                # Equal sums must tie, so the few best are summed again in one fixed order.
-                near = np.flatnonzero(rough[i] >= least[i] - 1e-9 * (1 + abs(least[i])))
-                exact = (base[near] * asking[i]).sum(1)
-                pairs = sorted((-s, int(x)) for s, j in zip(exact.tolist(), near, strict=True) for x in ids[j])[: k + 1]
-                out.append((v, [-s for s, _ in pairs], [x for _, x in pairs]))
-        return pd.DataFrame(out, columns=["q", "scores", "ids"])
-
-    keys = ["leaf", "part"]
-    found = (asked.select(*keys, "q").groupBy(*keys).cogroup(indexed.select(*keys, "v", "ids").groupBy(*keys))
+        return pd.concat([_best(q["q"].iloc[i:i + 512], there, k + 1) for i in range(0, len(q), 512)])
+
+    found = (asked.select("part", "q").groupBy("part").cogroup(indexed.select("part", "v", "ids").groupBy("part"))
              .applyInPandas(compare, "q array<double>, scores array<double>, ids array<long>"))
     pairs = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("less"), x["ids"].alias("id")))
     best = found.groupBy("q").agg(F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, k + 1).alias("best"))
