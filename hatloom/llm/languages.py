@@ -143,6 +143,8 @@ def identify(docs: DataFrame, model: TextModel, declared_col: str | None = "lang
     def evidence(texts: pd.Series) -> pd.Series:
         return pd.Series(list(shared.value.evidence(list(texts))), dtype=object)
 
+    # Read each text once: a filter on what a deterministic function returns would call it again.
+    evidence = evidence.asNondeterministic()
     host = F.coalesce(F.col(host_col), F.lit("")) if host_col else F.lit("")
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), host.alias("host"),
                          (primary_tag(F.col(declared_col)) if declared_col else F.lit(None).cast("string")).alias("tag"),
