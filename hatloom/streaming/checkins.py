@@ -79,11 +79,18 @@ def start_checkin_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     night_lag_days: int = 2,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream of landed device pages (Parquet) into the check-in table."""
+    """Start the stream of landed device pages (Parquet) into the check-in table.
+
+    Every batch rewrites the days it touches, however few its rows. A limit in bytes lets a
+    batch take many small files at once; one in files does not. Give one of them.
+    """
     reader = spark.readStream.schema(SCHEMAS["punch_pages"]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     pages = reader.parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -86,6 +86,18 @@ def test_late_and_repeated_pages_give_the_same_checkins(spark, tmp_path, employe
     assert sorted(map(tuple, whole.collect())) == found
 
 
+@pytest.mark.parametrize("most, batches", [(1 << 20, 1), (1, 6)])
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, employees, most, batches):
+    for day in range(1, 7):
+        frame(spark, "punch_pages", [page(str(day), ("a", f"2025-01-0{day} 08:00:00"))]).coalesce(1).write.parquet(f"{tmp_path}/landed/{day}")
+    taken, process = [], checkins.process_pages
+    monkeypatch.setattr(checkins, "process_pages", lambda *a: (taken.append(a[1].count()), process(*a)))
+    checkins.start_checkin_stream(spark, f"{tmp_path}/landed", employees, f"{tmp_path}/table", f"{tmp_path}/punches",
+                                  f"{tmp_path}/checkpoint", max_bytes_per_trigger=most).awaitTermination()
+    assert len(taken) == batches and sum(taken) == 6
+    assert sorted(r.time.day for r in read_checkins(spark, f"{tmp_path}/table").collect()) == list(range(1, 7))
+
+
 def entry(name, qty, created, item="cap", cancelled=False):
     return {"name": name, "item_code": item, "warehouse": "w", "actual_qty": D(qty), "stock_value_difference": D(2 * qty),
             "posting_ts": TS(2025, 1, qty % 28 + 1), "is_cancelled": cancelled, "creation": created}
