@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import materialize, scratch_path
 from hatloom.llm.components import connected_components
-from hatloom.llm.words import map_batches, mix, run_hashes, small_batches, split_words
+from hatloom.llm.words import map_batches, mix, run_hashes, short_batches, small_batches, split_words
 
 GROUPS = 64  # coordinates of a point
 FREQUENT = 200_000  # shingles whose frequency sets the order in which shingles are tried
@@ -247,22 +247,23 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     null id have a null component.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    points = _stored(_points(docs, length, percent))
     same = ["n", "d1", "d2"]
-    distinct = _distinct(points)
-    rare = distinct.select("id", F.size("rarest").alias("k"), F.explode("rarest").alias("shingle"))
-    under = rare.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
-    posted = _stored(under.where("m > 1").select("shingle", "id", "k"))
-    links = _verified(docs, _first_guesses(posted), length, percent)
-    placed = posted.join(materialize(connected_components(links)), F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("shingle").agg(F.count("*").alias("m"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    postings = _stored(
-        placed.join(apart, "shingle").select("shingle", "id", "component", *_tiles(F.col("m")))
-        .join(distinct.select("id", "n", "step", "point"), "id")
-        .select("shingle", "id", "component", "part", "tile.t1", "tile.t2", "n", "step", "point"))
-    more = _verified(docs, _candidates(postings, percent), length, percent)
-    groups = connected_components(links.unionByName(more))
+    with short_batches(docs.sparkSession):
+        points = _stored(_points(docs, length, percent))
+        distinct = _distinct(points)
+        rare = distinct.select("id", F.size("rarest").alias("k"), F.explode("rarest").alias("shingle"))
+        under = rare.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
+        posted = _stored(under.where("m > 1").select("shingle", "id", "k"))
+        links = _verified(docs, _first_guesses(posted), length, percent)
+        placed = posted.join(materialize(connected_components(links)), F.col("id") == F.col("node"), "left").select(
+            "shingle", "id", F.coalesce("component", "id").alias("component"))
+        apart = placed.groupBy("shingle").agg(F.count("*").alias("m"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        postings = _stored(
+            placed.join(apart, "shingle").select("shingle", "id", "component", *_tiles(F.col("m")))
+            .join(distinct.select("id", "n", "step", "point"), "id")
+            .select("shingle", "id", "component", "part", "tile.t1", "tile.t2", "n", "step", "point"))
+        more = _verified(docs, _candidates(postings, percent), length, percent)
+        groups = connected_components(links.unionByName(more))
     classes = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         *same, F.coalesce("component", distinct["id"]).alias("component"))
     return points.select("id", *same).join(classes, same, "left").select(

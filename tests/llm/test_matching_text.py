@@ -140,3 +140,19 @@ def test_only_pairs_that_share_enough_are_verified(spark, monkeypatch):
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(i, i) for i in range(20)}
     assert verified == [0, 0]
+
+
+def test_near_duplicates_take_few_texts_at_a_time(spark, monkeypatch):
+    def strict(batches):
+        for batch in batches:
+            assert len(batch) <= 1000
+            if len(batch):
+                yield batch
+
+    monkeypatch.setattr(near_duplicates, "small_batches", strict)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(1200).selectExpr("id AS doc_id", "concat('text ', id % 7, ' of few words') AS text").coalesce(1)
+    found = near_duplicates.near_duplicate_groups(docs)
+    assert found.where("component_id = doc_id % 7").count() == 1200
+    assert spark.conf.get(name) == before
