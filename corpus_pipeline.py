@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; it is written as
 Parquet and read again as the next one's documents, so a lost executor never sets the
 job back by more than a stage. Stages keep the columns of documents, the last returns
-the ids.
+the ids. Stages that send texts to Python workers limit how many rows the session sends
+at a time, since their plans run after they return.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from hatloom.functions.scratch import scratch_path
 from hatloom.llm import byte_bpe, languages, near_duplicates, phrase_index, pseudonyms
+from hatloom.llm.words import limit_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters, or of letters that make no language."""
+    limit_batches(spark)
     return languages.keep_identified(docs)
 
 
@@ -32,12 +35,14 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put pseudonyms in the place of personal data."""
+    limit_batches(spark)
     changed = pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts: doc_id, n_tokens, ids."""
+    limit_batches(spark)
     return byte_bpe.encode_documents(docs, byte_bpe.ranks_file())
 
 

@@ -32,6 +32,7 @@ FULL_WEIGHT = 300  # trigrams that count in full; longer texts count as so many
 DECLARED_RIGHT = 0.9  # how often markup declares the language that the text is in
 SMOOTHING = 20.0  # documents that a host needs to weigh as much as its suffix
 UNKNOWN = "und"
+AT_ONCE = 300_000  # characters whose trigrams a task holds at a time, or those of one text
 BROADCAST_HOSTS = 500_000  # more hosts than these are joined by a shuffle
 
 _LETTER = np.zeros(256, np.uint8)
@@ -60,7 +61,7 @@ class TextModel:
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Log likelihood of each text under each language and under random letters."""
         out = np.zeros((len(texts), len(self.table)))
-        for start, end in blocks(texts):
+        for start, end in blocks(texts, AT_ONCE):
             gram, text_of = _trigrams(texts[start:end])
             n = np.bincount(text_of, minlength=end - start)
             sums = np.column_stack([np.bincount(text_of, row[gram], end - start) for row in self.table])
@@ -94,7 +95,7 @@ def train(docs: DataFrame, declared_col: str = "lang", id_col: str = "doc_id", t
 
     def count(tag: tuple, group: pd.DataFrame) -> pd.DataFrame:
         texts, counts = list(group["text"]), np.zeros(BUCKETS, "i8")
-        for start, end in blocks(texts):
+        for start, end in blocks(texts, AT_ONCE):
             counts += np.bincount(_trigrams(texts[start:end])[0], minlength=BUCKETS)
         return pd.DataFrame({"tag": [tag[0]], "counts": [counts.tobytes()]})
 

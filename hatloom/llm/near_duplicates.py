@@ -58,6 +58,14 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def repeated_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that come more than once, in order, and how often each does. Sorts ``values``
+    in place: millions of them are held only once."""
+    values.sort()
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], values[1:] == values[:-1], [False]))))
+    return values[edges[::2]], edges[1::2] - edges[::2] + 1
+
+
 def _frequent(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the ``FREQUENT`` most frequent shingles.
 
@@ -68,9 +76,10 @@ def _frequent(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
         held: list[np.ndarray] = []
 
         def counted() -> pd.DataFrame:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
+            together = np.concatenate(held)
             held.clear()
-            return pd.DataFrame({"shingle": found[n > 1].view("i8"), "n": n[n > 1]})
+            found, n = repeated_values(together)
+            return pd.DataFrame({"shingle": found.view("i8"), "n": n})
 
         for b in small_batches(batches):
             held += shingle_sets(b["text"].tolist(), length)

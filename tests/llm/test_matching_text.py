@@ -5,8 +5,10 @@ All texts are made up for the tests.
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +158,10 @@ def test_near_duplicates_take_few_texts_at_a_time(spark, monkeypatch):
     found = near_duplicates.near_duplicate_groups(docs)
     assert found.where("component_id = doc_id % 7").count() == 1200
     assert spark.conf.get(name) == before
+
+
+def test_repeated_values():
+    for values in ([], [7], [3, 1, 3, 2, 1, 3], [5, 5]):
+        found, n = near_duplicates.repeated_values(np.array(values, "u8"))
+        assert dict(zip(found.tolist(), n.tolist(), strict=True)) == {v: k for v, k in Counter(values).items() if k > 1}
+        assert sorted(found) == found.tolist()
