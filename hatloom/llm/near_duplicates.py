@@ -9,12 +9,12 @@ their shingles.
 In this many dimensions a tree over all points would visit nearly every node, so points
 are first dealt out by rare shingles: similar documents must share one of the few rarest
 of each. A tree is packed for each such shingle; a frequent one gets several, joined two
-by two. Exact copies are one point. Every document first tries one other, the smallest
-one under most of its rare shingles. After that, shingles whose documents are all connected
-need no tree, and only pairs that aren't connected yet are compared, so large groups of
-copies never yield all their pairs. Of these, only pairs that share enough of their rare
-shingles are verified: long documents that have no more than a phrase in common never
-meet with all their shingles.
+by two. Exact copies are one point. Every document first tries one other, the one that is
+central under most of its rare shingles. After that, shingles whose documents are all
+connected need no tree, and only pairs that aren't connected yet are compared, so large
+groups of copies never yield all their pairs. Of these, only pairs that share enough of
+their rare shingles are verified: long documents that have no more than a phrase in common
+never meet with all their shingles.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from hatloom.llm.components import connected_components
 from hatloom.llm.words import map_batches, mix, run_hashes, short_batches, small_batches, split_words
 
 GROUPS = 64  # coordinates of a point
+RARE_GROUPS = 128  # coordinates of a point of rare shingles; a power of two, at least GROUPS
 FREQUENT = 200_000  # shingles whose frequency sets the order in which shingles are tried
 COUNTED = 2_000_000  # shingles of a task that are counted together
 TILE = 1000  # points of a tree; a shingle with more has several
@@ -101,6 +102,18 @@ def _rarest(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     return n + percent * n // -100 + 1
 
 
+def _counts(shingles: np.ndarray, groups: int) -> np.ndarray:
+    """How many of the shingles fall into each group."""
+    return np.bincount(shingles & (groups - 1), minlength=groups)
+
+
+def _rare_point(shingles: pd.Series, step: pd.Series) -> pd.Series:
+    """Points of some of each document's shingles, in the steps of its whole point. Only
+    different texts under one id can have more than fits a byte; none of them does alone."""
+    return pd.Series([np.minimum(-(-_counts(s, RARE_GROUPS) // k), 255).astype("u1").tobytes()
+                      for s, k in zip(shingles, step, strict=True)], dtype=object)
+
+
 def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Per document: n shingles, digest of the set, its point and its rarest shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(docs, length))
@@ -111,7 +124,7 @@ def _points(docs: DataFrame, length: int, percent: int) -> DataFrame:
             rows = []
             for s in shingle_sets(list(b["text"]), length):
                 n = len(s)
-                counts = np.bincount((s & np.uint64(GROUPS - 1)).astype(int), minlength=GROUPS)
+                counts = _counts(s.view("i8"), GROUPS)
                 step = max(1, -(-int(counts.max()) // 255))  # coordinates are rounded up to fit a byte
                 known = np.zeros(n, int)
                 if len(frequent) and n:
@@ -170,19 +183,26 @@ def _distinct(points: DataFrame) -> DataFrame:
 
 
 def _first_guesses(posted: DataFrame) -> DataFrame:
-    """For each document the one with a smaller id that is the smallest under most of its
-    ``k`` rare shingles, if that is so for a quarter of them or more: a copy with many
-    changes has as many rare shingles of its own."""
-    least = posted.groupBy("shingle").agg(F.min("id").alias("a"))
-    met = posted.join(least, "shingle").groupBy(F.col("id").alias("b"), "k", "a").agg(F.count("*").alias("shared"))
-    return met.where("a < b and 4 * shared >= k").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    """For each document the one that is central under most of its ``k`` rare shingles, if
+    that is so for a quarter of them or more: a copy with many changes has as many rare
+    shingles of its own.
+
+    Central is the document with the fewest rare shingles of its own. Among copies with
+    changes that is the one they were made from, to which they are closer than to each other.
+    """
+    central = posted.groupBy("shingle").agg(F.min(F.struct(F.col("k") - F.col("met"), -F.col("k"), "id"))["id"].alias("a"))
+    met = posted.join(central, "shingle").groupBy(F.col("id").alias("b"), "k", "a").agg(F.count("*").alias("shared"))
+    return met.where("a <> b and 4 * shared >= k").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
 
 
-def _candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components whose points and rare shingles allow the similarity.
+def _meetings(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components whose points allow the similarity: how many rare
+    shingles they share in a bucket, and how many are needed, times 100 + ``percent``.
 
     Rare shingles come in one order for all documents. So of two similar ones, that whose
-    rare shingles end first shares some of these and at most all of its others.
+    rare shingles end first shares some of these and at most all of its others. Points of
+    the rare shingles tell at each meeting whether these can be enough, so a copy with too
+    many changes doesn't yield a row for every member of a large group.
     """
     kind = postings.schema["id"].dataType.simpleString()
 
@@ -191,7 +211,9 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
         order = np.lexsort((rows["n"], group))
         rows, group = rows.iloc[order], group[order]
         ids, n, part, component = (rows[c].to_numpy() for c in ("id", "n", "part", "component"))
-        points = np.frombuffer(b"".join(rows["point"]), "u1").reshape(-1, GROUPS).astype("i4") * rows["step"].to_numpy("i4")[:, None]
+        step = rows["step"].to_numpy("i4")[:, None]
+        points = np.frombuffer(b"".join(rows["point"]), "u1").reshape(-1, GROUPS) * step
+        rare = np.frombuffer(b"".join(rows["rare"]), "u1").reshape(-1, RARE_GROUPS)
         across = (rows["t1"] != rows["t2"]).to_numpy()
         found = []
         for i, j in _index_pairs(group, n, points, percent):
@@ -203,6 +225,8 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
                 i, j = i[keep], j[keep]
                 others = np.maximum(n[i] - _rarest(n[i], percent), n[j] - _rarest(n[j], percent))
                 missing = percent * (n[i] + n[j]) - (100 + percent) * others
+                keep = (100 + percent) * np.minimum(rare[i] * step[i], rare[j] * step[j]).sum(1) >= missing
+                i, j, missing = i[keep], j[keep], missing[keep]
                 found.append(np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), missing]))
         found, shared = np.unique(np.concatenate(found), axis=0, return_counts=True) if found else (np.zeros((0, 3), "i8"), [])
         return pd.DataFrame(found, columns=["a", "b", "missing"]).assign(shared=shared)
@@ -210,8 +234,12 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
     spark = postings.sparkSession
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), postings.count() // BUCKET_ROWS)
     dealt = postings.withColumn("bucket", F.pmod(F.xxhash64("shingle", "t1", "t2"), F.lit(buckets)))
-    met = dealt.groupBy("bucket").applyInPandas(pairs, f"a {kind}, b {kind}, missing long, shared long")
-    return (met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("missing").alias("missing"))
+    return dealt.groupBy("bucket").applyInPandas(pairs, f"a {kind}, b {kind}, missing long, shared long")
+
+
+def _candidates(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components whose points and rare shingles allow the similarity."""
+    return (_meetings(postings, percent).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("missing").alias("missing"))
             .where((100 + percent) * F.col("shared") >= F.col("missing")).select("a", "b"))
 
 
@@ -262,15 +290,18 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
         distinct = _distinct(points)
         rare = distinct.select("id", F.size("rarest").alias("k"), F.explode("rarest").alias("shingle"))
         under = rare.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
-        posted = _stored(under.where("m > 1").select("shingle", "id", "k"))
+        posted = _stored(under.where("m > 1").select("shingle", "id", "k", F.count("*").over(Window.partitionBy("id")).alias("met")))
         links = _verified(docs, _first_guesses(posted), length, percent)
         placed = posted.join(materialize(connected_components(links)), F.col("id") == F.col("node"), "left").select(
             "shingle", "id", F.coalesce("component", "id").alias("component"))
         apart = placed.groupBy("shingle").agg(F.count("*").alias("m"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         postings = _stored(
-            placed.join(apart, "shingle").select("shingle", "id", "component", *_tiles(F.col("m")))
+            placed.join(apart, "shingle").groupBy("id", "component").agg(F.collect_list(F.struct("shingle", "m")).alias("under"))
             .join(distinct.select("id", "n", "step", "point"), "id")
-            .select("shingle", "id", "component", "part", "tile.t1", "tile.t2", "n", "step", "point"))
+            .withColumn("rare", F.pandas_udf(_rare_point, "binary")("under.shingle", "step"))
+            .select("id", "component", "n", "step", "point", "rare", F.inline("under"))
+            .select("*", *_tiles(F.col("m")))
+            .select("shingle", "id", "component", "part", "tile.t1", "tile.t2", "n", "step", "point", "rare"))
         more = _verified(docs, _candidates(postings, percent), length, percent)
         groups = connected_components(links.unionByName(more))
     classes = distinct.join(groups, distinct["id"] == groups["node"], "left").select(

@@ -144,6 +144,22 @@ def test_only_pairs_that_share_enough_are_verified(spark, monkeypatch):
     assert verified == [0, 0]
 
 
+def test_copies_with_too_many_changes_do_not_meet_the_whole_group(spark, monkeypatch):
+    base, rows = [f"b{k}" for k in range(400)], []
+    meetings = near_duplicates._meetings
+    monkeypatch.setattr(near_duplicates, "_meetings", lambda *a: rows.append(meetings(*a).count()) or meetings(*a))
+
+    def changed(i, changes):  # each change, far from the others, replaces five shingles
+        places = random.Random(i).sample(range(5, 395, 10), changes)
+        return " ".join(f"new{i}x{k}" if k in places else w for k, w in enumerate(base))
+
+    # 8 changes leave 356 of 396 shingles, enough for 80 % with the base text; 10 don't.
+    texts = [" ".join(base) if i == 50 else changed(i, 8 if i < 80 else 10) for i in range(120)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 80 else i for i in range(120)}
+    assert rows[0] < 120
+
+
 def test_near_duplicates_take_few_texts_at_a_time(spark, monkeypatch):
     def strict(batches):
         for batch in batches:
