@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hatloom.functions.scratch import materialize
-from hatloom.sources.day_tables import days_of, replace_days
+from hatloom.sources.day_tables import days_of, distinct_by_day, replace_days
 from hatloom.sources.tables import SCHEMAS, read_or_empty
 
 ENTRY_SCHEMA = (
@@ -58,7 +58,8 @@ def process_entries(spark: SparkSession, rows: DataFrame, batch_id: int, table_p
     entries, sums, days = f"{table_path}/entries", f"{table_path}/daily", days_of(fresh)
     touched = F.col("day").isin(days)
     stored = read_or_empty(spark, entries, ENTRY_SCHEMA)
-    merged = replace_days(stored.where(touched).unionByName(fresh).dropDuplicates(["day", "name"]), days, stored, entries)
+    once = distinct_by_day(stored.where(touched).unionByName(fresh), "name")
+    merged = replace_days(once, days, stored, entries, gathered=True)
     totals = replace_days(daily_sums(merged.where(touched)), days, read_or_empty(spark, sums, SUM_SCHEMA), sums)
     balances = totals.groupBy("item_code", "warehouse").agg(
         _amount(F.sum("qty"), "qty"), _amount(F.sum("value"), "value"), F.sum("rows").alias("rows"),

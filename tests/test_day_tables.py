@@ -118,3 +118,17 @@ def test_stock_balances_count_late_and_repeated_rows_once(spark, tmp_path):
         stock_balances.process_entries(spark, frame(spark, "stock_ledger", rows), i, table)  # a replay
     found = {r.item_code: (r.qty, r.value, r.rows, r.last_posting_ts) for r in stock_balances.read_balances(spark, table).collect()}
     assert found == {"cap": (D(10), D(20), 4, TS(2025, 1, 27)), "hat": (D(7), D(14), 1, TS(2025, 1, 8)), "pin": (D(0), D(0), 0, None)}
+
+
+def test_rows_without_copies_are_written_as_they_lie(spark, tmp_path):
+    days = [dt.date(2025, 1, 1)] * 300 + [dt.date(2025, 1, d) for d in range(2, 22)] + [None]
+    rows = [(name, day) for i, day in enumerate(days) for name in (str(i), str(i), None)]
+    once = day_tables.distinct_by_day(spark.createDataFrame(rows, "name string, day date").repartition(5), "name")
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange rangepartitioning") == 1
+    assert "hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
+
+    kept = once.where("day is not null").checkpoint()
+    assert sorted(day_tables.write_days(kept, f"{tmp_path}/table", gathered=True)) == sorted(set(days) - {None})
+    assert len(files(f"{tmp_path}/table")) < 21 + kept.rdd.getNumPartitions()
+    assert spark.read.parquet(f"{tmp_path}/table").count() == len({r for r in rows if r[1]})
