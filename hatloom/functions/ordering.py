stock_balance_audit: read and shuffle the ledger once, not twice

Symptom: stock_balance_audit shuffled many times what it reads from the ledger.
Evidence: the plan read the ledger twice, dropped copies twice, dealt each result out by item, warehouse and hour, and shuffled the last row of every hour twice more to join it back: 6 exchanges.
Fix: the ledger is dealt out by item, warehouse and hour once, both to drop copies (which agree in these) and to look up the row before within the hour. The first rows of a key's hours then meet in one window instead of a second aggregate and a join.
Effect: at 1 GB of input CPU 633 -> 342 s, shuffle 3.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.32 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2277 -> 1122 s, shuffle 16.49 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.92 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 595 -> 315 s, shuffle 2.82 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,7 +3,7 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to one
 task. Here the order is cut into time buckets (hours by default): ``lag`` runs within
 ``(key, bucket)``, and the first row of each bucket takes the last row of the
-nearest earlier bucket, found from a one-row-per-bucket summary.
+nearest earlier bucket, which the first rows of all buckets of a key bring along.
 """
 
 from __future__ import annotations
@@ -22,31 +22,32 @@ def with_previous(
     value_cols: list[str],
     prefix: str = "prev_",
     bucket_unit: str = "hour",
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """``df`` plus ``<prefix><value>`` columns from the previous row of the same keys
     in ``(time_col, *tie_cols)`` order (NULL on the first row of a key).
 
-    Rows with a NULL time sort first within their key.
+    Rows with a NULL time sort first within their key. Rows with a NULL key see only those
+    of their own bucket. If ``df`` has the buckets as a column, name it in ``bucket_col``:
+    rows that lie together by keys and bucket are then not shuffled for the first step.
     """
-    order = [time_col] + tie_cols
-    b = F.date_trunc(bucket_unit, F.col(time_col))
-    data = df.withColumn("_b", b).withColumn(
-        "_v", F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                       *[F.col(v) for v in value_cols])
+    data = df.withColumn("_b", F.col(bucket_col) if bucket_col else F.date_trunc(bucket_unit, F.col(time_col)))
+    w = Window.partitionBy(*keys, "_b").orderBy(time_col, *tie_cols)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    data = data.select(
+        "*", (F.row_number().over(w) == 1).alias("_first"),
+        *[F.lag(v).over(w).alias(f"_prev_{v}") for v in value_cols],
+        *[F.last(v).over(whole).alias(f"_last_{v}") for v in value_cols],
     )
-    w = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c) for c in order])
-    data = data.withColumn("_prev", F.lag("_v").over(w))
-
-    last_per_bucket = data.groupBy(*keys, "_b").agg(F.max("_v").alias("_last"))
-    w_b = Window.partitionBy(*keys).orderBy("_b")
-    carry = last_per_bucket.select(
-        *keys, "_b", F.lag("_last").over(w_b).alias("_carry")
-    )
-    out = data.join(carry, keys + ["_b"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return out.select(
+    # First rows meet those of the key's other buckets; all others stay with their bucket.
+    across = Window.partitionBy(*keys, "_first", F.when(~F.col("_first"), F.col("_b"))).orderBy("_b")
+    carried = F.col("_first")
+    for k in keys:
+        carried &= F.col(k).isNotNull()
+    return data.select(
         *[F.col(c) for c in df.columns],
-        *[prev.getField(v).alias(f"{prefix}{v}") for v in value_cols],
+        *[F.when(carried, F.lag(f"_last_{v}").over(across)).when(~F.col("_first"), F.col(f"_prev_{v}")).alias(f"{prefix}{v}")
+          for v in value_cols],
     )
 
 

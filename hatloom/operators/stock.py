@@ -28,9 +28,16 @@ REPORT_ENTRY_TYPES = [
 ]
 
 
-def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """One row per ledger entry name (repeated rows are identical copies)."""
-    return ledger.dropDuplicates(["name"])
+def distinct_entries(ledger: DataFrame, lying_by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ledger entry name (repeated rows are identical copies).
+
+    Copies also agree in the columns ``lying_by``: a ledger that was dealt out by these is
+    not shuffled again, but sorted, which takes less memory than a table of all names.
+    """
+    if not lying_by:
+        return ledger.dropDuplicates(["name"])
+    copy_no = F.row_number().over(Window.partitionBy(*lying_by, "name").orderBy("name"))
+    return ledger.withColumn("_copy", copy_no).where("_copy = 1").drop("_copy")
 
 
 def ledger_copies(ledger: DataFrame) -> DataFrame:
@@ -193,12 +200,18 @@ def stock_balance_audit(ledger: DataFrame) -> DataFrame:
     Per item and warehouse, rows (one per name, cancelled included) are ordered by
     ``(posting_ts, creation, name)``. Columns: ``name, item_code, warehouse,
     posting_ts, stored_qty, expected_qty``.
+
+    The ledger is dealt out by item, warehouse and hour once, to drop copies and to look up
+    previous rows within the hour.
     """
-    rows = distinct_entries(ledger).select(
-        "name", "item_code", "warehouse", "posting_ts", "creation", "actual_qty", "qty_after_transaction"
-    )
+    place = ("item_code", "warehouse", "hour")
+    rows = ledger.select(
+        "name", "item_code", "warehouse", "posting_ts", "creation", "actual_qty", "qty_after_transaction",
+        F.date_trunc("hour", "posting_ts").alias("hour"),
+    ).repartition(*place)
     prev = with_previous(
-        rows, ["item_code", "warehouse"], "posting_ts", ["creation", "name"], ["qty_after_transaction"]
+        distinct_entries(rows, place), ["item_code", "warehouse"], "posting_ts", ["creation", "name"],
+        ["qty_after_transaction"], bucket_col="hour",
     )
     expected = (F.col("prev_qty_after_transaction") + F.col("actual_qty")).cast("decimal(38,6)")
     return prev.where(

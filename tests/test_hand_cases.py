@@ -135,6 +135,21 @@ def test_stock_availability_as_of(spark):
     assert out["bad"].status == "ERROR" and out["bad"].available is None
 
 
+def test_stock_balance_audit_compares_with_the_row_before(spark):
+    """Within an hour, across hours and months; repeated and cancelled rows count once."""
+    def row(name, at, qty, balance, item="A", cancelled=False):
+        return {"name": name, "item_code": item, "warehouse": "W", "posting_ts": at, "creation": at, "is_cancelled": cancelled,
+                "actual_qty": D(qty), "qty_after_transaction": D(balance)}
+
+    rows = [
+        row("1", TS(2025, 1, 1, 8), 5, 7), row("2", TS(2025, 1, 1, 8, 30), 1, 8), row("3", TS(2025, 1, 1, 8, 40), 1, 10),
+        row("4", TS(2025, 1, 1, 12), 2, 12, cancelled=True), row("5", TS(2025, 4, 1, 9), -2, 11), row("6", TS(2025, 4, 1, 9), 1, 12),
+        row("7", TS(2025, 1, 1, 8, 35), 1, 1, item="B"),
+    ]
+    found = stock.stock_balance_audit(frame(spark, "stock_ledger", rows + rows[1:5])).collect()
+    assert {(r.name, r.stored_qty, r.expected_qty) for r in found} == {("3", D(10), D(9)), ("5", D(11), D(10))} and len(found) == 2
+
+
 def test_work_order_priority(spark):
     items = frame(spark, "item_master", [
         {"name": "SF", "item_group": "Semi-finished"}, {"name": "FAB", "item_group": "Fabric"},

@@ -35,6 +35,11 @@ def test_ledger_is_cut_down_before_it_is_shuffled(spark, tiny_dir):
         assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1], above[-1]
 
 
+def test_balance_audit_reads_the_ledger_once_and_shuffles_it_twice(spark, tiny_dir):
+    plan = plan_text(stock.stock_balance_audit(spark, tiny_dir)).split("+- == Initial Plan ==")[-1]
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     text = plan_text(costing.cost_pools(spark, tiny_dir))
     assert "PushedFilters: [IsNotNull(company), IsNotNull(posting_date), EqualTo(company" in text

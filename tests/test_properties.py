@@ -72,6 +72,18 @@ def test_with_previous_matches_global_order(spark):
             prev = v
 
 
+def test_with_previous_without_key_or_time(spark):
+    """Rows without a key see only their own hour; rows without a time come first."""
+    at = dt.datetime(2025, 1, 1, 8)
+    rows = [("a", None, "1", 1.0), ("a", None, "2", None), ("a", at, "3", 3.0), ("a", at + dt.timedelta(hours=5), "4", 4.0),
+            (None, at, "5", 5.0), (None, at, "6", 6.0), (None, at + dt.timedelta(hours=5), "7", 7.0)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, name string, v double")
+    want = {"1": None, "2": 1.0, "3": None, "4": 3.0, "5": None, "6": 5.0, "7": None}
+    assert {r.name: r.prev_v for r in with_previous(df, ["k"], "t", ["name"], ["v"]).collect()} == want
+    hours = df.withColumn("hour", F.date_trunc("hour", "t"))
+    assert {r.name: r.prev_v for r in with_previous(hours, ["k"], "t", ["name"], ["v"], bucket_col="hour").collect()} == want
+
+
 def test_results_do_not_depend_on_partitioning(spark, tiny_dir):
     base = normalized(production.bom_variance_detail_report(spark, tiny_dir).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
