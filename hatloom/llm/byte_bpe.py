@@ -30,7 +30,7 @@ from hatloom.llm.words import small_batches
 
 # How texts are split before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK = 20_000  # characters of a chunk
+CHUNK = 20_000  # characters of a chunk, so that lengths within it fit a smallint
 OVERLAP = 500  # characters it shares with the next
 LOOKAHEAD = 4  # characters past a boundary that can still move it
 CACHE_ENTRIES = 40_000  # pre-tokens a worker keeps
@@ -70,6 +70,12 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def cut(text: str, lengths: Iterable[int]) -> list[str]:
+    """``text`` in consecutive pieces of these lengths."""
+    ends = np.cumsum(lengths, dtype="i8").tolist()
+    return [text[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def stitch(left: list[str], left_start: int, right: list[str], right_start: int, end: int) -> tuple[int, int] | None:
     """How many pre-tokens of ``left`` to keep and of ``right`` to skip, so that they meet
     at their first common boundary; None if there is none before ``end``, where the left
@@ -131,22 +137,23 @@ def encode_texts(docs: DataFrame, ranks_path: str, finish: Callable[[Codec, list
     def pre_tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split = regex.compile(SPLIT_PATTERN)
         for b in small_batches(batches, chars=AT_ONCE):
-            yield b.drop(columns="text").assign(pieces=[split.findall(t) for t in b["text"]])
+            yield b.assign(lengths=[np.array([len(p) for p in split.findall(t)], "i2") for t in b["text"]])
 
     kept: list[Codec] = []
 
     def stitched(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         if not kept:
             kept.append(Codec(ranks.value))
-        pieces = join_chunks(kept[0].split, list(zip(group["start"], map(list, group["pieces"]), strict=True)))
+        pieces = join_chunks(kept[0].split, list(zip(group["start"], map(cut, group["text"], group["lengths"]), strict=True)))
         return table(key[:1], [finish(kept[0], kept[0].encode(pieces))]).assign(copies=group["copies"].iloc[0])
 
     starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(CHUNK - OVERLAP))
     chunks = (rows.where(~short).select("id", F.sha2("text", 256).alias("digest"), "text", F.explode(starts).alias("start"))
               .select("id", "digest", "start", F.expr(f"substring(text, start + 1, {CHUNK})").alias("text"))
               .groupBy("id", "digest", "start", "text").agg(F.count("*").alias("copies")))
-    pieces = chunks.mapInPandas(pre_tokenise, f"id {kind}, digest string, start int, copies long, pieces array<string>")
-    long = pieces.groupBy("id", "digest").applyInPandas(stitched, f"{schema}, copies long")
+    # A chunk is shuffled as its text and the lengths of its pre-tokens, about half the size of a list of strings.
+    measured = chunks.mapInPandas(pre_tokenise, f"id {kind}, digest string, start int, text string, copies long, lengths array<smallint>")
+    long = measured.groupBy("id", "digest").applyInPandas(stitched, f"{schema}, copies long")
     long = long.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*names)
     encoded = rows.where(short).mapInPandas(whole, schema).unionByName(long)
     return encoded.withColumn(id_col, F.col(id_col).cast(id_type))

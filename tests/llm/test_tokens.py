@@ -68,6 +68,15 @@ def test_chunks_stitch_to_the_same_pre_tokens():
         assert byte_bpe.join_chunks(split, chunks) == split.findall(text)
 
 
+def test_chunks_are_shuffled_as_text_with_lengths(docs):
+    text = "naïve café 漢字かな 🙂🙂  it's\n" * 3
+    pieces = regex.findall(byte_bpe.SPLIT_PATTERN, text)
+    assert byte_bpe.cut(text, [len(p) for p in pieces]) == pieces and byte_bpe.cut("", []) == []
+    plan = byte_bpe.encoding_digests(docs, byte_bpe.ranks_file())._jdf.queryExecution().optimizedPlan().toJSON()
+    types = {kind for kind in ("string", "short") if f'"elementType":"{kind}"' in plan}
+    assert types == {"short"}
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     assert token_counts.count_tokens(none, model("piece_bpe_32k.model")).count() == 0
